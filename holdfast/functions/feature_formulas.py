@@ -39,7 +39,7 @@ SPENDING = {
 }
 
 SOCIAL = {
-    "social_score": "log1p(friend_count) * 50 + log1p(chat_messages_sent) * 50",
+    "social_score": "ln(1D + friend_count) * 50 + ln(1D + chat_messages_sent) * 50",
     "chat_per_friend": ratio("chat_messages_sent", "friend_count + 1D"),
     "social_ratio": ratio("friend_count", "total_playtime_hours + 1D"),
     "is_social": flag("friend_count > 5 OR chat_messages_sent > 50"),

@@ -52,15 +52,25 @@ def track_hourly_risk(spark: SparkSession, source: str, output_folder: str, pace
 def queue_actions(
     spark: SparkSession, source: str, players_path: str, output_folder: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Append the retention actions that predictions call for to an outbox, once per player, action and UTC day."""
-    signals = identified(_predictions(spark, source, pace)).selectExpr(
+    """Append the retention actions that predictions call for to an outbox, once per player, action and UTC day.
+
+    A player's day has two signals at most: that there was a prediction, and that one made churn likely. Only the
+    first of each is joined with the players, so a busy player cannot skew the join, and the second signal queues
+    just the actions that the first does not.
+    """
+    predictions = _predictions(spark, source, pace).where("player_id IS NOT NULL")
+    signals = predictions.selectExpr(
         "player_id",
         f"{utc_date('prediction_timestamp')} AS action_day",
-        f"{risk.likely_to_churn('churn_prob_7day')} AS likely",
+        f"explode(if({risk.likely_to_churn('churn_prob_7day')}, array(false, true), array(false))) AS likely",
+    )
+    always, if_likely = risk.action_rules("false"), risk.action_rules("true")
+    actions = rows_of(
+        {"action_code": text(code), "is_new": f"if(likely, {if_likely[code]} AND NOT ({rule}), {rule})"}
+        for code, rule in always.items()
     )
-    actions = rows_of({"action_code": text(code), "applies": rule} for code, rule in risk.action_rules("likely").items())
-    candidates = signals.join(read_players(spark, players_path), "player_id").selectExpr("player_id", "action_day", actions)
-    queued = candidates.where("applies").drop("applies").dropDuplicates()
+    candidates = signals.dropDuplicates().join(read_players(spark, players_path), "player_id").selectExpr("*", actions)
+    queued = candidates.where("is_new").select("player_id", "action_day", "action_code")
     return append_to_tables({OUTBOX: queued}, output_folder, pace)[OUTBOX]
 
 
