@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from holdfast.sources.workspace import checkpoint
 FEATURES = "features"
 WEIGHT = "weight"
 
+# Scoring lays every tree out in full, which doubles its size with each level.
+MAX_DEPTH = 12
+
 # Small training sets are still spread over a few tasks; large ones get about 200 MB of vectors per task.
 _MIN_PARTITIONS = 4
 _MIN_PARTITION_ROWS = 25_000
@@ -32,11 +35,16 @@ class BoostingSettings:
     learning_rate: float = 0.1
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
-    min_leaf_rows: int = 3
+    # A leaf should carry a loss curvature of 3, and an unweighted row adds a quarter at most.
+    min_leaf_rows: int = 12
     # Split points are quantiles. MLlib's default of 32 would miss a boundary as rare as 30 idle days.
     max_bins: int = 256
     seed: int = 42
 
+    def __post_init__(self):
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"the depth must lie from 1 to {MAX_DEPTH}, not {self.max_depth}")
+
 
 STANDARD_SETTINGS = BoostingSettings()
 
@@ -50,16 +58,14 @@ def require_both_classes(counts: dict[str, ClassCounts]) -> None:
             )
 
 
-def with_vector(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the inputs, in order, as the vector that MLlib reads."""
-    return matrix.withColumn(FEATURES, array_to_vector(F.expr(f"array({', '.join(map(identifier, inputs))})")))
+def input_array(inputs: Sequence[str]) -> str:
+    """SQL for the inputs, in order, as one array."""
+    return f"array({', '.join(map(identifier, inputs))})"
 
 
-def with_probability(vectors: DataFrame, model: GBTClassificationModel, name: str) -> DataFrame:
-    """Add the model's unrounded probability of churn."""
-    churn = vector_to_array(F.col(model.getProbabilityCol()))[1]
-    helpers = [model.getRawPredictionCol(), model.getProbabilityCol(), model.getPredictionCol()]
-    return model.transform(vectors).withColumn(name, churn).drop(*helpers)
+def with_vector(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the inputs, in order, as the vector that MLlib learns from."""
+    return matrix.withColumn(FEATURES, array_to_vector(F.expr(input_array(inputs))))
 
 
 class TrainingSet:

@@ -9,16 +9,10 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.feature_formulas import MODEL_INPUTS
-from holdfast.functions.literals import double
+from holdfast.functions.literals import double, identifier
 from holdfast.functions.numbers import flag
-from holdfast.models.boosting import (
-    FEATURES,
-    STANDARD_SETTINGS,
-    BoostingSettings,
-    TrainingSet,
-    with_probability,
-    with_vector,
-)
+from holdfast.models.boosting import FEATURES, STANDARD_SETTINGS, BoostingSettings, TrainingSet, input_array
+from holdfast.models.inference import churn_probability
 from holdfast.operators.evaluation import DECISION_THRESHOLD, scores_by_horizon
 from holdfast.operators.importance import ranked_features
 from holdfast.operators.preparation import ClassCounts
@@ -113,16 +107,15 @@ class ChurnModels:
         """The same models, for rows known to name one of the four segments. Scoring those never shuffles."""
         return replace(self, statistics=self.statistics.for_valid_requests())
 
-    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the input vector of rows that have a segment and the eleven measures."""
-        return with_vector(self.statistics.model_inputs(rows, keep), self.statistics.inputs).select(*keep, FEATURES)
+    def input_arrays(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the array of model inputs, for rows with a segment and the eleven measures."""
+        matrix = self.statistics.model_inputs(rows, keep)
+        return matrix.selectExpr(*map(identifier, keep), f"{input_array(self.statistics.inputs)} AS {FEATURES}")
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and an unrounded ``churn_prob_<horizon>`` per model, for a table or a stream."""
-        scored = self.vectors(rows, keep)
-        for horizon, classifier in self.classifiers.items():
-            scored = with_probability(scored, classifier, f"churn_prob_{horizon}")
-        return scored.drop(FEATURES)
+        scores = {f"churn_prob_{horizon}": churn_probability(model, FEATURES) for horizon, model in self.classifiers.items()}
+        return self.input_arrays(rows, keep).withColumns(scores).drop(FEATURES)
 
     def holdout_scores(self, players: DataFrame, keep: Sequence[str] = ("player_id",)) -> DataFrame:
         """Score labelled players into the long table that evaluation works on, with the ``predicted`` class."""

@@ -1,83 +1,108 @@
 """Turning class-weighted scores into probabilities with a fitted sigmoid (Platt, 1999).
 
-All models are fitted together by Newton's method. An iteration is one aggregate over the distinct scores, which
-gives the loss, gradient and curvature of every model that has not converged yet.
+Newton's method would scan the scores dozens of times. Instead one scan reduces each model to a bounded number of
+cells with the count, mean and spread of their scores, and the iterations run on those, one task per model. Where
+the log-odds barely change across a cell, these moments give its loss to about nine places. A model whose curve
+turns out too steep for its cells is scanned again, with cells laid along that curve.
 """
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.literals import identifier
-from holdfast.operators.evaluation import MODEL_KEYS, score_counts
+from holdfast.functions.numbers import clip
+from holdfast.operators.evaluation import MODEL_KEYS
 from holdfast.operators.lookups import attach, materialize
-from holdfast.sources.workspace import checkpoint
 
-MAX_ITERATIONS = 100
+MAX_SCANS = 30
 
-# The last step is still taken, and Newton's method squares the error, so the result is far closer than this.
-_CONVERGED = "abs(step_a) + abs(step_b) < 1e-5"
+# Cell sizes, in log-odds. Beyond the saturation point the loss is a straight line, so a cell there may be any size.
+_CELLS_PER_UNIT = 1024
+_WIDEST_CELL = 1 / 128
+_SATURATED = 30
+_OUTERMOST_CELL = 40
 
-# Facts about each model that do not change during the fit. The curve is a * x + b for x = (score - centre) / spread,
-# which keeps the equations well conditioned when scores lie close together.
-_FACTS = ("churned_rows", "active_rows", "centre", "spread")
+_FIT_COLUMNS = "positives bigint, negatives bigint, slope double, intercept double, log_loss double, settled boolean"
 
-# The best curve so far, and the step to try from it.
-_STATE = ("a", "b", "log_loss", "step_a", "step_b")
+# The solver travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Targets stop short of 0 and 1, so that perfectly separated classes still give a finite slope.
-_CHURNED_TARGET = "(churned_rows + 1) / (churned_rows + 2)"
-_ACTIVE_TARGET = "1 / (active_rows + 2)"
 
+def _minimize_log_loss(design: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float]:
+    """Newton's method with step halving, for rows whose weights sum to 1."""
 
-def _flat_curves(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Start from the best curve without a slope. A null ``spread`` marks a model that cannot have a slope."""
-    facts = points.groupBy(*by).agg(
-        F.expr("sum(positives) AS churned_rows"),
-        F.expr("sum(negatives) AS active_rows"),
-        F.expr("sum(score * (positives + negatives)) / sum(positives + negatives) AS centre"),
-        F.expr("if(sum(positives) > 0 AND sum(negatives) > 0, nullif(max(score) - min(score), 0), NULL) AS spread"),
-    )
-    hits = f"(churned_rows * ({_CHURNED_TARGET}) + active_rows * ({_ACTIVE_TARGET}))"
-    return facts.selectExpr(
-        "*",
-        "0D AS a",
-        f"ln({hits} / (churned_rows + active_rows - {hits})) AS b",
-        *("double('inf') AS log_loss", "0D AS step_a", "0D AS step_b"),
-    )
+    def loss(coefficients: np.ndarray) -> float:
+        log_odds = design @ coefficients
+        return shares @ (targets * np.logaddexp(0, -log_odds) + (1 - targets) * np.logaddexp(0, log_odds))
 
+    best = np.zeros(design.shape[1])
+    for _ in range(200):
+        predicted = np.exp(-np.logaddexp(0, -design @ best))
+        curvature = (design.T * shares * predicted * (1 - predicted)) @ design
+        step = np.linalg.lstsq(curvature, design.T @ (shares * (targets - predicted)), rcond=None)[0]
+        while loss(best + step) > loss(best) * (1 + 1e-12):
+            step /= 2
+        best += step
+        if np.abs(step).max() <= 1e-10 * (1 + np.abs(best).max()):
+            break
+    return best, loss(best)
 
-def _try_steps(points: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Take each step that lowers the loss and work out the next one; halve each step that overshoots."""
-    terms = attach(points, fits, by).where("a IS NOT NULL").selectExpr(
-        "*",
-        "positives + negatives AS weight",
-        f"positives * ({_CHURNED_TARGET}) + negatives * ({_ACTIVE_TARGET}) AS target",
-        "coalesce((score - centre) / spread, 0) AS x",
-        "(a + step_a) * x + (b + step_b) AS z",
-        "exp(-abs(z)) AS tail",
-        "weight * if(z > 0, 1, tail) / (1 + tail) - target AS error",
-        "weight * tail / ((1 + tail) * (1 + tail)) AS curvature",
-    )
-    sums = terms.groupBy(*by, *_FACTS, *_STATE).agg(
-        F.expr("sum(weight * (greatest(z, 0) + log1p(tail)) - target * z) / sum(weight) AS trial_loss"),
-        F.expr("sum(error * x) AS g_a"),
-        F.expr("sum(error) AS g_b"),
-        F.expr("if(spread IS NULL, 1, sum(curvature * x * x)) AS h_aa"),
-        F.expr("sum(curvature * x) AS h_ab"),
-        F.expr("sum(curvature) AS h_bb"),
+
+def _fit_cells(cells: pa.Table) -> dict:
+    """Fit one model. A cell enters as two scores, one standard deviation either side of its mean."""
+    churned, rows, mean, spread, low, high = (
+        cells[name].to_numpy() for name in ("churned", "rows", "mean", "spread", "low", "high")
     )
-    taken = """struct(a + step_a AS a, b + step_b AS b, trial_loss AS log_loss,
-                      (h_ab * g_b - h_bb * g_a) / det AS step_a, (h_ab * g_a - h_aa * g_b) / det AS step_b)"""
-    halved = "struct(a, b, log_loss, step_a / 2 AS step_a, step_b / 2 AS step_b)"
-    moved = sums.selectExpr(
-        "*",
-        "h_aa * h_bb - h_ab * h_ab AS det",
-        f"if(trial_loss <= log_loss + 1e-13 AND det > 0, {taken}, {halved}) AS state",
+    positives, negatives = int(rows[churned == 1].sum()), int(rows[churned == 0].sum())
+    # Targets stop short of 0 and 1, so that perfectly separated classes still give a finite slope.
+    targets = np.tile(np.where(churned == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2)), 2)
+    scores, shares = np.concatenate([mean - spread, mean + spread]), np.tile(rows / rows.sum() / 2, 2)
+
+    if positives and negatives and low.min() < high.max():
+        centre, scale = shares @ scores, high.max() - low.min()
+        design = np.column_stack([np.ones_like(scores), (scores - centre) / scale])
+        (level, rise), log_loss = _minimize_log_loss(design, targets, shares)
+        slope, intercept = rise / scale, level - rise / scale * centre
+    else:
+        (intercept,), log_loss = _minimize_log_loss(np.ones((len(scores), 1)), targets, shares)
+        slope = 0.0
+
+    ends = slope * np.stack([low, high]) + intercept
+    saturated = (ends.min(axis=0) > _SATURATED) | (ends.max(axis=0) < -_SATURATED)
+    return {
+        "positives": positives,
+        "negatives": negatives,
+        "slope": slope,
+        "intercept": intercept,
+        "log_loss": log_loss,
+        "settled": bool(np.all(saturated | (np.ptp(ends, axis=0) <= _WIDEST_CELL))),
+    }
+
+
+def _fit_along_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fit each model on cells laid along the ``slope`` and ``intercept`` that its rows carry."""
+    log_odds = clip("slope * score + intercept", -_OUTERMOST_CELL, _OUTERMOST_CELL)
+    cells = scores.groupBy(*by, "churned", F.expr(f"floor({log_odds} * {_CELLS_PER_UNIT}) AS cell")).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("avg(score) AS mean"),
+        F.expr("stddev_pop(score) AS spread"),
+        F.expr("min(score) AS low"),
+        F.expr("max(score) AS high"),
     )
-    return materialize(moved.selectExpr(*map(identifier, by), *_FACTS, "state.*"))
+
+    def fit_model(model_cells: pa.Table) -> pa.Table:
+        keys = {name: model_cells[name].slice(0, 1) for name in by}
+        return pa.table(keys | {name: [value] for name, value in _fit_cells(model_cells).items()})
+
+    fields = [scores.schema[name] for name in by] + StructType.fromDDL(_FIT_COLUMNS).fields
+    return materialize(cells.groupBy(*by).applyInArrow(fit_model, StructType(fields).toNullable()))
 
 
 def fit_calibration(scores: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame:
@@ -85,27 +110,22 @@ def fit_calibration(scores: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFr
 
     With one class or one distinct score, the slope is 0 and only the intercept is fitted.
     """
-    points = checkpoint(score_counts(scores, by))
-    unfinished, finished = _flat_curves(points, by), []
-    for _ in range(MAX_ITERATIONS):
-        fits = _try_steps(points, materialize(unfinished), by)
-        finished.append(fits.where(_CONVERGED))
-        unfinished = fits.where(f"NOT {_CONVERGED}")
-        if unfinished.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"calibration did not converge in {MAX_ITERATIONS} iterations")
-    return reduce(DataFrame.unionByName, finished).selectExpr(
-        *map(identifier, by),
-        "churned_rows AS positives",
-        "active_rows AS negatives",
-        "coalesce((a + step_a) / spread, 0) AS slope",
-        "b + step_b - slope * centre AS intercept",
-        "log_loss",
-    )
+    pending, settled = scores.selectExpr("*", "16D AS slope", "0D AS intercept"), []
+    for _ in range(MAX_SCANS):
+        fits = _fit_along_curves(pending, by)
+        settled.append(fits.where("settled").drop("settled"))
+        steep = fits.where("NOT settled")
+        if steep.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        pending = _with_curves(scores, steep, by).where("slope IS NOT NULL")
+    raise RuntimeError(f"calibration did not settle in {MAX_SCANS} scans")
+
+
+def _with_curves(scores: DataFrame, curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    return attach(scores, materialize(curves.select(*by, "slope", "intercept")), by)
 
 
 def apply_calibration(scores: DataFrame, curves: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame:
     """Replace each ``score`` by its calibrated probability, or by null if its model has no curve."""
-    joined = attach(scores, materialize(curves.select(*by, "slope", "intercept")), by)
-    return joined.withColumn("score", F.expr("1 / (1 + exp(-(slope * score + intercept)))")).drop("slope", "intercept")
+    calibrated = F.expr("1 / (1 + exp(-(slope * score + intercept)))")
+    return _with_curves(scores, curves, by).withColumn("score", calibrated).drop("slope", "intercept")

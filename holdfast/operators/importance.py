@@ -34,7 +34,7 @@ THEME_MEMBERS = {
 
 def ranked_features(importances: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame:
     """Add each feature's ``place`` in its model: highest importance first, ties by name."""
-    return importances.selectExpr("*", f"row_number() {over(by, 'importance DESC, feature')} AS place")
+    return importances.withColumn("place", F.expr(f"row_number() {over(by, 'importance DESC, feature')}"))
 
 
 def top_features(

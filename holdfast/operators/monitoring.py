@@ -18,19 +18,6 @@ REACH_WINDOWS = (1, 7, 30)
 _SKETCH_BITS = 14
 
 
-def _bin_counts(rows: DataFrame, cuts: dict[str, list[float]], bins: int, by: list[str]) -> DataFrame:
-    """Per group and measure, the number of values and the list of their counts in each bin."""
-
-    def bin_no(name: str) -> str:
-        return " + ".join(f"int({name} > {double(cut)})" for cut in cuts.get(name, [0]))
-
-    binned = rows.selectExpr(*by, f"posexplode(array({', '.join(map(bin_no, MEASURES))})) AS (measure_no, bin_no)")
-    return binned.groupBy(*by, "measure_no").agg(
-        F.expr("count(bin_no) AS total"),
-        F.expr(f"array({', '.join(f'count_if(bin_no = {i})' for i in range(bins))}) AS counts"),
-    )
-
-
 def feature_drift(train: DataFrame, requests: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of each measure, for each UTC week of valid requests.
 
@@ -39,19 +26,30 @@ def feature_drift(train: DataFrame, requests: DataFrame, bins: int = 10) -> Data
     """
     baseline = finite_doubles(train, MEASURES)
     ranks = {f"cut_{k}": f"({k} * n + {bins - 1}) div {bins}" for k in range(1, bins)}
-    per_measure = values_at_ranks(baseline, MEASURES, ranks).collect()
-    cuts = {row.column_name: [row[name] for name in ranks] for row in per_measure}
+    names = f"array({', '.join(map(text, MEASURES))})"
+    cuts = values_at_ranks(baseline, MEASURES, ranks).selectExpr(
+        f"int(array_position({names}, column_name) - 1) AS measure_no", *ranks
+    )
+
+    def bin_shares(rows: DataFrame, *by: str) -> DataFrame:
+        values = rows.selectExpr(*by, f"posexplode(array({', '.join(MEASURES)})) AS (measure_no, value)")
+        bin_no = F.expr(f"{' + '.join(f'int(value > {cut})' for cut in ranks)} AS bin_no")
+        counts = values.join(F.broadcast(cuts), "measure_no", "left").groupBy(*by, "measure_no", bin_no).count()
+        binned = "sum(if(bin_no IS NULL, 0, count))"
+        shares = (f"greatest(sum(if(bin_no = {i}, count, 0)) / {binned}, {double(MIN_BIN_SHARE)})" for i in range(bins))
+        return counts.groupBy(*by, "measure_no").agg(
+            F.expr("sum(count) AS row_count"), F.expr(f"if({binned} > 0, array({', '.join(shares)}), NULL) AS shares")
+        )
 
     weekly = passing(requests).selectExpr("request_id", f"{utc_week('received_at')} AS week_start", *MEASURES)
-    shares = f"transform(counts, n -> greatest(n / total, {double(MIN_BIN_SHARE)}))"
-    expected = _bin_counts(baseline, cuts, bins, []).where("total > 0").selectExpr("measure_no", f"{shares} AS expected")
-    observed = _bin_counts(weekly.distinct(), cuts, bins, ["week_start"])
-    terms = f"zip_with({shares}, expected, (seen, base) -> (seen - base) * ln(seen / base))"
-    # One row per measure.
-    return observed.join(F.broadcast(expected), "measure_no", "left").selectExpr(
+    expected = bin_shares(baseline).selectExpr("measure_no", "shares AS expected")
+    terms = "zip_with(shares, expected, (seen, base) -> (seen - base) * ln(seen / base))"
+    # Both broadcast tables have one row per measure.
+    compared = bin_shares(weekly.distinct(), "week_start").join(F.broadcast(expected), "measure_no", "left")
+    return compared.selectExpr(
         "week_start",
-        f"array({', '.join(map(text, MEASURES))})[measure_no] AS column_name",
-        "total AS request_count",
+        f"{names}[measure_no] AS column_name",
+        "row_count AS request_count",
         f"aggregate({terms}, 0D, (psi, term) -> psi + term) AS psi",
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import identifier
-from holdfast.operators.lookups import join_groups
+from holdfast.operators.lookups import join_groups, materialize
 from holdfast.sources.workspace import checkpoint
 
 SLICE, POSITION = "_slice", "_position"
@@ -47,32 +47,34 @@ def along_order(
     - for each column ``x`` in ``sums``, ``running_x`` up to and including the row, and the group's ``total_x``;
     - for each column ``x`` in ``ahead``, ``next_x`` from the following row, null in the last.
 
-    The listed columns must not hold nulls. Whatever the caller does not select is pruned from the plan.
+    The listed columns must not hold nulls. Without any, the rows are shuffled once and not twice.
     """
     sliced = checkpoint(in_slices(rows, [*by, *order]))
     keys = [SLICE, *by]
     inside, across = over(keys, POSITION), over(by, SLICE)
     slices = sliced.groupBy(*keys).agg(
         F.expr("count(*) AS _rows"),
+        F.expr(f"max({POSITION}) AS _last_position"),
         *(F.expr(f"sum({name}) AS _sum_{name}") for name in sums),
         *(F.expr(f"min_by({name}, {POSITION}) AS _first_{name}") for name in ahead),
     )
-    carried = slices.selectExpr(
-        *map(identifier, keys),
-        f"sum(_rows) {across} - _rows AS _rows_before",
-        *(f"sum(_sum_{name}) {across} - _sum_{name} AS _before_{name}" for name in sums),
-        *(f"sum(_sum_{name}) {over(by)} AS total_{name}" for name in sums),
-        *(f"lead(_first_{name}) {across} AS _after_{name}" for name in ahead),
+    carried = materialize(
+        slices.selectExpr(
+            *map(identifier, keys),
+            f"sum(_rows) {across} - _last_position AS _place_offset",
+            *(f"sum(_sum_{name}) {across} - _sum_{name} AS _before_{name}" for name in sums),
+            *(f"sum(_sum_{name}) {over(by)} AS total_{name}" for name in sums),
+            *(f"lead(_first_{name}) {across} AS _after_{name}" for name in ahead),
+        )
     )
     walked = sliced.selectExpr(
         "*",
-        f"row_number() {inside} AS _place",
         *(f"sum({name}) {inside} AS _running_{name}" for name in sums),
         *(f"lead({name}) {inside} AS _next_{name}" for name in ahead),
     )
-    return join_groups(walked, carried, keys, "inner").selectExpr(
+    return join_groups(walked, F.broadcast(carried) if carried.isLocal() else carried, keys).selectExpr(
         *map(identifier, rows.columns),
-        "_rows_before + _place AS place",
+        f"{POSITION} + _place_offset AS place",
         *(f"_before_{name} + _running_{name} AS running_{name}" for name in sums),
         *(f"total_{name}" for name in sums),
         *(f"coalesce(_next_{name}, _after_{name}) AS next_{name}" for name in ahead),

@@ -77,7 +77,7 @@ class FeatureStatistics:
         No row affects another, so this works on streams too.
         """
         engineered = self.population_features(features.row_features(rows))
-        filled = (f"{zero_filled(name)} AS {name}" for name in map(identifier, self.inputs))
+        filled = (f"coalesce(double({name}), 0D) AS {name}" for name in map(identifier, self.inputs))
         return engineered.selectExpr(*(identifier(name) for name in keep if name not in self.inputs), *filled)
 
     def as_table(self) -> DataFrame:

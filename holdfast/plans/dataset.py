@@ -29,11 +29,11 @@ def publish_dictionary(table: DataFrame, name: str, output_folder: str, created:
     return read_table(table.sparkSession, path, documents.DICTIONARY_SCHEMA)
 
 
-def build_dataset(spark: SparkSession, activity_path: str, output_folder: str, as_of: date) -> dict[str, int]:
+def build_dataset(spark: SparkSession, activity_path: str, output_folder: str, snapshot_date: date) -> dict[str, int]:
     """Write the full, train and test sets as CSV, with a data dictionary, and return the row count of each set."""
     accounts = read_table(spark, activity_path, schema.PLAYER_ACTIVITY)
-    full = labelled_players(accounts, as_of).selectExpr(*schema.DATASET.names)
-    split = labelled_players(stratified_split(accounts, "player_key"), as_of)
+    full = labelled_players(accounts, snapshot_date).selectExpr(*schema.DATASET.names)
+    split = labelled_players(stratified_split(accounts, "player_key"), snapshot_date)
     sets = {FULL_SET: full}
     for side, name in SPLIT_SETS.items():
         sets[name] = split.where(f"data_split = {text(side)}").selectExpr(*schema.DATASET.names)

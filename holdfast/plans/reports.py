@@ -87,6 +87,11 @@ def publish_evaluation(scores: DataFrame, report_folder: str) -> DataFrame:
     return read_evaluation(scores.sparkSession, path)
 
 
+def evaluate_runs(spark: SparkSession, scores_path: str, report_folder: str) -> DataFrame:
+    """Write the evaluation report of every run in a table of holdout scores, and return the reports."""
+    return publish_evaluation(read_table(spark, scores_path, schema.HOLDOUT_SCORES), report_folder)
+
+
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
     """Saved evaluation reports, as one row per run and horizon."""
     return documents.evaluation_rows(read_table(spark, path, documents.EVALUATION_SCHEMA))

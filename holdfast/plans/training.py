@@ -65,6 +65,11 @@ def read_holdout_scores(spark: SparkSession, model_folder: str) -> DataFrame:
     return read_table(spark, files.child(model_folder, HOLDOUT_SCORES), schema.HOLDOUT_SCORES)
 
 
+def top_model_features(spark: SparkSession, model_folder: str, horizon: str, top: int = 30) -> DataFrame:
+    """The inputs that one horizon's saved model relies on most. An unknown horizon raises ``ValueError``."""
+    return ChurnModels.load(spark, model_folder, [horizon]).importances().where(f"place <= {top}").orderBy("place")
+
+
 def _summary(spark: SparkSession, models: ChurnModels, evaluation: DataFrame) -> DataFrame:
     training = local_table(
         spark,

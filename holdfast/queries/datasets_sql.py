@@ -44,6 +44,12 @@ SCORED_ACCOUNTS = f"""(
 
 HEURISTIC_CHURN_SCORE = f"SELECT player_key, engagement, score AS churn_probability FROM {SCORED_ACCOUNTS}"
 
+# The published dataset without its split, in which the choice of players is pseudo-random.
+LABELLED_DATASET = f"""
+SELECT player_id, registration_date, days_since_registration, segment, {each("#", MEASURES[1:])},
+       score AS churn_probability, churned_7day, churned_30day
+FROM {SCORED_ACCOUNTS} JOIN ({PLAYER_IDENTITY}) USING (player_key) JOIN ({DERIVE_COUNTERS}) USING (player_key)"""
+
 EXPORT_PLAYERS_CSV = f"SELECT * FROM {CLEAN_PLAYERS}"
 
 _COLUMN_TYPES = {

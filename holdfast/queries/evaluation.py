@@ -8,7 +8,7 @@ from holdfast.operators.evaluation import MODEL_KEYS
 from holdfast.operators.splits import rows_for
 from holdfast.operators.statistics import FeatureStatistics
 from holdfast.plans import reports
-from holdfast.queries.catalog import SNAPSHOT_DATE, table
+from holdfast.queries.catalog import SNAPSHOT_DATE, table, table_path
 from holdfast.schema import LABELS, TRAIN
 from holdfast.sources.files import child
 from holdfast.sources.workspace import scratch_folder
@@ -78,13 +78,13 @@ def evaluation_by_segment(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The nested JSON report of each run, as read back and flattened."""
-    return reports.publish_evaluation(table(spark, data_folder, "holdout_scores"), scratch_folder(spark, "evaluation"))
+    return reports.evaluate_runs(spark, table_path(data_folder, "holdout_scores"), scratch_folder(spark, "evaluation"))
 
 
 def model_comparison_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The quality of each run's two horizons side by side, taken from its saved evaluation report."""
     folder = scratch_folder(spark, "comparison")
-    reports.publish_evaluation(table(spark, data_folder, "holdout_scores"), folder)
+    reports.evaluate_runs(spark, table_path(data_folder, "holdout_scores"), folder)
     return reports.compare_models(spark, child(folder, reports.EVALUATION), folder)
 
 

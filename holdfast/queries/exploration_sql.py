@@ -1,6 +1,6 @@
 """Expected results of ``queries.exploration``, in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import CLEAN_PLAYERS, MEASURES, by_horizon, each, stacked
+from holdfast.queries.common_sql import CLEAN_PLAYERS, MEASURES, by_horizon, stacked
 from holdfast.queries.features_sql import FLAGS, PLAYER_FEATURES
 
 _NUMERIC = (*MEASURES, "churned_7day", "churned_30day")

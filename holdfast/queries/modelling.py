@@ -113,7 +113,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """The train and test loss of the leak-free 7-day model after every tree."""
     model = _leak_free_7day_model(spark, data_folder, settings)
-    return diagnostics.loss_curve(model, _players(spark, data_folder, TRAIN), _players(spark, data_folder, TEST))
+    return diagnostics.loss_curve(model, table(spark, data_folder, "players"))
 
 
 def permutation_importance(

@@ -16,8 +16,9 @@ def stream_request_quality(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def stream_current_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The model inputs of each player's newest valid request."""
-    source, statistics = table_path(data_folder, "score_requests"), training_statistics(spark, data_folder)
-    return requests.track_current_features(spark, source, statistics, scratch_folder(spark, "current-features"))
+    statistics, folder = scratch_folder(spark, "statistics"), scratch_folder(spark, "current-features")
+    training_statistics(spark, data_folder).save(statistics)
+    return requests.track_current_features(spark, table_path(data_folder, "score_requests"), statistics, folder)
 
 
 def stream_latest_risk(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -16,10 +16,34 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the library's plans rely on. They can be changed at run time, so any session can be given them.
+_SQL_SETTINGS = {
+    # The JVM never compiles a method of over 8000 bytes, and a fused stage with all the features is twice that.
+    # With this limit Spark generates small methods for such a stage instead, which runs about three times as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Of repeated keys in a JSON body the last counts. By default they make the whole body unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no choice of its own for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session the SQL settings that the library relies on. Reading a table through ``sources`` does this."""
+    set_if_unset(spark, _SQL_SETTINGS)
+    return spark
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName("holdfast").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("holdfast").config(map={**_DEFAULTS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

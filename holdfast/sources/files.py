@@ -59,7 +59,8 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return {}
-    stream = system.open(location)
+    # Local files have their checksums beside them, and a crash can leave the two out of step.
+    stream = (system.getRawFileSystem() if system.getScheme() == "file" else system).open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:

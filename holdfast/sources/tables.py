@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.literals import identifier
 from holdfast.functions.numbers import finite
+from holdfast.session import configure
 from holdfast.sources.files import is_file
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
@@ -24,9 +25,17 @@ _WRITE_OPTIONS = {
 }
 
 _READ_OPTIONS = {
-    # Null is written as an empty field and empty text as "". Spark only tells them apart when its own name for
-    # null is something else, so it gets one that no file holds.
-    "csv": {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"},
+    "csv": {
+        **_CSV,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        # Null is written as an empty field and empty text as "". Spark only tells them apart when its own name for
+        # null is something else, so it gets one that no file holds.
+        "nullValue": uuid.uuid4().hex,
+        # The default is NUL, which the parser would then drop from quoted text.
+        "charToEscapeQuoteEscaping": '"',
+    },
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
@@ -43,14 +52,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     A CSV header that contradicts the schema, or a record that does not parse, is an error and not a row of nulls.
     """
     kind = _format(path)
-    reader = spark.read.format(kind).options(**_READ_OPTIONS[kind])
+    reader = configure(spark).read.format(kind).options(**_READ_OPTIONS[kind])
     return (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).load(str(path))
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
     """Read the files of a table as they arrive, about ``batch_bytes`` at a time and at least one."""
     kind = _format(path)
-    reader = spark.readStream.format(kind).options(**_READ_OPTIONS[kind], maxBytesPerTrigger=batch_bytes)
+    reader = configure(spark).readStream.format(kind).options(**_READ_OPTIONS[kind], maxBytesPerTrigger=batch_bytes)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only itself.
         folder, slash, name = str(path).rpartition("/")

@@ -1,6 +1,6 @@
 """Starting streams and waiting for them, and the two ways in which they store results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.operators.upserts import KeyedTable
+from holdfast.session import set_if_unset
 from holdfast.sources.files import child
-from holdfast.sources.tables import read_table, read_table_stream
+from holdfast.sources.tables import local_table, read_table, read_table_stream
 
 PROGRESS = "_progress"
 
@@ -19,6 +20,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a second lookup for every new id.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,10 +48,8 @@ UNTIL_CAUGHT_UP = Pace()
 def _start(spark: SparkSession, writer: DataStreamWriter, progress_folder: str, pace: Pace) -> StreamingQuery:
     """Start a query. It copies the session's settings as it starts, so those it needs are only lent."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    lent = set_if_unset(spark, _STATE_SETTINGS)
     try:
-        for key in lent:
-            spark.conf.set(key, _STATE_SETTINGS[key])
         return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
     finally:
         for key in lent:
@@ -75,19 +76,27 @@ def append_to_tables(streams: dict[str, DataFrame], output_folder: str, pace: Pa
     paths = {name: child(output_folder, name) for name in streams}
     writers = {name: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in streams.items()}
     _run(spark, writers, output_folder, pace)
-    return {name: read_table(spark, paths[name], rows.schema) for name, rows in streams.items()}
+    return {name: read_table(spark, paths[name], rows.schema.toNullable()) for name, rows in streams.items()}
 
 
 def upsert_into_table(
-    rows: DataFrame, output_folder: str, name: str, keys: Sequence[str], version: Sequence[str], pace: Pace
+    rows: DataFrame,
+    output_folder: str,
+    name: str,
+    keys: Sequence[str],
+    version: Sequence[str],
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
     """Keep the row with the greatest version per key in a ``KeyedTable``, and return it when the stream ends.
 
-    A batch that is replayed after a stop brings the same versions again, and so changes nothing.
+    ``prepare`` turns each micro-batch into the rows to store. A batch that is replayed after a stop brings the same
+    versions again, and so changes nothing.
     """
     spark = rows.sparkSession
-    table = KeyedTable(spark, child(output_folder, name), rows.schema, keys, version)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+    stored_schema = prepare(local_table(spark, [], rows.schema)).schema
+    table = KeyedTable(spark, child(output_folder, name), stored_schema, keys, version)
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
     _run(spark, {name: writer}, output_folder, pace)
     table.compact()
     return table.read()

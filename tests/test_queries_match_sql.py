@@ -1,26 +1,21 @@
 """Every query that SQL can state gives the rows that DuckDB computes from the same tables."""
 
 import importlib
-import pkgutil
+import importlib.util
 
+import pyarrow.compute as pc
 import pytest
 
-from holdfast import queries
+from holdfast.queries.registry import all_queries
 from tests.support import assert_same_rows, run_sql
 
 
-def _cases() -> dict:
-    cases = {}
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for area in sorted(name for name in names if f"{name}_sql" in names):
-        code, expected = (importlib.import_module(f"{queries.__name__}.{name}") for name in (area, f"{area}_sql"))
-        for name, sql in vars(expected).items():
-            if name.isupper() and callable(query := getattr(code, name.lower(), None)):
-                cases[name.lower()] = (query, sql)
-    return cases
+def expected_sql(name: str, query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-CASES = _cases()
+CASES = {name: (query, sql) for name, query in all_queries().items() if (sql := expected_sql(name, query))}
 
 # One query for each use of an operator that changes its method with the size of the data.
 SIZE_DEPENDENT = [
@@ -39,9 +34,14 @@ SIZE_DEPENDENT = [
 
 def check(spark, name: str, folder: str) -> None:
     query, sql = CASES[name]
-    expected = run_sql(sql, folder)
+    actual, expected = query(spark, folder).toArrow(), run_sql(sql, folder)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder), expected)
+    if name == "leakage_audit":
+        # The engines' logarithms differ in the last digit, which decides whether ln 2 + ln 6 ties with ln 3 + ln 4.
+        sum_of_logs = pc.field("feature") == "social_score"
+        assert_same_rows(actual.filter(sum_of_logs), expected.filter(sum_of_logs), tolerance=1e-4)
+        actual, expected = actual.filter(~sum_of_logs), expected.filter(~sum_of_logs)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", CASES)
