@@ -146,7 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, spark = JOBS[options["command"]], SparkSession.getActiveSession() or build_session()
     try:
         results = job(spark, **{parameter.name: _value(parameter, options) for parameter in _parameters(job)})
-    except (FileNotFoundError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"holdfast: {refusal}", file=sys.stderr)
         return 1
     for result in results if isinstance(results, tuple) else [results]:

@@ -18,6 +18,16 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def column_array(names: Iterable[str]) -> str:
+    """The named columns, in order, as one array."""
+    return f"array({', '.join(map(identifier, names))})"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({', '.join(map(text, values))})"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether a value equals one of the given strings exactly."""
     return f"{value} IN ({', '.join(map(text, choices))})"

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import identifier
+from holdfast.functions.literals import column_array
 from holdfast.operators.preparation import ClassCounts, class_counts, class_weight
 from holdfast.schema import LABELS, check_horizon
 from holdfast.sources.workspace import checkpoint
@@ -58,14 +58,13 @@ def require_both_classes(counts: dict[str, ClassCounts]) -> None:
             )
 
 
-def input_array(inputs: Sequence[str]) -> str:
-    """SQL for the inputs, in order, as one array."""
-    return f"array({', '.join(map(identifier, inputs))})"
-
-
 def with_vector(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the inputs, in order, as the vector that MLlib learns from."""
-    return matrix.withColumn(FEATURES, array_to_vector(F.expr(input_array(inputs))))
+    return matrix.withColumn(FEATURES, array_to_vector(F.expr(column_array(inputs))))
+
+
+def _partitions(rows: int, cores: int) -> int:
+    return max(_MIN_PARTITIONS, min(cores, rows // _MIN_PARTITION_ROWS), math.ceil(rows / _MAX_PARTITION_ROWS))
 
 
 class TrainingSet:
@@ -78,9 +77,7 @@ class TrainingSet:
     def __init__(self, matrix: DataFrame, inputs: Sequence[str], horizons: Sequence[str]):
         self.counts = class_counts(matrix, [check_horizon(horizon) for horizon in horizons])
         require_both_classes(self.counts)
-        rows = sum(self.counts[horizons[0]])
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
-        partitions = max(_MIN_PARTITIONS, min(cores, rows // _MIN_PARTITION_ROWS), math.ceil(rows / _MAX_PARTITION_ROWS))
+        partitions = _partitions(sum(self.counts[horizons[0]]), matrix.sparkSession.sparkContext.defaultParallelism)
         laid_out = matrix.repartition(partitions, "player_id").sortWithinPartitions("player_id")
         self._vectors = checkpoint(with_vector(laid_out, inputs).select(FEATURES, *(LABELS[h] for h in horizons)))
 

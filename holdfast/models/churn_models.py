@@ -9,9 +9,9 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.feature_formulas import MODEL_INPUTS
-from holdfast.functions.literals import double, identifier
+from holdfast.functions.literals import column_array, double, identifier
 from holdfast.functions.numbers import flag
-from holdfast.models.boosting import FEATURES, STANDARD_SETTINGS, BoostingSettings, TrainingSet, input_array
+from holdfast.models.boosting import FEATURES, STANDARD_SETTINGS, BoostingSettings, TrainingSet
 from holdfast.models.inference import churn_probability
 from holdfast.operators.evaluation import DECISION_THRESHOLD, scores_by_horizon
 from holdfast.operators.importance import ranked_features
@@ -39,6 +39,10 @@ class ChurnModels:
     class_counts: dict[str, ClassCounts]
     settings: BoostingSettings
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.statistics.segments.sparkSession
+
     @classmethod
     def fit(
         cls,
@@ -65,7 +69,7 @@ class ChurnModels:
 
         The manifest is emptied first and filled last, so a mix of old and new parts can never be loaded.
         """
-        spark, manifest = self.statistics.segments.sparkSession, files.child(folder, _MANIFEST)
+        spark, manifest = self._spark, files.child(folder, _MANIFEST)
         files.write_note(spark, manifest, {})
         concurrently(
             spark,
@@ -110,11 +114,14 @@ class ChurnModels:
     def input_arrays(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the array of model inputs, for rows with a segment and the eleven measures."""
         matrix = self.statistics.model_inputs(rows, keep)
-        return matrix.selectExpr(*map(identifier, keep), f"{input_array(self.statistics.inputs)} AS {FEATURES}")
+        return matrix.selectExpr(*map(identifier, keep), f"{column_array(self.statistics.inputs)} AS {FEATURES}")
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and an unrounded ``churn_prob_<horizon>`` per model, for a table or a stream."""
-        scores = {f"churn_prob_{horizon}": churn_probability(model, FEATURES) for horizon, model in self.classifiers.items()}
+        scores = {
+            f"churn_prob_{horizon}": churn_probability(classifier, FEATURES)
+            for horizon, classifier in self.classifiers.items()
+        }
         return self.input_arrays(rows, keep).withColumns(scores).drop(FEATURES)
 
     def holdout_scores(self, players: DataFrame, keep: Sequence[str] = ("player_id",)) -> DataFrame:
@@ -130,5 +137,5 @@ class ChurnModels:
             for horizon, classifier in self.classifiers.items()
             for feature, share in zip(self.statistics.inputs, classifier.featureImportances.toArray(), strict=True)
         ]
-        spark = self.statistics.segments.sparkSession
-        return ranked_features(local_table(spark, shares, "horizon string, feature string, importance double"), ["horizon"])
+        table = local_table(self._spark, shares, "horizon string, feature string, importance double")
+        return ranked_features(table, ["horizon"])

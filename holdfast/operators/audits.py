@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, identifier, rows_of, text
+from holdfast.functions.literals import column_array, double, rows_of, text, text_array
 from holdfast.functions.numbers import is_probability
 from holdfast.functions.times import start_of_day
 from holdfast.operators.accounts import churn_labels, heuristic_churn_score
@@ -22,7 +22,7 @@ _COUNTS = ("unscored", "tn", "fp", "fn", "tp")
 def _evaluate_horizons(players: DataFrame, scores: dict[str, str], figures: Sequence[str] = ()) -> DataFrame:
     evaluation = evaluate(scores_by_horizon(players, scores), ["horizon"])
     summary = evaluation.select("horizon", *_COUNTS, *figures, "roc_auc")
-    return with_every_key(summary, "horizon", HORIZONS, zeros=[*_COUNTS, *figures])
+    return with_every_key(summary, {"horizon": HORIZONS}, zeros=[*_COUNTS, *figures])
 
 
 def heuristic_baseline(accounts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def backtest(log: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
 
 def leakage_audit(matrix: DataFrame, inputs: Sequence[str], suspect_from: float = SUSPECT_SEPARATION) -> DataFrame:
     """Use each input alone as a score. One that all but separates the classes, in either direction, is suspect."""
-    stacked = f"posexplode(array({', '.join(map(identifier, inputs))})) AS (input_no, score)"
+    stacked = f"posexplode({column_array(inputs)}) AS (input_no, score)"
     values = matrix.selectExpr(*LABELS.values(), stacked)
     counts = values.groupBy("input_no", "score").agg(
         F.expr("count(*) AS players"), *(F.expr(f"count_if({label} = 1) AS {label}") for label in LABELS.values())
@@ -62,10 +62,10 @@ def leakage_audit(matrix: DataFrame, inputs: Sequence[str], suspect_from: float
         {"horizon": text(horizon), "positives": label, "negatives": f"players - {label}"}
         for horizon, label in LABELS.items()
     )
-    return summarize_counts(counts.selectExpr("input_no", "score", classes), ["input_no", "horizon"]).selectExpr(
-        "horizon",
-        f"array({', '.join(map(text, inputs))})[input_no] AS feature",
-        "roc_auc",
+    areas = summarize_counts(counts.selectExpr("input_no", "score", classes), ["input_no", "horizon"])
+    named = areas.selectExpr("horizon", f"{text_array(inputs)}[input_no] AS feature", "roc_auc")
+    return with_every_key(named, {"horizon": HORIZONS, "feature": inputs}).selectExpr(
+        "*",
         "greatest(roc_auc, 1 - roc_auc) AS separation",
         f"coalesce(separation >= {double(suspect_from)}, false) AS suspect",
     )

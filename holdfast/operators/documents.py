@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import text
+from holdfast.functions.literals import text, text_array
 from holdfast.functions.times import instant
 from holdfast.operators.importance import GROUP_KEYWORDS, belongs_to
 from holdfast.schema import HORIZON_DAYS, LABELS, MAX_ACHIEVEMENTS, MAX_LEVEL
@@ -101,7 +101,7 @@ def dictionary_rows(document: DataFrame) -> DataFrame:
 
 def feature_metadata_document(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The model inputs in order, the members of each keyword group, and the churn rates of the training rows."""
-    names = f"array({', '.join(map(text, inputs))})"
+    names = text_array(inputs)
     groups = _map({group: f"filter({names}, name -> {belongs_to('name', group)})" for group in GROUP_KEYWORDS})
     rates = train.selectExpr(*(f"avg({label}) AS {name}" for name, label in _TRAINING_RATES.items()))
     return rates.selectExpr(

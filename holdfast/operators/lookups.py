@@ -4,7 +4,8 @@ Groups such as segments are usually a handful, but they come from free text, so
 assumed.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,11 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame
     return hot.unionByName(join_groups(join_groups(rows, hot_keys, keys, "anti"), groups, keys))
 
 
-def with_every_key(summary: DataFrame, key: str, values: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
-    """Give a summary with at most one row per listed value a row for each; added rows have 0 in ``zeros``."""
-    expected = local_table(summary.sparkSession, [(value,) for value in values], f"{key} string")
-    return expected.join(F.broadcast(summary), key, "left").fillna(0, list(zeros))
+def with_every_key(summary: DataFrame, keys: Mapping[str, Sequence[str]], zeros: Sequence[str] = ()) -> DataFrame:
+    """Give a summary a row for every listed combination of keys; added rows have 0 in ``zeros`` and else null.
+
+    The summary must have at most one row per combination, which bounds its broadcast.
+    """
+    columns = ", ".join(f"{key} string" for key in keys)
+    expected = local_table(summary.sparkSession, itertools.product(*keys.values()), columns)
+    return expected.join(F.broadcast(summary), list(keys), "left").fillna(0, list(zeros))

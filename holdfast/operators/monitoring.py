@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, rows_of, text
+from holdfast.functions.literals import column_array, double, rows_of, text_array
 from holdfast.functions.times import utc_date, utc_week
 from holdfast.operators.quantiles import finite_doubles, values_at_ranks
 from holdfast.operators.validation import passing
@@ -26,13 +26,13 @@ def feature_drift(train: DataFrame, requests: DataFrame, bins: int = 10) -> Data
     """
     baseline = finite_doubles(train, MEASURES)
     ranks = {f"cut_{k}": f"({k} * n + {bins - 1}) div {bins}" for k in range(1, bins)}
-    names = f"array({', '.join(map(text, MEASURES))})"
+    names = text_array(MEASURES)
     cuts = values_at_ranks(baseline, MEASURES, ranks).selectExpr(
         f"int(array_position({names}, column_name) - 1) AS measure_no", *ranks
     )
 
     def bin_shares(rows: DataFrame, *by: str) -> DataFrame:
-        values = rows.selectExpr(*by, f"posexplode(array({', '.join(MEASURES)})) AS (measure_no, value)")
+        values = rows.selectExpr(*by, f"posexplode({column_array(MEASURES)}) AS (measure_no, value)")
         bin_no = F.expr(f"{' + '.join(f'int(value > {cut})' for cut in ranks)} AS bin_no")
         counts = values.join(F.broadcast(cuts), "measure_no", "left").groupBy(*by, "measure_no", bin_no).count()
         binned = "sum(if(bin_no IS NULL, 0, count))"

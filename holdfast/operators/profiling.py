@@ -1,15 +1,17 @@
 """Exploring the numeric columns of any table. Null, NaN and infinite values are skipped, column by column."""
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, identifier, rows_of, text
+from holdfast.functions.literals import column_array, double, identifier, rows_of, text, text_array
 from holdfast.functions.numbers import clip, ratio
+from holdfast.operators.lookups import attach, materialize, with_every_key
 from holdfast.operators.preparation import numeric_columns
 from holdfast.operators.quantiles import exact_quantiles, finite_doubles, sketched_quantiles
+from holdfast.session import concurrently
 from holdfast.sources.tables import local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -22,38 +24,33 @@ def preview(rows: DataFrame, key: str, first: int = 5) -> DataFrame:
     return rows.orderBy(key).limit(first).selectExpr(*shape, "*")
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], extra: Callable[[str], dict[str, str]]) -> DataFrame:
-    """A row per column with its count, extremes and further aggregates, all from one scan."""
-    summaries = (
-        {
-            "column_name": text(name),
-            "value_count": f"count({column})",
-            "min_value": f"min({column})",
-            "max_value": f"max({column})",
-            **extra(column),
-        }
-        for name, column in zip(columns, map(identifier, columns), strict=True)
-    )
-    return finite_doubles(rows, columns).selectExpr(rows_of(summaries))
+def _per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """A row per column with its count, its extremes and further aggregates of its ``value``, from one scan."""
+    stacked = f"posexplode({column_array(columns)}) AS (column_no, value)"
+    figures = {"value_count": "count(value)", "min_value": "min(value)", "max_value": "max(value)", **aggregates}
+    values = finite_doubles(rows, columns).selectExpr(stacked)
+    summary = values.groupBy("column_no").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    named = summary.selectExpr(f"{text_array(columns)}[column_no] AS column_name", *figures)
+    return with_every_key(named, {"column_name": columns}, zeros=["value_count"])
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
     columns = columns or numeric_columns(rows)
-    moments = _per_column(rows, columns, lambda name: {"mean_value": f"avg({name})", "std_dev": f"stddev({name})"})
-    # One row per column.
-    quartiles = F.broadcast(exact_quantiles(rows, columns, QUARTILES))
-    return moments.join(quartiles, "column_name", "left").selectExpr(
+    moments, quartiles = concurrently(
+        rows.sparkSession,
+        lambda: materialize(_per_column(rows, columns, mean_value="avg(value)", std_dev="stddev(value)")),
+        lambda: materialize(exact_quantiles(rows, columns, QUARTILES)),
+    )
+    return attach(moments, quartiles, ["column_name"]).selectExpr(
         "column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value"
     )
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact count and extremes with estimated quartiles and tails, in a single pass."""
-    fractions = list(QUARTILES_AND_TAILS.values())
-    summary = _per_column(
-        rows, columns or numeric_columns(rows), lambda name: {"quantiles": sketched_quantiles(name, fractions)}
-    )
+    sketch = sketched_quantiles("value", list(QUARTILES_AND_TAILS.values()))
+    summary = _per_column(rows, columns or numeric_columns(rows), quantiles=sketch)
     quantiles = (f"quantiles[{i}] AS {name}" for i, name in enumerate(QUARTILES_AND_TAILS))
     return summary.selectExpr("column_name", "value_count", "min_value", *quantiles, "max_value")
 
@@ -62,7 +59,7 @@ def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     """The Pearson correlation of each listed pair of columns, over the rows that have both values."""
     columns = list(dict.fromkeys(itertools.chain(*pairs)))
     places = [(columns.index(x), columns.index(y)) for x, y in pairs]
-    listed = finite_doubles(rows, columns).selectExpr(f"array({', '.join(map(identifier, columns))}) AS numbers")
+    listed = finite_doubles(rows, columns).selectExpr(f"{column_array(columns)} AS numbers")
     stacked = listed.selectExpr("numbers", rows_of({"i": str(i), "j": str(j)} for i, j in places))
     values = stacked.selectExpr("i", "j", "numbers[i] AS x", "numbers[j] AS y").where("x IS NOT NULL AND y IS NOT NULL")
     # Merged partial moments can leave a constant column a tiny variance, so its extremes decide.

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, identifier, text
+from holdfast.functions.literals import column_array, double, identifier, text_array
 from holdfast.functions.numbers import finite
 from holdfast.operators.lookups import attach, materialize
 from holdfast.operators.ordering import over
@@ -62,12 +62,12 @@ def values_at_ranks(
     ``n`` and the named values, null for a rank that does not exist. Without any such rank there is no row.
     """
     keys = [*by, "_column"]
-    stacked = f"posexplode(array({', '.join(map(identifier, columns))})) AS (_column, _value)"
+    stacked = f"posexplode({column_array(columns)}) AS (_column, _value)"
     values = rows.selectExpr(*map(identifier, by), stacked).where("_value IS NOT NULL")
     found = _first_pass(values, keys, list(ranks.values()))
     while not found.where("_low < _high").isEmpty():
         found = _next_pass(values, keys, found)
-    name = F.expr(f"array({', '.join(map(text, columns))})[_column] AS column_name")
+    name = F.expr(f"{text_array(columns)}[_column] AS column_name")
     picks = [F.expr(f"max(if(_target = {i}, _low, NULL)) AS {identifier(output)}") for i, output in enumerate(ranks)]
     return (found.coalesce(1) if found.isLocal() else found).groupBy(*by, name, "n").agg(*picks)
 

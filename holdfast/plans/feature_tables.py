@@ -17,7 +17,7 @@ from holdfast.operators.splits import rows_for
 from holdfast.plans.dataset import SPLIT_SETS, read_split_sets
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import publish, read_table, write_table
+from holdfast.sources.tables import publish, read_table, spread, write_table
 
 FEATURE_TABLES = {schema.TRAIN: "train_features.csv", schema.TEST: "test_features.csv"}
 METADATA = "feature_metadata.json"
@@ -48,9 +48,9 @@ def read_players(spark: SparkSession, path: str) -> DataFrame:
 
     Only the snapshot's columns are kept, so the rule-based score can never reach a model.
     """
-    if files.exists(spark, files.child(path, FEATURE_TABLES[schema.TRAIN])):
+    if files.contains(spark, path, FEATURE_TABLES[schema.TRAIN]):
         players = read_feature_tables(spark, path)
-    elif files.exists(spark, files.child(path, SPLIT_SETS[schema.TRAIN])):
+    elif files.contains(spark, path, SPLIT_SETS[schema.TRAIN]):
         players = read_split_sets(spark, path).withColumnRenamed("data_split", "source_file")
     else:
         players = read_table(spark, path, schema.PLAYERS)
@@ -72,7 +72,7 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 def build_feature_tables(spark: SparkSession, players_path: str, output_folder: str) -> DataFrame:
     """Write both engineered tables as CSV, each with statistics of its own, and return the shares of the labels."""
     players = read_players(spark, players_path)
-    engineered = engineer_features(players, by=["source_file"])
+    engineered = engineer_features(spread(players), by=["source_file"])
     label_shares, *_ = concurrently(
         spark,
         partial(publish, churn_rates(players), files.child(output_folder, LABEL_SHARES)),
@@ -89,7 +89,8 @@ def build_feature_tables(spark: SparkSession, players_path: str, output_folder:
 def build_filled_inputs(spark: SparkSession, players_path: str, output_folder: str) -> DataFrame:
     """Write the model inputs with their gaps filled by each file's approximate medians, and return those medians."""
     by = ["source_file"]
-    inputs = engineer_features(read_players(spark, players_path), by).selectExpr("player_id", *by, *MODEL_INPUTS)
+    engineered = engineer_features(spread(read_players(spark, players_path)), by)
+    inputs = engineered.selectExpr("player_id", *by, *MODEL_INPUTS)
     medians = publish(approximate_medians(inputs, MODEL_INPUTS, by), files.child(output_folder, FILL_VALUES))
     write_table(fill_gaps(inputs, MODEL_INPUTS, medians, by), files.child(output_folder, FILLED_INPUTS))
     return medians

@@ -63,8 +63,9 @@ def _key_insights(profile: dict[str, DataFrame]) -> DataFrame:
     """Read the headline figures off the profile tables, without another scan of the players."""
 
     def means(**columns: str) -> DataFrame:
-        picks = (f"max(if(column_name = {text(column)}, mean_value, NULL)) AS {name}" for name, column in columns.items())
-        return profile["description"].selectExpr(*picks)
+        return profile["description"].selectExpr(
+            *(f"max(if(column_name = {text(column)}, mean_value, NULL)) AS {name}" for name, column in columns.items())
+        )
 
     correlates = profile["correlations"].where(
         f"column_y = {text(_TARGET)} AND column_x != column_y AND correlation IS NOT NULL"

@@ -57,7 +57,7 @@ VALID_REQUESTS = f"(SELECT DISTINCT * FROM score_requests WHERE NOT {ANY_FIELD_F
 USABLE_SCORES = "(SELECT * FROM holdout_scores WHERE churned IN (0, 1) AND isfinite(score) AND score BETWEEN 0 AND 1)"
 
 USABLE_PREDICTIONS = """(
-    SELECT DISTINCT * REPLACE (CASE WHEN churn_prob_30day BETWEEN 0 AND 1 THEN churn_prob_30day END AS churn_prob_30day),
+    SELECT DISTINCT * REPLACE (if(churn_prob_30day BETWEEN 0 AND 1, churn_prob_30day, NULL) AS churn_prob_30day),
            CASE WHEN churn_prob_7day >= 0.8 THEN 'Critical' WHEN churn_prob_7day >= 0.6 THEN 'High'
                 WHEN churn_prob_7day >= 0.3 THEN 'Medium' ELSE 'Low' END AS risk_level
     FROM prediction_log WHERE isfinite(churn_prob_7day) AND churn_prob_7day BETWEEN 0 AND 1)"""

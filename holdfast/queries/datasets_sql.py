@@ -1,6 +1,14 @@
 """Expected results of ``queries.datasets``, in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import CHECKED_FIELDS, CLEAN_PLAYERS, FRACTIONAL_MEASURES, MEASURES, each, fails, finite
+from holdfast.queries.common_sql import (
+    CHECKED_FIELDS,
+    CLEAN_PLAYERS,
+    FRACTIONAL_MEASURES,
+    MEASURES,
+    each,
+    fails,
+    finite,
+)
 
 _ACCOUNTS = f"""(
     SELECT * REPLACE ({each(finite("#") + " AS #", ("account_age_days", *FRACTIONAL_MEASURES))}),
@@ -66,7 +74,8 @@ _NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|inf|-inf|nan"
 # A line is well formed if its fields, put together again, give back the line.
 _RECORDS = """(
     SELECT *, CASE WHEN len(pieces) = 16 AND array_to_string(pieces, ',') = csv_line
-                   THEN [CASE WHEN p LIKE '"%' THEN replace(p[2:-2], '""', '"') ELSE p END FOR p IN pieces] END AS fields
+                   THEN [CASE WHEN p LIKE '"%' THEN replace(p[2:-2], '""', '"') ELSE p END FOR p IN pieces]
+                   END AS fields
     FROM (SELECT *, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS pieces
           FROM snapshot_lines WHERE csv_line <> '' AND NOT starts_with(csv_line, 'player_id,')))"""
 
@@ -81,7 +90,7 @@ def _typed(position: int, kind: str) -> str:
 
 
 _VALUES = {name: _typed(position, kind) for position, (name, kind) in enumerate(_COLUMN_TYPES.items(), start=1)}
-_BAD_VALUE = " OR ".join(f"(fields[{i}] <> '' AND {value} IS NULL)" for i, value in enumerate(_VALUES.values(), start=1))
+_BAD_VALUE = " OR ".join(f"(fields[{i + 1}] <> '' AND {value} IS NULL)" for i, value in enumerate(_VALUES.values()))
 _KEPT_VALUES = ", ".join(
     f"CASE WHEN status = 'ok' THEN {finite(value) if name in FRACTIONAL_MEASURES else value} END AS {name}"
     for name, value in _VALUES.items()

@@ -11,6 +11,7 @@ from holdfast.plans import reports
 from holdfast.queries.catalog import SNAPSHOT_DATE, table, table_path
 from holdfast.schema import LABELS, TRAIN
 from holdfast.sources.files import child
+from holdfast.sources.tables import spread
 from holdfast.sources.workspace import scratch_folder
 
 
@@ -69,6 +70,12 @@ def calibrate_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     return calibration.fit_calibration(_scores(spark, data_folder))
 
 
+def calibrated_reliability(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Predicted against observed churn by band after calibration, to see whether a sigmoid was enough."""
+    scores = _scores(spark, data_folder)
+    return evaluation.score_reliability(calibration.apply_calibration(scores, calibration.fit_calibration(scores)))
+
+
 def evaluation_by_segment(spark: SparkSession, data_folder: str) -> DataFrame:
     """For which segments each model works, and where its campaign pays."""
     scores = evaluation.with_player_segment(_scores(spark, data_folder), table(spark, data_folder, "players"))
@@ -103,4 +110,5 @@ def leakage_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """How well each model input alone separates the train labels, with those that give them away marked."""
     train = rows_for(table(spark, data_folder, "players"), TRAIN)
     statistics = FeatureStatistics.fit(train)
-    return audits.leakage_audit(statistics.model_inputs(train, keep=list(LABELS.values())), statistics.inputs)
+    matrix = statistics.model_inputs(spread(train), keep=list(LABELS.values()))
+    return audits.leakage_audit(matrix, statistics.inputs)

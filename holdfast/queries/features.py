@@ -10,6 +10,7 @@ from holdfast.operators.validation import passing
 from holdfast.plans import feature_tables
 from holdfast.queries.catalog import table, table_path
 from holdfast.schema import LABELS, MEASURES, TEST, TRAIN
+from holdfast.sources.tables import spread
 from holdfast.sources.workspace import scratch_folder
 
 
@@ -113,7 +114,7 @@ def serving_features(spark: SparkSession, data_folder: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_folder: str) -> DataFrame:
     """The model inputs with each gap filled by the exact median of the player's own file."""
     by = ["source_file"]
-    engineered = features.engineer_features(table(spark, data_folder, "players"), by)
+    engineered = features.engineer_features(spread(table(spark, data_folder, "players")), by)
     inputs = engineered.selectExpr("player_id", *by, *formulas.MODEL_INPUTS)
     return preparation.impute_median(inputs, formulas.MODEL_INPUTS, by)
 

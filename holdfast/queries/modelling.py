@@ -18,6 +18,7 @@ from holdfast.plans import end_to_end, experiments, feature_tables, scoring, tra
 from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE, table, table_path, with_actions_as_text
 from holdfast.schema import TEST, TRAIN
 from holdfast.sources import files
+from holdfast.sources.tables import spread
 from holdfast.sources.workspace import scratch_folder, shared_folder
 
 
@@ -113,7 +114,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """The train and test loss of the leak-free 7-day model after every tree."""
     model = _leak_free_7day_model(spark, data_folder, settings)
-    return diagnostics.loss_curve(model, table(spark, data_folder, "players"))
+    return diagnostics.loss_curve(model, spread(table(spark, data_folder, "players")))
 
 
 def permutation_importance(

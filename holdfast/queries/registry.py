@@ -17,12 +17,14 @@ from holdfast.queries import (
     streams,
 )
 
+_MODULES = (campaigns, datasets, evaluation, exploration, features, importances, modelling, requests, streams)
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules that returns a DataFrame."""
     return {
         name: function
-        for module in (campaigns, datasets, evaluation, exploration, features, importances, modelling, requests, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

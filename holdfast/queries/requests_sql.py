@@ -20,7 +20,7 @@ SELECT DISTINCT request_id, NOT {ANY_FIELD_FAILS} AS is_valid, list_count([{_FAI
 FROM score_requests"""
 
 _CALLS = """(
-    SELECT batch_id, CASE WHEN json_type(body, '$.players') = 'ARRAY' THEN json_extract(body, '$.players[*]') END AS listed
+    SELECT batch_id, if(json_type(body, '$.players') = 'ARRAY', json_extract(body, '$.players[*]'), NULL) AS listed
     FROM (SELECT DISTINCT batch_id, CASE WHEN json_valid(body_json) THEN body_json END AS body FROM request_batches))"""
 
 _TEXT = "CASE WHEN json_type(entry, '$.#') = 'VARCHAR' THEN entry ->> '$.#' END AS #"

@@ -29,6 +29,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def contains(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a path is a folder with an entry of that name."""
+    return not is_file(spark, path) and exists(spark, child(path, name))
+
+
+def holds_only_table_parts(spark: SparkSession, path: str) -> bool:
+    """Whether a path is free, or a folder with nothing but the files that writing a table leaves."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return True
+    _, parts = _locate(spark, child(path, "{part-*,_*,.*.crc}"))
+    return not is_file(spark, path) and len(system.globStatus(parts)) == len(system.listStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, location = _locate(spark, folder)

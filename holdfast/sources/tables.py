@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.literals import identifier
 from holdfast.functions.numbers import finite
 from holdfast.session import configure
-from holdfast.sources.files import is_file
+from holdfast.sources.files import holds_only_table_parts, is_file
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -68,8 +68,22 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, batch_
     return reader.option("maxFileAge", "36500d").schema(schema).load(str(path))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Spread a freshly read table over all cores before costly work, if it has too few splits to occupy them.
+
+    A large table has splits enough and is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def write_table(rows: DataFrame, path: str) -> None:
-    """Write a table in place of the one written there before. CSV gets NaN and infinities as missing values."""
+    """Write a table in place of the one written there before. CSV gets NaN and infinities as missing values.
+
+    Anything else at the path is somebody's data: it is left alone, and ``FileExistsError`` is raised.
+    """
+    if not holds_only_table_parts(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier copy of this table")
     kind = _format(path)
     written = non_finite_to_null(rows) if kind == "csv" else rows
     written.write.format(kind).options(**_WRITE_OPTIONS[kind]).mode("overwrite").save(str(path))

@@ -80,4 +80,6 @@ def as_if_huge(monkeypatch, with_settings):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 4)
     monkeypatch.setattr(quantiles, "LISTABLE_ROWS", 2)
     monkeypatch.setattr(quantiles, "EVEN_CELLS", 16)
-    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with_settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )

@@ -38,7 +38,8 @@ def at(month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0, mi
 
 def player(number: int = 0, **changes) -> dict:
     labels = {"churned_7day": 0, "churned_30day": 0, "source_file": "train"}
-    return {**TYPICAL_PLAYER, "player_id": f"P{number:04}", "registration_date": date(2025, 12, 21), **labels, **changes}
+    identity = {"player_id": f"P{number:04}", "registration_date": date(2025, 12, 21)}
+    return {**TYPICAL_PLAYER, **identity, **labels, **changes}
 
 
 def request(request_id: int, **changes) -> dict:

@@ -16,8 +16,9 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_the_stages_can_be_run_one_by_one(spark, small_data, tmp_path, capsys):
+    activity = f"{small_data}/player_activity.parquet"
     commands = [
-        f"build-dataset --activity {small_data}/player_activity.parquet --output {tmp_path}/d --snapshot-date 2026-03-01",
+        f"build-dataset --activity {activity} --output {tmp_path}/d --snapshot-date 2026-03-01",
         f"build-features --players {tmp_path}/d --output {tmp_path}/f",
         f"train --players {tmp_path}/f --models {tmp_path}/m --leak-free --trees 2 --max-depth 2",
         f"analyze-features --importances {tmp_path}/m/importances.json --output {tmp_path}/a",

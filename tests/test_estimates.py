@@ -53,13 +53,15 @@ def test_estimated_speed_cutoff(spark, folder):
 def test_estimated_medians_fill_every_gap(spark, folder, tmp_path):
     medians = records(feature_tables.build_filled_inputs(spark, f"{folder}/players.parquet", str(tmp_path)))
     unfilled = run_sql(features_sql.BUILD_FEATURE_TABLES, folder).to_pandas().set_index("player_id")
-    filled = spark.read.parquet(str(tmp_path / feature_tables.FILLED_INPUTS)).toArrow().to_pandas().set_index("player_id")
+    written = spark.read.parquet(str(tmp_path / feature_tables.FILLED_INPUTS))
+    filled = written.toArrow().to_pandas().set_index("player_id")
     assert (len(medians), len(filled)) == (2 * len(MODEL_INPUTS), len(unfilled))
     for row in medians:
         before = unfilled.loc[unfilled["source_file"] == row["source_file"], row["column_name"]].astype(float)
         assert (row["value_count"], row["filled_count"]) == (before.count(), before.isna().sum())
-        np.testing.assert_allclose(filled.loc[before.index, row["column_name"]], before.fillna(row["fill_value"]), atol=1e-9)
-        assert_near_rank(row["fill_value"], filled.loc[before.dropna().index, row["column_name"]].to_numpy(), 0.5)
+        after = filled.loc[before.index, row["column_name"]]
+        np.testing.assert_allclose(after, before.fillna(row["fill_value"]), atol=1e-9)
+        assert_near_rank(row["fill_value"], after[before.notna()].to_numpy(), 0.5)
 
 
 def test_estimated_roc_areas(spark, folder):
@@ -100,4 +102,5 @@ def test_copies_and_layout_never_move_an_estimate_of_many_players(spark):
     )
     estimates = records(monitoring.player_reach(sent.coalesce(1)).drop("row_count"), "request_day")
     assert [row["players_7day"] for row in estimates] == pytest.approx([80_000, 150_000, 150_000], rel=0.05)
-    assert records(monitoring.player_reach(sent.union(sent).repartition(5)).drop("row_count"), "request_day") == estimates
+    with_copies = monitoring.player_reach(sent.union(sent).repartition(5))
+    assert records(with_copies.drop("row_count"), "request_day") == estimates

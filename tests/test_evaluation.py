@@ -6,7 +6,8 @@ import pytest
 from holdfast import schema
 from holdfast.functions.economics import Campaign
 from holdfast.operators import calibration, curves, evaluation, importance, profiling
-from holdfast.queries.evaluation import calibrate_scores
+from holdfast.operators.documents import BUSINESS_METRICS
+from holdfast.queries.evaluation import calibrate_scores, calibrated_reliability, score_reliability
 from tests.support import NAN, column, frame, records, stored_table
 
 SIX_SCORES = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.3), (0, 0.1)]
@@ -38,7 +39,7 @@ def test_roc_curve_of_six_scores(spark, drop, between):
 def test_economics_of_a_perfect_model(spark):
     confusion = frame(spark, [{"tn": 1636, "fp": 0, "fn": 0, "tp": 364}], "tn long, fp long, fn long, tp long")
     (row,) = records(evaluation.with_economics(confusion))
-    figures = [row[name] for name in ("churners_saved", "value_saved", "total_retention_cost", "net_value", "roi_percent")]
+    figures = [row[name] for name in BUSINESS_METRICS]
     assert figures == pytest.approx([109.2, 5460, 1820, 3640, 200])
 
 
@@ -75,6 +76,15 @@ def test_calibration_of_the_sample(spark, medium_data):
         assert_optimal(fit, rows["churned"].to_numpy(), rows["score"].to_numpy())
 
 
+def test_calibration_brings_scores_closer_to_observed_churn(spark, medium_data):
+    before, after = (
+        query(spark, medium_data).selectExpr("sum(scored) AS n", "sum(scored * abs(mean_score - churn_rate)) AS gap")
+        for query in (score_reliability, calibrated_reliability)
+    )
+    assert after.first().n == before.first().n
+    assert after.first().gap < before.first().gap / 4
+
+
 def test_calibration_of_hard_scores(spark, as_if_huge):
     dice = np.random.default_rng(2)
     even = dice.random(3000)

@@ -88,7 +88,8 @@ def test_model_inputs_are_the_numeric_columns_without_the_outcomes(spark):
     engineered = features.engineer_features(players(spark, {}).selectExpr("*", "0.5D AS churn_probability"))
     assert preparation.model_feature_names(engineered) == list(MODEL_INPUTS)
     assert (len(MODEL_INPUTS), len(LEAK_FREE_INPUTS)) == (47, 39)
-    chosen = preparation.select_model_features(engineered.selectExpr("*", "1 AS extra"), "churned_7day", MODEL_INPUTS[1:])
+    extended = engineered.selectExpr("*", "1 AS extra")
+    chosen = preparation.select_model_features(extended, "churned_7day", exclude=MODEL_INPUTS[1:])
     assert chosen.columns == ["days_since_registration", "extra", "churned_7day"]
 
 

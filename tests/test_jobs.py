@@ -65,8 +65,9 @@ def test_requests_are_scored_once_or_quarantined_once(spark, medium_data, model_
             spark, f"{medium_data}/score_requests.parquet", model_folder, str(tmp_path), REPORTING_TIME
         )
     verdicts = run_sql(requests_sql.VALIDATE_REQUESTS, medium_data)
-    quarantine = spark.read.parquet(str(tmp_path / scoring.QUARANTINE)).select("request_id", "error_count", "failed_fields")
-    assert_same_rows(quarantine, verdicts.filter(~pc.field("is_valid")).drop_columns("is_valid"))
+    quarantine = spark.read.parquet(str(tmp_path / scoring.QUARANTINE))
+    rejected = verdicts.filter(~pc.field("is_valid")).drop_columns("is_valid")
+    assert_same_rows(quarantine.select(*rejected.column_names), rejected)
     assert_same_rows(predictions.select("request_id"), verdicts.filter(pc.field("is_valid")).select(["request_id"]))
 
     sent = stored_table(medium_data, "score_requests").to_pandas().drop_duplicates("request_id")
@@ -91,8 +92,9 @@ def test_batch_calls_get_the_answers_of_single_requests(spark, model_folder, tmp
     batches = [{"batch_id": n, "body_json": json.dumps({"players": players})} for n, players in enumerate(lists)]
     singles = [request(1, **lapsed), request(2), request(3)]
     folder = write_tables(tmp_path / "data", request_batches=batches * 2, score_requests=singles)
-    alone = scoring.score_requests(spark, f"{folder}/score_requests.parquet", model_folder, f"{tmp_path}/a", REPORTING_TIME)
-    listed = scoring.score_batches(spark, f"{folder}/request_batches.parquet", model_folder, f"{tmp_path}/b", REPORTING_TIME)
+    requests_path, batches_path = f"{folder}/score_requests.parquet", f"{folder}/request_batches.parquet"
+    alone = scoring.score_requests(spark, requests_path, model_folder, f"{tmp_path}/a", REPORTING_TIME)
+    listed = scoring.score_batches(spark, batches_path, model_folder, f"{tmp_path}/b", REPORTING_TIME)
     assert_same_rows(listed.selectExpr("bigint(entry_no) AS request_id", *alone.columns[1:]), alone, tolerance=0)
 
     full, empty = sorted(json_documents(tmp_path / "b" / scoring.RESPONSES), key=lambda response: response["batch_id"])
@@ -170,7 +172,8 @@ def test_a_stopped_run_keeps_its_finished_stages(spark, small_data, tmp_path, mo
     def run(requests: list[dict]):
         folder = write_tables(tmp_path / f"requests-{len(requests)}", score_requests=requests)
         inputs = f"{small_data}/player_activity.parquet", f"{folder}/score_requests.parquet"
-        return end_to_end.run_all_stages(spark, *inputs, str(tmp_path), SNAPSHOT_DATE, settings=BoostingSettings(trees=2))
+        settings = BoostingSettings(trees=2)
+        return end_to_end.run_all_stages(spark, *inputs, str(tmp_path), SNAPSHOT_DATE, settings=settings)
 
     def builds() -> list[str | None]:
         markers = [tmp_path / stage / end_to_end.FINISHED for stage in end_to_end.STAGES]

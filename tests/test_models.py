@@ -44,8 +44,9 @@ def test_the_training_summary_follows_from_the_rows(spark, awkward_data):
     scores = records(modelling.predict_holdout(spark, awkward_data, TINY))
     assert len(summary) == 2
     for row in summary:
-        train, test = (players.loc[players["source_file"] == side, f"churned_{row['horizon']}"] for side in ("train", "test"))
-        cells = Counter((score["churned"], score["predicted"]) for score in scores if score["horizon"] == row["horizon"])
+        labels = players.groupby("source_file")[schema.LABELS[row["horizon"]]]
+        train, test = labels.get_group("train"), labels.get_group("test")
+        cells = Counter((one["churned"], one["predicted"]) for one in scores if one["horizon"] == row["horizon"])
         assert (row["train_rows"], row["test_rows"], row["test_churned"]) == (len(train), len(test), test.sum())
         assert row["positive_weight"] == pytest.approx((1 - train).sum() / train.sum())
         assert [row["tn"], row["fp"], row["fn"], row["tp"]] == [cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1]]
@@ -84,7 +85,8 @@ def test_a_model_without_any_split_still_scores(spark):
 
 def test_the_reports_are_saved_with_the_models(spark, medium_data, few_trees, model_folder):
     ranked = modelling.model_feature_importance(spark, medium_data, few_trees)
-    assert_same_rows(reports.read_importances(spark, f"{model_folder}/{reports.IMPORTANCES}").select(*ranked.columns), ranked)
+    published = reports.read_importances(spark, f"{model_folder}/{reports.IMPORTANCES}")
+    assert_same_rows(published.select(*ranked.columns), ranked)
     for horizon in schema.HORIZONS:
         shares = {row["feature"]: row["importance"] for row in records(ranked, "place") if row["horizon"] == horizon}
         assert list(shares) == sorted(MODEL_INPUTS, key=lambda name: (-shares[name], name))
@@ -118,9 +120,9 @@ def test_leak_free_models_still_learn(leak_free_scores):
 
 def test_idle_days_and_row_order_change_no_leak_free_score(spark, small_data):
     players = table(spark, small_data, "players")
-    altered = players.withColumn("days_since_last_login", F.lit(3).cast("long")).orderBy(F.desc("player_id")).repartition(5)
+    altered = players.withColumn("days_since_last_login", F.expr("3L")).orderBy(F.desc("player_id")).repartition(5)
     first, second = (
-        ChurnModels.fit(rows_for(rows, "train"), LEAK_FREE_INPUTS, ["7day"], TINY).holdout_scores(rows_for(rows, "test"))
+        ChurnModels.fit(rows_for(rows, "train"), LEAK_FREE_INPUTS, ["7day"], TINY).holdout_scores(rows)
         for rows in (players, altered)
     )
     assert_same_rows(first, second)
@@ -153,7 +155,9 @@ def test_scrambling_costs_quality_only_where_an_input_is_used(spark, medium_data
 
 def test_donors_are_a_repeatable_permutation(spark):
     rows = spark.range(300).selectExpr("id", "id AS value")
-    first, second = (column(diagnostics.with_donors(r, "id", "value"), "donated", "id") for r in (rows, rows.repartition(3)))
+    first, second = (
+        column(diagnostics.with_donors(rows.repartition(n), "id", "value"), "donated", "id") for n in (1, 3)
+    )
     assert first == second
     assert sorted(first) == list(range(300))
     assert abs(np.corrcoef(first, range(300))[0, 1]) < 0.2
@@ -186,7 +190,8 @@ def test_cross_validation_scores_every_train_player_once(spark, medium_data, tmp
     areas = [area(rows, fold=fold) for fold in range(1, 6)]
     written = records(spark.read.parquet(str(tmp_path / experiments.FOLD_QUALITY)), "fold")
     assert [row["roc_auc"] for row in written] == pytest.approx(areas)
-    assert (written[0]["mean_roc_auc"], written[0]["std_roc_auc"]) == pytest.approx((np.mean(areas), np.std(areas, ddof=1)))
+    assert written[0]["mean_roc_auc"] == pytest.approx(np.mean(areas))
+    assert written[0]["std_roc_auc"] == pytest.approx(np.std(areas, ddof=1))
     assert np.mean(areas) >= 0.65
 
 

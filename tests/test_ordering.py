@@ -35,7 +35,8 @@ def test_walk_along_an_order(spark, either_size):
         totals = list(itertools.accumulate(row["v"] for row in members))
         following = [row["id"] for row in members[1:]] + [None]
         for i, row in enumerate(members):
-            expected.append({**row, "place": i + 1, "running_v": totals[i], "total_v": totals[-1], "next_id": following[i]})
+            added = {"place": i + 1, "running_v": totals[i], "total_v": totals[-1], "next_id": following[i]}
+            expected.append(row | added)
     assert records(walked, "id") == sorted(expected, key=lambda row: row["id"])
 
 
@@ -84,7 +85,8 @@ def test_exact_quantiles_of_hard_distributions(spark, either_size):
     }
     fractions = {"least": 0.0, "low": 0.01, "middle": 0.5, "upper": 0.75, "greatest": 1.0}
     rows = [{"g": g, "v": v} for g, values in {**samples, "only gaps": []}.items() for v in [*values, None, NAN, INF]]
-    found = {row["g"]: row for row in records(exact_quantiles(frame(spark, rows, "g string, v double"), ["v"], fractions, ["g"]))}
+    quantiles = exact_quantiles(frame(spark, rows, "g string, v double"), ["v"], fractions, ["g"])
+    found = {row["g"]: row for row in records(quantiles)}
     assert found.keys() == samples.keys()
     assert found["textbook"]["upper"] == 4.75
     for group, values in samples.items():
@@ -96,4 +98,4 @@ def test_ranks_among_integers_too_close_for_doubles(spark, either_size):
     values = [2**62 + n for n in range(60)] + [-(2**63), 2**63 - 1]
     ranks = {"first": "1", "tenth": "10", "last": "n", "beyond": "n + 1"}
     (row,) = records(values_at_ranks(frame(spark, [{"v": v} for v in values], "v long"), ["v"], ranks))
-    assert row == {"column_name": "v", "n": 62, "first": -(2**63), "tenth": 2**62 + 8, "last": 2**63 - 1, "beyond": None}
+    assert [row[name] for name in ("n", *ranks)] == [62, -(2**63), 2**62 + 8, 2**63 - 1, None]

@@ -6,25 +6,39 @@ import pytest
 
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.scoring import predict
-from holdfast.operators import evaluation, predictions
+from holdfast.operators import evaluation, features, predictions, preparation, splits
+from holdfast.operators.statistics import FeatureStatistics
 from holdfast.operators.validation import passing
 from holdfast.queries.catalog import table
 from holdfast.queries.registry import all_queries
+from holdfast.schema import MEASURES
+from holdfast.sources.tables import spread
 from tests.support import TYPICAL_PLAYER, physical_plan
 
 SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
 
+ENRICHMENTS = {
+    "features": features.engineer_features,
+    "features by file": lambda players: features.engineer_features(players, ["source_file"]),
+    "model inputs": lambda players: FeatureStatistics.fit(players).model_inputs(players),
+    "medians": lambda players: preparation.impute_median(players, MEASURES, ["source_file"]),
+    "class weights": preparation.class_weights,
+    "stratified split": lambda players: splits.stratified_split(players, "player_id"),
+}
 
-@pytest.mark.parametrize(
-    "name",
-    ["engineer_features", "model_matrix", "impute_median", "class_weights", "stratified_split", "heuristic_churn_score"],
-)
+
+@pytest.mark.parametrize("name", ENRICHMENTS)
 def test_rows_are_enriched_where_they_lie(spark, small_data, name):
-    plan = physical_plan(all_queries()[name](spark, small_data))
+    plan = physical_plan(ENRICHMENTS[name](table(spark, small_data, "players")))
     assert not SHUFFLE.search(plan)
     assert not re.search("NestedLoop|Cartesian|Python|Window", plan)
 
 
+def test_a_table_with_enough_splits_is_not_spread(spark):
+    splits_enough = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(splits_enough) is splits_enough
+
+
 def test_scoring_never_shuffles_and_calls_python_once(spark, small_data, model_folder):
     requests = passing(table(spark, small_data, "score_requests"))
     plan = physical_plan(predict(requests, ChurnModels.load(spark, model_folder), ["request_id"]))

@@ -40,7 +40,8 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 
 def test_only_numbers_and_quoted_decimals_are_measures(spark):
-    values = {"12": 12, "-1.5e2": -150, "0.1": 0.1, "1" + "0" * 40: 1e40, "1e999": INF, '"-0.25"': -0.25, '"\\u0037"': 7}
+    values = {"12": 12, "-1.5e2": -150, "0.1": 0.1, "1" + "0" * 40: 1e40, "1e999": INF}
+    values |= {'"-0.25"': -0.25, '"\\u0037"': 7}
     values |= dict.fromkeys(['"1e2"', '"7\\n"', '"Infinity"', '"+1"', '""', "true", "false", "null", "[1]", "{}"])
     body = '{"players": [' + ", ".join(f'{{"level_reached": {value}}}' for value in values) + "]}"
     assert column(batch_entries(calls(spark, body)), "level_reached", "entry_no") == list(values.values())
@@ -70,7 +71,8 @@ def test_a_call_is_accepted_or_rejected_as_a_whole(spark):
         ("churned_7day", {"2147483647": 2147483647, "2147483648": "bad_value"}),
         ("total_spending_usd", {"1e3": 1000, "-inf": None, "nan": None, "NaN": "bad_value", '"1,5"': "bad_value"}),
         ("registration_date", {"2026-02-30": "bad_value", "2026-3-1": "bad_value", "": None}),
-        ("segment", {'"a, ""b"""': 'a, "b"', " a ": " a ", 'a"b': "wrong_shape", '"a': "wrong_shape", ",": "wrong_shape"}),
+        ("segment", {'"a, ""b"""': 'a, "b"', " a ": " a "}),
+        ("segment", dict.fromkeys(['a"b', '"a', '"a"b', ","], "wrong_shape")),
         ("player_id", {"": "no_id", '""': "no_id", " ": " "}),
     ],
 )

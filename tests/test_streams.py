@@ -65,8 +65,8 @@ def test_current_features(spark, awkward_data, tmp_path):
 
 
 def test_the_outbox(spark, awkward_data, tmp_path):
-    players = f"{awkward_data}/players.parquet"
-    outbox = run_with_a_crash(spark, predictions.queue_actions, awkward_data, "prediction_log", tmp_path, players_path=players)
+    job, players = predictions.queue_actions, f"{awkward_data}/players.parquet"
+    outbox = run_with_a_crash(spark, job, awkward_data, "prediction_log", tmp_path, players_path=players)
     assert_same_rows(outbox, run_sql(streams_sql.STREAM_ACTION_OUTBOX, awkward_data))
 
 
