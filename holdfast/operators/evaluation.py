@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.economics import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.literals import double, identifier, one_of, rows_of, text
 from holdfast.functions.numbers import is_probability, ratio_or_zero
-from holdfast.operators.lookups import attach, materialize
+from holdfast.operators.lookups import attach, join_skewed, materialize
 from holdfast.operators.ordering import POSITION, SLICE, in_slices, over
 from holdfast.schema import HORIZONS, LABELS, SEGMENTS
 
@@ -166,7 +166,7 @@ def score_reliability(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, bands:
 def with_player_segment(scores: DataFrame, players: DataFrame) -> DataFrame:
     """Add each scored player's ``segment``: one of the four, ``Other``, or ``Unmatched`` for an unknown player."""
     segments = players.selectExpr("player_id", f"if({one_of('segment', SEGMENTS)}, segment, 'Other') AS segment")
-    return scores.join(segments, "player_id", "left").fillna("Unmatched", ["segment"])
+    return join_skewed(scores, segments, ["player_id"]).fillna("Unmatched", ["segment"])
 
 
 def labelled_confusion(confusion: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame:

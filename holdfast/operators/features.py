@@ -19,7 +19,7 @@ from holdfast.sources.tables import non_finite_to_null
 
 FAST_QUANTILE = 0.75
 _CUTOFF = "leveling_speed_p75"
-_SEGMENT_STATISTICS = ("segment_code", "mean_engagement", "mean_spending")
+_SEGMENT_STATISTICS = ("segment_code", "player_count", "mean_engagement", "mean_spending")
 
 
 def _derive(players: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -68,9 +68,7 @@ def flag_fast_progressors(players: DataFrame, cutoff: float | None) -> DataFrame
 
 def compare_with_segment(players: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the segment features to rows that have an ``engagement_score``, from a table of ``segment_profiles``."""
-    keys = [*by, "segment"]
-    joined = attach(players, materialize(profiles.select(*keys, *_SEGMENT_STATISTICS)), keys)
-    return _derive(joined, formulas.SEGMENT).drop(*_SEGMENT_STATISTICS)
+    return _derive(attach(players, profiles, [*by, "segment"]), formulas.SEGMENT).drop(*_SEGMENT_STATISTICS)
 
 
 def engagement_features(players: DataFrame) -> DataFrame:

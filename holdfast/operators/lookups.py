@@ -40,19 +40,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table from ``materialize`` to the rows, without sending a large group to one task.
+def join_skewed(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table of any size, with a bounded number of rows per key, to rows among which a key may be hot.
 
-    A small table is broadcast. Of a large one only the ``HOT_KEYS`` most frequent keys are, so their rows stay
-    where they are; no key that is left to shuffle holds more than one row in ``HOT_KEYS``.
+    The part of the table for the ``HOT_KEYS`` most frequent keys is broadcast, so their rows stay where they are.
+    No key that is left to shuffle holds more than one row in ``HOT_KEYS``.
     """
-    if groups.isLocal():
-        return join_groups(rows, F.broadcast(groups), keys)
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys)))
     hot_groups = F.broadcast(join_groups(groups, hot_keys, keys, "semi"))
-    hot = join_groups(join_groups(rows, hot_keys, keys, "semi"), hot_groups, keys)
-    return hot.unionByName(join_groups(join_groups(rows, hot_keys, keys, "anti"), groups, keys))
+    hot = join_groups(join_groups(rows, hot_keys, keys, "semi"), hot_groups, keys, how)
+    return hot.unionByName(join_groups(join_groups(rows, hot_keys, keys, "anti"), groups, keys, how))
+
+
+def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table from ``materialize`` to the rows: by broadcast if it proved small, else minding hot keys."""
+    if groups.isLocal():
+        return join_groups(rows, F.broadcast(groups), keys)
+    return join_skewed(rows, groups, keys)
 
 
 def with_every_key(summary: DataFrame, keys: Mapping[str, Sequence[str]], zeros: Sequence[str] = ()) -> DataFrame:

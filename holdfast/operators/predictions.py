@@ -10,6 +10,7 @@ from holdfast.functions import risk
 from holdfast.functions.economics import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.numbers import is_probability, probability
 from holdfast.functions.times import MICROS_PER_HOUR
+from holdfast.operators.lookups import join_skewed
 from holdfast.operators.ordering import along_order, newest
 
 # Of a player's predictions, the one with the greatest of these is the newest.
@@ -32,18 +33,12 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def recommend_actions(log: DataFrame, players: DataFrame) -> DataFrame:
-    """The risk level and list of actions for each prediction of a known player, whose measures drive the rules.
-
-    Copies go before the join and nothing regroups after it. That leaves adaptive execution free to split the
-    partition of a very busy player.
-    """
-    predictions = usable_predictions(log).select("prediction_id", "player_id", "churn_prob_7day").distinct()
-    return predictions.join(players, "player_id").selectExpr(
-        "prediction_id",
-        "player_id",
-        f"{risk.risk_level('churn_prob_7day')} AS risk_level",
-        f"{risk.recommended_actions(risk.likely_to_churn('churn_prob_7day'))} AS recommended_actions",
+    """The risk level and list of actions for each prediction of a known player, whose measures drive the rules."""
+    advice = join_skewed(usable_predictions(log), players, ["player_id"], "inner").selectExpr(
+        *("prediction_id", "player_id", "risk_level"),
+        f"{risk.action_codes(risk.likely_to_churn('churn_prob_7day'))} AS recommended_actions",
     )
+    return advice.distinct().withColumn("recommended_actions", F.split("recommended_actions", ","))
 
 
 def risk_summary(log: DataFrame) -> DataFrame:

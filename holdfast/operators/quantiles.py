@@ -3,19 +3,21 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Instead, each pass here counts
 values in a bounded number of cells and keeps, for every wanted rank, the one cell that holds it. The first pass
 uses logarithmic cells, which need no knowledge of the range. Later passes divide the kept cell evenly, or into
-single values once it is small. Two passes settle a few hundred million rows, and three settle trillions.
+single values once it is small. Two passes usually settle tens of millions of rows, and three a trillion.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import column_array, double, identifier, text_array
+from holdfast.functions.literals import double, identifier, text_array
 from holdfast.functions.numbers import finite
 from holdfast.operators.lookups import attach, materialize
 from holdfast.operators.ordering import over
 
+# Cells per factor of e in the first pass, cells per kept cell in later ones, and the size at which a cell is small.
+LOG_CELLS = 256
 EVEN_CELLS = 65_536
 LISTABLE_ROWS = 500_000
 
@@ -23,6 +25,13 @@ LISTABLE_ROWS = 500_000
 SKETCH_ACCURACY = 2_000
 
 
+def _stacked(rows: DataFrame, columns: Sequence[str], wanted: Collection[int], by: Sequence[str]) -> DataFrame:
+    """One row per non-null ``_value`` of the wanted columns, with the number of its ``_column``."""
+    listed = ", ".join(identifier(name) if number in wanted else "NULL" for number, name in enumerate(columns))
+    values = rows.selectExpr(*map(identifier, by), f"posexplode(array({listed})) AS (_column, _value)")
+    return values.where("_value IS NOT NULL")
+
+
 def _cells(values: DataFrame, keys: Sequence[str], *cell: str) -> DataFrame:
     return values.groupBy(*keys, *map(F.expr, cell)).agg(
         F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
@@ -32,12 +41,11 @@ def _cells(values: DataFrame, keys: Sequence[str], *cell: str) -> DataFrame:
 def _holding_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the cell that holds each wanted rank, and restate the rank relative to that cell."""
     kept = cells.where("_rank > _before AND _rank <= _before + _size")
-    columns = ["n", "_target", "_rank - _before AS _rank", "_size", "_low", "_high"]
-    return materialize(kept.selectExpr(*map(identifier, keys), *columns))
+    return kept.selectExpr(*map(identifier, keys), "n", "_target", "_rank - _before AS _rank", "_size", "_low", "_high")
 
 
 def _first_pass(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    cells = _cells(values, keys, "_value < 0", "floor(ln(abs(double(_value))) * 256)").selectExpr(
+    cells = _cells(values, keys, "_value < 0", f"floor(ln(abs(double(_value))) * {LOG_CELLS})").selectExpr(
         "*", f"sum(_size) {over(keys, '_low')} - _size AS _before", f"sum(_size) {over(keys)} AS n"
     )
     wanted = ", ".join(f"bigint({rank})" for rank in ranks)
@@ -52,6 +60,12 @@ def _next_pass(values: DataFrame, keys: Sequence[str], found: DataFrame) -> Data
     return _holding_rank(cells.selectExpr("*", before), keys)
 
 
+def _unsettled_columns(found: DataFrame) -> set[int]:
+    """The columns with a rank whose cell still holds different values. Only these are read again."""
+    unsettled = found.where("_low < _high").select("_column")
+    return {number for (number,) in (unsettled if found.isLocal() else unsettled.distinct()).collect()}
+
+
 def values_at_ranks(
     rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,11 +76,10 @@ def values_at_ranks(
     ``n`` and the named values, null for a rank that does not exist. Without any such rank there is no row.
     """
     keys = [*by, "_column"]
-    stacked = f"posexplode({column_array(columns)}) AS (_column, _value)"
-    values = rows.selectExpr(*map(identifier, by), stacked).where("_value IS NOT NULL")
-    found = _first_pass(values, keys, list(ranks.values()))
-    while not found.where("_low < _high").isEmpty():
-        found = _next_pass(values, keys, found)
+    found = materialize(_first_pass(_stacked(rows, columns, range(len(columns)), by), keys, list(ranks.values())))
+    while unsettled := _unsettled_columns(found):
+        narrowed = _next_pass(_stacked(rows, columns, unsettled, by), keys, found)
+        found = materialize(narrowed.union(found.where(f"_column NOT IN ({', '.join(map(str, unsettled))})")))
     name = F.expr(f"{text_array(columns)}[_column] AS column_name")
     picks = [F.expr(f"max(if(_target = {i}, _low, NULL)) AS {identifier(output)}") for i, output in enumerate(ranks)]
     return (found.coalesce(1) if found.isLocal() else found).groupBy(*by, name, "n").agg(*picks)

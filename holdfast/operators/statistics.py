@@ -63,7 +63,9 @@ class FeatureStatistics:
         return cls(summary["leveling_speed_p75"], segments, tuple(summary["inputs"]))
 
     def for_valid_requests(self) -> Self:
-        """Keep the four segments that a valid request can name, which are always few enough to broadcast."""
+        """Statistics that are sure to be small enough to broadcast, as a valid request names one of four segments."""
+        if self.segments.isLocal():
+            return self
         return replace(self, segments=materialize(self.segments.where(one_of("segment", SEGMENTS))))
 
     def population_features(self, rows: DataFrame) -> DataFrame:

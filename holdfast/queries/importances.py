@@ -1,16 +1,19 @@
 """What drove the models of earlier training runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import importance
 from holdfast.plans import reports
 from holdfast.queries.catalog import table, table_path
+from holdfast.schema import HORIZONS
 from holdfast.sources.workspace import scratch_folder
 
 
-def top_features(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The 30 most important features of each stored 7-day and 30-day model."""
-    return importance.top_features(table(spark, data_folder, "feature_importances"))
+def top_features(spark: SparkSession, data_folder: str, horizons: Sequence[str] = HORIZONS) -> DataFrame:
+    """The 30 most important features of each stored 7-day and 30-day model. Other horizons are refused."""
+    return importance.top_features(table(spark, data_folder, "feature_importances"), horizons=horizons)
 
 
 def feature_groups(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.files import child
+from holdfast.sources.files import child, qualified
 
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
@@ -21,20 +21,17 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="holdfast-", ignore_cleanup_errors=True)
 
 
-def _root(spark: SparkSession) -> str:
-    if named := spark.conf.get(_SETTING, None):
-        return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder().name
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
+    """This application's part of the shared folder. Only a local session may do without one being named."""
+    context, named = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _choosing:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(_root(spark))
+        current = context.getCheckpointDir()
+        if named and not (current or "").startswith(qualified(spark, named)):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(_single_machine_folder().name)
         return context.getCheckpointDir()
 
 

@@ -10,7 +10,7 @@ from holdfast.functions.times import MICROS_PER_HOUR, utc_date, utc_hour
 from holdfast.operators.evaluation import MODEL_KEYS, confusion_counts, usable_scores, with_economics, with_quality
 from holdfast.operators.predictions import PREDICTION_ORDER, identified, usable_predictions
 from holdfast.plans.feature_tables import read_players
-from holdfast.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_to_tables, upsert_into_table
+from holdfast.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_to_tables, first_arrivals, upsert_into_table
 
 LATEST_RISK = "latest_risk"
 HOURLY_RISK = "hourly_risk"
@@ -41,7 +41,7 @@ def track_hourly_risk(spark: SparkSession, source: str, output_folder: str, pace
         f"unix_micros(logged_at) - unix_micros(prediction_timestamp) > {MICROS_PER_HOUR} AS is_late",
     )
     keys = ["hour_start", "risk_level"]
-    hours = predictions.dropDuplicates(["prediction_id"]).groupBy(*keys).agg(
+    hours = first_arrivals(predictions, ["prediction_id"]).groupBy(*keys).agg(
         F.expr("count(*) AS prediction_count"),
         F.expr("count_if(is_late) AS late_predictions"),
         F.expr("avg(churn_prob_7day) AS mean_prob_7day"),
@@ -69,8 +69,8 @@ def queue_actions(
         {"action_code": text(code), "is_new": f"if(likely, {if_likely[code]} AND NOT ({rule}), {rule})"}
         for code, rule in always.items()
     )
-    candidates = signals.dropDuplicates().join(read_players(spark, players_path), "player_id").selectExpr("*", actions)
-    queued = candidates.where("is_new").select("player_id", "action_day", "action_code")
+    known = first_arrivals(signals, signals.columns).join(read_players(spark, players_path), "player_id")
+    queued = known.selectExpr("*", actions).where("is_new").select("player_id", "action_day", "action_code")
     return append_to_tables({OUTBOX: queued}, output_folder, pace)[OUTBOX]
 
 

@@ -1,12 +1,15 @@
-"""Starting streams and waiting for them, and the two ways in which they store results."""
+"""What the streams share: their pace, the removal of copies, and the two ways in which they store results."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.operators.ordering import newest
 from holdfast.operators.upserts import KeyedTable
 from holdfast.session import set_if_unset
 from holdfast.sources.files import child
@@ -30,21 +33,35 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` it works off the files that are there and stops; with one, such as ``"1 minute"``, it
-    keeps looking for more. ``batch_bytes`` cuts a backlog into micro-batches, and so also bounds what one hot key
-    can send to the task that holds its state.
+    keeps looking for more. ``bytes_per_core`` cuts a backlog into micro-batches that grow with the cluster.
     """
 
     interval: str | None = None
-    batch_bytes: int = 2 * 1024**3
+    bytes_per_core: int = 256 * 1024**2
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The files under a path as a stream."""
-        return read_table_stream(spark, path, schema, self.batch_bytes)
+        return read_table_stream(spark, path, schema, self.bytes_per_core * spark.sparkContext.defaultParallelism)
 
 
 UNTIL_CAUGHT_UP = Pace()
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, ever.
+
+    A stream's ``dropDuplicates`` sends every copy to the one task that holds the key's state. So each task first
+    keeps one row per key of every Arrow batch, which shrinks a flood of copies some thousandfold.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))})
+            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, progress_folder: str, pace: Pace) -> StreamingQuery:
     """Start a query. It copies the session's settings as it starts, so those it needs are only lent."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -90,13 +107,16 @@ def upsert_into_table(
 ) -> DataFrame:
     """Keep the row with the greatest version per key in a ``KeyedTable``, and return it when the stream ends.
 
-    ``prepare`` turns each micro-batch into the rows to store. A batch that is replayed after a stop brings the same
-    versions again, and so changes nothing.
+    ``prepare`` turns the newest rows of each micro-batch into those to store. A batch that is replayed after a stop
+    brings the same versions again, and so changes nothing.
     """
     spark = rows.sparkSession
     stored_schema = prepare(local_table(spark, [], rows.schema)).schema
     table = KeyedTable(spark, child(output_folder, name), stored_schema, keys, version)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
-    _run(spark, {name: writer}, output_folder, pace)
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        table.upsert(prepare(newest(batch, keys, version)))
+
+    _run(spark, {name: rows.writeStream.outputMode("update").foreachBatch(store)}, output_folder, pace)
     table.compact()
     return table.read()

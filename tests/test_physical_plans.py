@@ -3,17 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.scoring import predict
-from holdfast.operators import evaluation, features, predictions, preparation, splits
+from holdfast.operators import evaluation, features, preparation, splits
 from holdfast.operators.statistics import FeatureStatistics
 from holdfast.operators.validation import passing
 from holdfast.queries.catalog import table
 from holdfast.queries.registry import all_queries
 from holdfast.schema import MEASURES
 from holdfast.sources.tables import spread
-from tests.support import TYPICAL_PLAYER, physical_plan
+from tests.support import column, physical_plan
 
 SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
 
@@ -54,22 +55,11 @@ def test_columns_and_filters_reach_the_scan(spark, small_data, with_settings):
     assert len(SHUFFLE.findall(plan)) == 1
 
 
-def test_joins_split_a_player_who_holds_a_third_of_the_rows(spark, with_settings):
-    with_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    measures = (f"{value!r} AS {name}" for name, value in TYPICAL_PLAYER.items() if name != "player_id")
-    players = spark.range(60_000).selectExpr("string(id) AS player_id", *measures)
-    log = spark.range(60_000, numPartitions=8).selectExpr(
-        "id AS prediction_id",
-        "string(if(id % 3 = 0, 0, id)) AS player_id",
-        "int(id % 2) AS churned",
-        *(f"id / 60000 AS {name}" for name in ("churn_prob_7day", "churn_prob_30day", "score")),
-    )
-    assert "skew=true" in physical_plan(predictions.recommend_actions(log, players))
-    assert "skew=true" in physical_plan(evaluation.evaluate(evaluation.with_player_segment(log, players), ["segment"]))
+def test_a_player_with_a_third_of_the_rows_is_not_joined_in_one_task(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    players = spark.range(60_000).selectExpr("string(id) AS player_id", "'Whale' AS segment")
+    scores = spark.range(60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS player_id")
+    tasks = evaluation.with_player_segment(scores, players).groupBy(F.spark_partition_id(), "segment").count()
+    sizes = column(tasks.where("segment = 'Whale'"), "count")
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 60_000 / 8

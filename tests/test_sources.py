@@ -69,6 +69,7 @@ def test_a_missing_or_cut_off_note_reads_as_empty(spark, tmp_path):
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_folder(spark, "trial")
+    assert workspace.shared_folder(spark) == workspace.shared_folder(spark)
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])

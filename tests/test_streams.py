@@ -14,7 +14,7 @@ from holdfast.streaming import predictions, requests
 from holdfast.streaming.runner import PROGRESS, Pace
 from tests.support import assert_same_rows, run_sql, stored_table
 
-FILE_BY_FILE = Pace(batch_bytes=1)
+FILE_BY_FILE = Pace(bytes_per_core=1)
 
 
 def forget_last_commits(output: Path) -> None:
