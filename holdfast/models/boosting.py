@@ -37,6 +37,8 @@ class BoostingSettings:
     feature_sampling: float = 0.8
     # A leaf should carry a loss curvature of 3, and an unweighted row adds a quarter at most.
     min_leaf_rows: int = 12
+    # A split has to lower the weighted deviance, summed over the rows, by about this much.
+    min_split_gain: float = 0.1
     # Split points are quantiles. MLlib's default of 32 would miss a boundary as rare as 30 idle days.
     max_bins: int = 256
     seed: int = 42
@@ -67,6 +69,15 @@ def _partitions(rows: int, cores: int) -> int:
     return max(_MIN_PARTITIONS, min(cores, rows // _MIN_PARTITION_ROWS), math.ceil(rows / _MAX_PARTITION_ROWS))
 
 
+def _min_info_gain(min_split_gain: float, counts: ClassCounts) -> float:
+    """Convert a drop in total deviance to MLlib's gain, the drop in variance of four times the residual.
+
+    At even odds, a split with gain g lowers the deviance by g / 4 per unit of weight. The weight used is that of
+    the whole set, so the bar is exact for the first split of a tree and lenient below it.
+    """
+    return 4 * min_split_gain / (2 * counts.active)
+
+
 class TrainingSet:
     """Labelled vectors, prepared once for any number of fits.
 
@@ -95,6 +106,7 @@ class TrainingSet:
             subsamplingRate=settings.row_sampling,
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=_min_info_gain(settings.min_split_gain, self.counts[horizon]),
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
