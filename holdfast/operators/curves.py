@@ -38,7 +38,9 @@ def roc_curve(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, drop_intermedia
     kept = _thresholds(scores, by).selectExpr("*", rows_of(points)).where("kept")
     return kept.selectExpr(
         *map(identifier, by),
-        *("false_positives", "true_positives", "threshold"),
+        "false_positives",
+        "true_positives",
+        "threshold",
         "try_divide(false_positives, total_negatives) AS fpr",
         "try_divide(true_positives, total_positives) AS tpr",
     )

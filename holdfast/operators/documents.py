@@ -59,12 +59,11 @@ FEATURE_METADATA_SCHEMA = f"""
     total_features int, feature_names array<string>, feature_groups map<string, array<string>>,
     {_doubles(_TRAINING_RATES)}"""
 
-EVALUATION_SCHEMA = f"""
-    run_id bigint,
-    horizons map<string, struct<{_doubles(_QUALITY_METRICS)}, confusion_matrix array<array<bigint>>,
-                                business_metrics struct<{_doubles(BUSINESS_METRICS)}>>>"""
-
-IMPORTANCE_SCHEMA = "run_id bigint, horizons map<string, array<struct<feature string, importance double>>>"
+# What the document of a run holds under each of its ``horizons``.
+EVALUATION_TYPE = f"""
+    struct<{_doubles(_QUALITY_METRICS)}, confusion_matrix array<array<bigint>>,
+           business_metrics struct<{_doubles(BUSINESS_METRICS)}>>"""
+IMPORTANCES_TYPE = "array<struct<feature string, importance double>>"
 
 
 def _map(entries: Mapping[str, str]) -> str:
@@ -94,8 +93,13 @@ def dictionary_document(table: DataFrame, name: str, created: datetime) -> DataF
 def dictionary_rows(document: DataFrame) -> DataFrame:
     """One row per described column."""
     return document.selectExpr("dataset_info", "posexplode(columns) AS (position, entry)").selectExpr(
-        *("entry.name AS column_name", "position + 1 AS ordinal", "entry.data_type", "entry.description"),
-        *("dataset_info.name AS dataset_name", "dataset_info.rows AS row_count", "dataset_info.created"),
+        "entry.name AS column_name",
+        "position + 1 AS ordinal",
+        "entry.data_type",
+        "entry.description",
+        "dataset_info.name AS dataset_name",
+        "dataset_info.rows AS row_count",
+        "dataset_info.created",
     )
 
 

@@ -72,7 +72,7 @@ def score_counts(scores: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame
 
 
 def _pairs_won(window: str) -> str:
-    """The negatives that a row's positives outscore along an ascending window; its own count half."""
+    """The pairs that a row's positives win: against all negatives of lower rows, and half of those in their own."""
     return f"positives * (sum(negatives) {window} - negatives / 2)"
 
 
@@ -101,8 +101,13 @@ def summarize_counts(counts: DataFrame, by: Sequence[str], threshold: float = DE
     groups = slices.withColumn("won", across).groupBy(*by).agg(*totals)
     return groups.selectExpr(
         *map(identifier, by),
-        *("unscored", "positives", "negatives"),
-        *("negatives - fp AS tn", "fp", "positives - tp AS fn", "tp"),
+        "unscored",
+        "positives",
+        "negatives",
+        "negatives - fp AS tn",
+        "fp",
+        "positives - tp AS fn",
+        "tp",
         "try_divide(won, double(positives) * negatives) AS roc_auc",
     )
 

@@ -35,7 +35,9 @@ def identified(rows: DataFrame) -> DataFrame:
 def recommend_actions(log: DataFrame, players: DataFrame) -> DataFrame:
     """The risk level and list of actions for each prediction of a known player, whose measures drive the rules."""
     advice = join_skewed(usable_predictions(log), players, ["player_id"], "inner").selectExpr(
-        *("prediction_id", "player_id", "risk_level"),
+        "prediction_id",
+        "player_id",
+        "risk_level",
         f"{risk.action_codes(risk.likely_to_churn('churn_prob_7day'))} AS recommended_actions",
     )
     return advice.distinct().withColumn("recommended_actions", F.split("recommended_actions", ","))

@@ -17,7 +17,7 @@ from holdfast.operators.splits import rows_for
 from holdfast.plans.dataset import SPLIT_SETS, read_split_sets
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import publish, read_table, spread, write_table
+from holdfast.sources.tables import publish, read_document, read_table, spread, write_table
 
 FEATURE_TABLES = {schema.TRAIN: "train_features.csv", schema.TEST: "test_features.csv"}
 METADATA = "feature_metadata.json"
@@ -65,8 +65,8 @@ def publish_metadata(players: DataFrame, output_folder: str, inputs: Sequence[st
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """The document of ``publish_metadata``."""
-    return read_table(spark, path, documents.FEATURE_METADATA_SCHEMA)
+    """The document of ``publish_metadata``, or a file of the same shape, such as one edited to choose inputs."""
+    return read_document(spark, path, documents.FEATURE_METADATA_SCHEMA)
 
 
 def build_feature_tables(spark: SparkSession, players_path: str, output_folder: str) -> DataFrame:

@@ -6,12 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import schema
-from holdfast.functions.literals import text
+from holdfast.functions.literals import column_array, identifier, text, text_array
 from holdfast.operators import churn, documents, evaluation, importance, profiling
 from holdfast.plans.feature_tables import read_players
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import publish, read_table, write_table
+from holdfast.sources.tables import publish, read_document, read_table, write_table
 
 EVALUATION = "evaluation.json"
 IMPORTANCES = "importances.json"
@@ -81,6 +81,15 @@ def _key_insights(profile: dict[str, DataFrame]) -> DataFrame:
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
+def _read_runs(spark: SparkSession, path: str, content_type: str) -> DataFrame:
+    """Read a published folder of run documents. A lone file is taken as run 1, with the horizons as its top keys."""
+    if not files.is_file(spark, path):
+        return read_table(spark, path, f"run_id bigint, horizons map<string, {content_type}>")
+    document = read_document(spark, path, ", ".join(f"{identifier(name)} {content_type}" for name in schema.HORIZONS))
+    horizons = f"map_from_arrays({text_array(schema.HORIZONS)}, {column_array(schema.HORIZONS)})"
+    return document.selectExpr("1L AS run_id", f"map_filter({horizons}, (name, held) -> held IS NOT NULL) AS horizons")
+
+
 def publish_evaluation(scores: DataFrame, report_folder: str) -> DataFrame:
     """Write a nested JSON report on each run's holdout scores, and return the reports as read back, flattened."""
     path = files.child(report_folder, EVALUATION)
@@ -95,7 +104,7 @@ def evaluate_runs(spark: SparkSession, scores_path: str, report_folder: str) ->
 
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
     """Saved evaluation reports, as one row per run and horizon."""
-    return documents.evaluation_rows(read_table(spark, path, documents.EVALUATION_SCHEMA))
+    return documents.evaluation_rows(_read_runs(spark, path, documents.EVALUATION_TYPE))
 
 
 def compare_models(spark: SparkSession, evaluation_path: str, report_folder: str) -> DataFrame:
@@ -124,7 +133,7 @@ def publish_importances(importances: DataFrame, report_folder: str) -> DataFrame
 def read_importances(spark: SparkSession, path: str) -> DataFrame:
     """One row per run, horizon and feature, from a flat table or from the documents of ``publish_importances``."""
     if str(path).rstrip("/").endswith(".json"):
-        return documents.importance_rows(read_table(spark, path, documents.IMPORTANCE_SCHEMA))
+        return documents.importance_rows(_read_runs(spark, path, documents.IMPORTANCES_TYPE))
     return read_table(spark, path, schema.FEATURE_IMPORTANCES)
 
 

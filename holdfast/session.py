@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles several hundred small classes and meets many of them again; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

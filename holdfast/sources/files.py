@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_STREAM_LOG = "_spark_metadata"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -41,12 +43,14 @@ def contains(spark: SparkSession, path: str, name: str) -> bool:
 
 
 def holds_only_table_parts(spark: SparkSession, path: str) -> bool:
-    """Whether a path is free, or a folder with nothing but the files that writing a table leaves."""
+    """Whether a path is free, or a folder with nothing but the files that a batch write of a table leaves."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return True
+    if is_file(spark, path) or contains(spark, path, _STREAM_LOG):
+        return False
     _, parts = _locate(spark, child(path, "{part-*,_*,.*.crc}"))
-    return not is_file(spark, path) and len(system.globStatus(parts)) == len(system.listStatus(location))
+    return len(system.globStatus(parts)) == len(system.listStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

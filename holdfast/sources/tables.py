@@ -56,6 +56,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).load(str(path))
 
 
+def read_document(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read JSON in which each file is one document, which may be indented over many lines."""
+    return configure(spark).read.options(**_READ_OPTIONS["json"], multiLine=True).schema(schema).json(str(path))
+
+
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
     """Read the files of a table as they arrive, about ``batch_bytes`` at a time and at least one."""
     kind = _format(path)

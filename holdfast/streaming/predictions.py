@@ -36,7 +36,9 @@ def track_hourly_risk(spark: SparkSession, source: str, output_folder: str, pace
     A prediction is late if it was logged over an hour after it was made. It still counts in its own hour.
     """
     predictions = _predictions(spark, source, pace).selectExpr(
-        *("prediction_id", "churn_prob_7day", "risk_level"),
+        "prediction_id",
+        "churn_prob_7day",
+        "risk_level",
         f"{utc_hour('prediction_timestamp')} AS hour_start",
         f"unix_micros(logged_at) - unix_micros(prediction_timestamp) > {MICROS_PER_HOUR} AS is_late",
     )

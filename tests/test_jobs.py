@@ -162,6 +162,18 @@ def test_reports_are_nested_documents_that_the_comparison_reads(spark, awkward_d
     assert spark.read.parquet(str(tmp_path / "campaigns")).count() == len(flat)
 
 
+def test_reports_of_a_single_run_can_come_as_plain_indented_files(spark, tmp_path):
+    report = {"roc_auc": 1.0, "confusion_matrix": [[1995, 0], [0, 5]], "business_metrics": {"net_value": 50}}
+    shares = [{"feature": "recency_score", "importance": 0.75}, {"feature": "friend_count", "importance": 0.25}]
+    (tmp_path / "quality.json").write_text(json.dumps({"30day": report}, indent=2))
+    (tmp_path / "shares.json").write_text(json.dumps({"7day": shares, "30day": shares[:1]}, indent=2))
+
+    (row,) = records(reports.read_evaluation(spark, str(tmp_path / "quality.json")))
+    assert (row["run_id"], row["horizon"], row["tn"], row["tp"], row["net_value"]) == (1, "30day", 1995, 5, 50)
+    best = records(reports.analyze_features(spark, str(tmp_path / "shares.json"), str(tmp_path)), "place")
+    assert [(row["importance_7day"], row["importance_30day"]) for row in best] == [(0.75, 0.75), (0.25, None)]
+
+
 def test_the_feature_analysis_writes_the_theme_totals(spark, awkward_data, tmp_path):
     reports.analyze_features(spark, f"{awkward_data}/feature_importances.parquet", str(tmp_path))
     totals = spark.read.parquet(str(tmp_path / "theme_importance"))

@@ -36,12 +36,12 @@ def test_csv_keeps_precision_and_replaces_an_earlier_export(spark, tmp_path):
     assert column(publish(rows, str(tmp_path / "numbers.csv")), "v", "id") == [*finite, None, None, None]
 
 
-@pytest.mark.parametrize("target", ["", "notes.csv"])
-def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, target):
-    (tmp_path / "notes.csv").write_text("keep me")
+@pytest.mark.parametrize(("name", "target"), [("notes.csv", ""), ("notes.csv", "notes.csv"), ("_spark_metadata", "")])
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, name, target):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         write_table(spark.range(3), str(tmp_path / target))
-    assert (tmp_path / "notes.csv").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_csv_from_elsewhere_can_have_its_types_inferred(spark, tmp_path):
