@@ -1,5 +1,5 @@
 """Transformations from DataFrame to DataFrame.
 
-``lookups``, ``ordering`` and ``quantiles`` are the general tools that keep the others safe when one key holds a
-large share of the rows.
+``lookups``, ``ordering``, ``quantiles`` and ``sketches`` are the general tools that keep the others safe when one key
+holds a large share of the rows.
 """

@@ -13,7 +13,8 @@ from holdfast.functions import feature_formulas as formulas
 from holdfast.functions.literals import double, identifier
 from holdfast.operators.lookups import attach, materialize
 from holdfast.operators.ordering import numbered
-from holdfast.operators.quantiles import exact_quantiles, sketched_quantiles
+from holdfast.operators.quantiles import exact_quantiles
+from holdfast.operators.sketches import approximate_quantiles
 from holdfast.session import concurrently
 from holdfast.sources.tables import non_finite_to_null
 
@@ -134,5 +135,6 @@ def engineer_features(players: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def approximate_fast_progressors(players: DataFrame) -> DataFrame:
     """Add ``leveling_speed``, a ``speed_cutoff`` estimated in a single pass, and ``fast_progressor`` above it."""
     speeds = row_features(players, ["leveling_speed"])
-    cutoff = speeds.selectExpr(f"{sketched_quantiles('leveling_speed', [FAST_QUANTILE])}[0]").first()[0]
+    estimate = approximate_quantiles(speeds, ["leveling_speed"], {"cutoff": FAST_QUANTILE}).first()
+    cutoff = estimate.cutoff if estimate else None
     return flag_fast_progressors(speeds.selectExpr("*", f"{double(cutoff)} AS speed_cutoff"), cutoff)

@@ -10,7 +10,8 @@ from pyspark.sql.types import IntegralType, NumericType
 from holdfast.functions.literals import double, identifier, rows_of, text
 from holdfast.functions.numbers import finite
 from holdfast.operators.lookups import attach, materialize
-from holdfast.operators.quantiles import exact_quantiles, finite_doubles, sketched_quantiles
+from holdfast.operators.quantiles import exact_quantiles
+from holdfast.operators.sketches import approximate_quantiles
 from holdfast.schema import HORIZONS, LABELS
 
 # Numeric columns that name a player or state the outcome.
@@ -66,13 +67,8 @@ def impute_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A table for ``fill_gaps`` from a single pass, with the exact numbers of values and gaps."""
-    summaries = [
-        f"struct({text(name)} AS column_name, count({column}) AS value_count,"
-        f" count(*) - count({column}) AS filled_count, {sketched_quantiles(column, [0.5])}[0] AS fill_value)"
-        for name, column in zip(columns, map(identifier, columns), strict=True)
-    ]
-    groups = finite_doubles(rows, columns, by).groupBy(*by).agg(F.expr(f"array({', '.join(summaries)}) AS _columns"))
-    return groups.selectExpr(*map(identifier, by), "inline(_columns)")
+    medians = approximate_quantiles(rows, columns, {"fill_value": 0.5}, by)
+    return medians.select(*by, "column_name", "value_count", F.expr("gap_count AS filled_count"), "fill_value")
 
 
 class ClassCounts(NamedTuple):

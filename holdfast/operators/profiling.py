@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import column_array, double, identifier, rows_of, text, text_array
+from holdfast.functions.literals import column_array, double, identifier, rows_of, text
 from holdfast.functions.numbers import clip, ratio
 from holdfast.operators.lookups import attach, materialize, with_every_key
 from holdfast.operators.preparation import numeric_columns
-from holdfast.operators.quantiles import exact_quantiles, finite_doubles, sketched_quantiles
+from holdfast.operators.quantiles import exact_quantiles, finite_doubles, summarize_columns
+from holdfast.operators.sketches import approximate_quantiles
 from holdfast.session import concurrently
 from holdfast.sources.tables import local_table
 
@@ -24,14 +25,8 @@ def preview(rows: DataFrame, key: str, first: int = 5) -> DataFrame:
     return rows.orderBy(key).limit(first).selectExpr(*shape, "*")
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """A row per column with its count, its extremes and further aggregates of its ``value``, from one scan."""
-    stacked = f"posexplode({column_array(columns)}) AS (column_no, value)"
-    figures = {"value_count": "count(value)", "min_value": "min(value)", "max_value": "max(value)", **aggregates}
-    values = finite_doubles(rows, columns).selectExpr(stacked)
-    summary = values.groupBy("column_no").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
-    named = summary.selectExpr(f"{text_array(columns)}[column_no] AS column_name", *figures)
-    return with_every_key(named, {"column_name": columns}, zeros=["value_count"])
+def _for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_every_key(summary, {"column_name": columns}, zeros=["value_count"])
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -39,20 +34,19 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     columns = columns or numeric_columns(rows)
     moments, quartiles = concurrently(
         rows.sparkSession,
-        lambda: materialize(_per_column(rows, columns, mean_value="avg(value)", std_dev="stddev(value)")),
+        lambda: materialize(summarize_columns(rows, columns, mean_value="avg(value)", std_dev="stddev(value)")),
         lambda: materialize(exact_quantiles(rows, columns, QUARTILES)),
     )
-    return attach(moments, quartiles, ["column_name"]).selectExpr(
+    return _for_every_column(attach(moments, quartiles, ["column_name"]), columns).selectExpr(
         "column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value"
     )
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact count and extremes with estimated quartiles and tails, in a single pass."""
-    sketch = sketched_quantiles("value", list(QUARTILES_AND_TAILS.values()))
-    summary = _per_column(rows, columns or numeric_columns(rows), quantiles=sketch)
-    quantiles = (f"quantiles[{i}] AS {name}" for i, name in enumerate(QUARTILES_AND_TAILS))
-    return summary.selectExpr("column_name", "value_count", "min_value", *quantiles, "max_value")
+    columns = columns or numeric_columns(rows)
+    summary = _for_every_column(approximate_quantiles(rows, columns, QUARTILES_AND_TAILS), columns)
+    return summary.selectExpr("column_name", "value_count", "min_value", *QUARTILES_AND_TAILS, "max_value")
 
 
 def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

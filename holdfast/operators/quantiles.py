@@ -11,19 +11,16 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, identifier, text_array
+from holdfast.functions.literals import column_array, double, identifier, text_array
 from holdfast.functions.numbers import finite
 from holdfast.operators.lookups import attach, materialize
 from holdfast.operators.ordering import over
 
 # Cells per factor of e in the first pass, cells per kept cell in later ones, and the size at which a cell is small.
-LOG_CELLS = 256
+LOG_CELLS = 64
 EVEN_CELLS = 65_536
 LISTABLE_ROWS = 500_000
 
-# Spark's quantile sketch has a rank error of one over this number.
-SKETCH_ACCURACY = 2_000
-
 
 def _stacked(rows: DataFrame, columns: Sequence[str], wanted: Collection[int], by: Sequence[str]) -> DataFrame:
     """One row per non-null ``_value`` of the wanted columns, with the number of its ``_column``."""
@@ -107,6 +104,20 @@ def exact_quantiles(
     return neighbours.selectExpr(*map(identifier, by), "column_name", *quantiles)
 
 
-def sketched_quantiles(column: str, fractions: Sequence[float]) -> str:
-    """SQL for an aggregate that estimates a list of quantiles in a single pass and bounded memory."""
-    return f"percentile_approx({column}, array({', '.join(map(double, fractions))}), {SKETCH_ACCURACY})"
+def summarize_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """One row per group and ``column_name``, from a single scan.
+
+    It has the ``value_count`` of finite values, the ``gap_count`` of all others, ``min_value``, ``max_value``, and
+    any further aggregates, which are SQL over ``value``.
+    """
+    figures = {
+        "value_count": "count(value)",
+        "gap_count": "count(*) - count(value)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        **aggregates,
+    }
+    stacked = f"posexplode({column_array(columns)}) AS (_column, value)"
+    values = finite_doubles(rows, columns, by).selectExpr(*map(identifier, by), stacked)
+    summary = values.groupBy(*by, "_column").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    return summary.selectExpr(*map(identifier, by), f"{text_array(columns)}[_column] AS column_name", *figures)
