@@ -6,12 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import column_array, double, rows_of, text, text_array
+from holdfast.functions.literals import double, rows_of, text, text_array
 from holdfast.functions.numbers import is_probability
 from holdfast.functions.times import start_of_day
 from holdfast.operators.accounts import churn_labels, heuristic_churn_score
 from holdfast.operators.evaluation import evaluate, scores_by_horizon, summarize_counts
 from holdfast.operators.lookups import with_every_key
+from holdfast.operators.quantiles import stack_columns
 from holdfast.schema import HORIZON_DAYS, HORIZONS, LABELS
 
 SUSPECT_SEPARATION = 0.95
@@ -53,9 +54,8 @@ def backtest(log: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
 
 def leakage_audit(matrix: DataFrame, inputs: Sequence[str], suspect_from: float = SUSPECT_SEPARATION) -> DataFrame:
     """Use each input alone as a score. One that all but separates the classes, in either direction, is suspect."""
-    stacked = f"posexplode({column_array(inputs)}) AS (input_no, score)"
-    values = matrix.selectExpr(*LABELS.values(), stacked)
-    counts = values.groupBy("input_no", "score").agg(
+    values = stack_columns(matrix, inputs, keep=list(LABELS.values()))
+    counts = values.groupBy(F.expr("_column AS input_no"), F.expr("value AS score")).agg(
         F.expr("count(*) AS players"), *(F.expr(f"count_if({label} = 1) AS {label}") for label in LABELS.values())
     )
     classes = rows_of(

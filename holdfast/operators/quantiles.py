@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import column_array, double, identifier, text_array
+from holdfast.functions.literals import double, identifier, text_array
 from holdfast.functions.numbers import finite
 from holdfast.operators.lookups import attach, materialize
 from holdfast.operators.ordering import over
@@ -22,16 +22,21 @@ EVEN_CELLS = 65_536
 LISTABLE_ROWS = 500_000
 
 
-def _stacked(rows: DataFrame, columns: Sequence[str], wanted: Collection[int], by: Sequence[str]) -> DataFrame:
-    """One row per non-null ``_value`` of the wanted columns, with the number of its ``_column``."""
-    listed = ", ".join(identifier(name) if number in wanted else "NULL" for number, name in enumerate(columns))
-    values = rows.selectExpr(*map(identifier, by), f"posexplode(array({listed})) AS (_column, _value)")
-    return values.where("_value IS NOT NULL")
+def stack_columns(rows: DataFrame, columns: Sequence[str | None], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns once per listed column, with its ``value`` and its position in the list as ``_column``.
+
+    ``None`` holds a position in the list without reading anything.
+    """
+    listed = ", ".join(identifier(name) if name else "NULL" for name in columns)
+    # This merges no partitions. It ends the generated stage, so that a projection too wide to be fused, such as
+    # all the features, does not also keep the far more numerous stacked rows from running in generated code.
+    separate = rows.coalesce(2**31 - 1)
+    return separate.selectExpr(*map(identifier, keep), f"posexplode(array({listed})) AS (_column, value)")
 
 
 def _cells(values: DataFrame, keys: Sequence[str], *cell: str) -> DataFrame:
     return values.groupBy(*keys, *map(F.expr, cell)).agg(
-        F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+        F.expr("count(*) AS _size"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
     )
 
 
@@ -42,7 +47,7 @@ def _holding_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _first_pass(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    cells = _cells(values, keys, "_value < 0", f"floor(ln(abs(double(_value))) * {LOG_CELLS})").selectExpr(
+    cells = _cells(values, keys, "value < 0", f"floor(ln(abs(double(value))) * {LOG_CELLS})").selectExpr(
         "*", f"sum(_size) {over(keys, '_low')} - _size AS _before", f"sum(_size) {over(keys)} AS n"
     )
     wanted = ", ".join(f"bigint({rank})" for rank in ranks)
@@ -50,9 +55,9 @@ def _first_pass(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) ->
 
 
 def _next_pass(values: DataFrame, keys: Sequence[str], found: DataFrame) -> DataFrame:
-    inside = attach(values, found, keys).where("_value >= _low AND _value <= _high")
-    even = f"floor(try_divide(_value - _low, _high - _low) * {EVEN_CELLS})"
-    cells = _cells(inside, [*keys, "n", "_target", "_rank"], f"if(_size <= {LISTABLE_ROWS}, _value, {even})")
+    inside = attach(values, found, keys).where("value >= _low AND value <= _high")
+    even = f"floor(try_divide(value - _low, _high - _low) * {EVEN_CELLS})"
+    cells = _cells(inside, [*keys, "n", "_target", "_rank"], f"if(_size <= {LISTABLE_ROWS}, value, {even})")
     before = f"sum(_size) {over([*keys, '_target'], '_low')} - _size AS _before"
     return _holding_rank(cells.selectExpr("*", before), keys)
 
@@ -72,10 +77,15 @@ def values_at_ranks(
     number of values. The columns must be finite and of one numeric type. The result has ``by``, ``column_name``,
     ``n`` and the named values, null for a rank that does not exist. Without any such rank there is no row.
     """
+
+    def values_of(wanted: Collection[int]) -> DataFrame:
+        listed = [name if number in wanted else None for number, name in enumerate(columns)]
+        return stack_columns(rows, listed, by).where("value IS NOT NULL")
+
     keys = [*by, "_column"]
-    found = materialize(_first_pass(_stacked(rows, columns, range(len(columns)), by), keys, list(ranks.values())))
+    found = materialize(_first_pass(values_of(range(len(columns))), keys, list(ranks.values())))
     while unsettled := _unsettled_columns(found):
-        narrowed = _next_pass(_stacked(rows, columns, unsettled, by), keys, found)
+        narrowed = _next_pass(values_of(unsettled), keys, found)
         found = materialize(narrowed.union(found.where(f"_column NOT IN ({', '.join(map(str, unsettled))})")))
     name = F.expr(f"{text_array(columns)}[_column] AS column_name")
     picks = [F.expr(f"max(if(_target = {i}, _low, NULL)) AS {identifier(output)}") for i, output in enumerate(ranks)]
@@ -117,7 +127,6 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
         "max_value": "max(value)",
         **aggregates,
     }
-    stacked = f"posexplode({column_array(columns)}) AS (_column, value)"
-    values = finite_doubles(rows, columns, by).selectExpr(*map(identifier, by), stacked)
+    values = stack_columns(finite_doubles(rows, columns, by), columns, by)
     summary = values.groupBy(*by, "_column").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
     return summary.selectExpr(*map(identifier, by), f"{text_array(columns)}[_column] AS column_name", *figures)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.scoring import predict
-from holdfast.operators import evaluation, features, preparation, splits
+from holdfast.operators import evaluation, features, preparation, sketches, splits
 from holdfast.operators.statistics import FeatureStatistics
 from holdfast.operators.validation import passing
 from holdfast.queries.catalog import table
@@ -40,6 +40,12 @@ def test_a_table_with_enough_splits_is_not_spread(spark):
     assert spread(splits_enough) is splits_enough
 
 
+def test_the_number_of_sketches_follows_the_cores_and_not_the_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    estimates = sketches.approximate_quantiles(spark.range(5000, numPartitions=10 * cores), ["id"], {"median": 0.5})
+    assert f"Coalesce {4 * cores}\n" in physical_plan(estimates)
+
+
 def test_scoring_never_shuffles_and_calls_python_once(spark, small_data, model_folder):
     requests = passing(table(spark, small_data, "score_requests"))
     plan = physical_plan(predict(requests, ChurnModels.load(spark, model_folder), ["request_id"]))

@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 import pytest
 
 from holdfast.queries.registry import all_queries
-from tests.support import assert_same_rows, run_sql
+from holdfast.schema import TABLES
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 def expected_sql(name: str, query) -> str | None:
@@ -31,6 +32,17 @@ SIZE_DEPENDENT = [
     "risk_transitions",
 ]
 
+# Reports with a fixed set of rows keep them when there is nothing to report on.
+ROWS_WITHOUT_DATA = {
+    "build_feature_tables": 0,
+    "roc_curve": 0,
+    "explore_players": 1,
+    "churn_rates": 2,
+    "backtest_predictions": 2,
+    "describe_players": 13,
+    "leakage_audit": 94,
+}
+
 
 def check(spark, name: str, folder: str) -> None:
     query, sql = CASES[name]
@@ -57,3 +69,9 @@ def test_on_awkward_tables(spark, awkward_data, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_huge_tables(spark, awkward_data, as_if_huge, name):
     check(spark, name, awkward_data)
+
+
+@pytest.mark.parametrize(("name", "rows"), ROWS_WITHOUT_DATA.items())
+def test_on_empty_tables(spark, tmp_path, name, rows):
+    query, _ = CASES[name]
+    assert len(query(spark, write_tables(tmp_path, **{table: [] for table in TABLES})).collect()) == rows
