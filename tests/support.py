@@ -1,5 +1,7 @@
 """Building small inputs, and comparing results. All players here are made up."""
 
+import math
+from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -107,6 +109,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def assert_exactly_stratified(rows: list[dict]) -> None:
+    """A fifth of the rows are for testing, shared among the segments by largest remainder."""
+    sizes = Counter(row["segment"] for row in rows)
+    tested = Counter(row["segment"] for row in rows if row["data_split"] == "test")
+    places = math.ceil(len(rows) / 5)
+    assert tested.total() == places
+    remainders = {0: [], 1: []}
+    for segment, size in sizes.items():
+        floor, remainder = divmod(places * size, len(rows))
+        remainders[tested[segment] - floor].append(remainder)
+    assert max(remainders[0], default=0) <= min(remainders[1], default=len(rows))
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """The ROC area by comparing every churned row with every other."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)

@@ -12,11 +12,20 @@ from holdfast.functions.risk import ACTION_DESCRIPTIONS
 from holdfast.models.boosting import BoostingSettings
 from holdfast.models.churn_models import ChurnModels
 from holdfast.plans import dataset, end_to_end, feature_tables, reports, scoring, snapshots
-from holdfast.queries import datasets_sql, evaluation_sql, exploration_sql, importances_sql, modelling, requests_sql
+from holdfast.queries import (
+    datasets,
+    datasets_sql,
+    evaluation_sql,
+    exploration_sql,
+    importances_sql,
+    modelling,
+    requests_sql,
+)
 from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE
 from holdfast.sources.tables import read_table
 from tests.support import (
     TYPICAL_PLAYER,
+    assert_exactly_stratified,
     assert_same_rows,
     column,
     pairwise_auc,
@@ -26,7 +35,6 @@ from tests.support import (
     stored_table,
     write_tables,
 )
-from tests.test_splits import assert_exactly_stratified
 
 
 def json_documents(folder: Path) -> list[dict]:
@@ -51,6 +59,15 @@ def test_the_dataset_is_published_whole_and_the_same_every_time(spark, awkward_d
     assert tuple(dictionary["segment_definitions"]) == schema.SEGMENTS
 
 
+def test_the_dictionary_describes_every_column(spark, awkward_data):
+    rows = records(datasets.data_dictionary(spark, awkward_data), "ordinal")
+    columns = [(number, field.name, field.dataType.simpleString()) for number, field in enumerate(schema.PLAYERS, 1)]
+    assert [(row["ordinal"], row["column_name"], row["data_type"]) for row in rows] == columns
+    facts = {(row["dataset_name"], row["row_count"], row["created"]) for row in rows}
+    assert facts == {("players", 401, REPORTING_TIME)}
+    assert len({row["description"] for row in rows}) == len(rows)
+
+
 def test_feature_tables_come_with_metadata_and_label_shares(spark, small_data, tmp_path):
     shares = feature_tables.build_feature_tables(spark, f"{small_data}/players.parquet", str(tmp_path))
     assert_same_rows(shares, run_sql(exploration_sql.CHURN_RATES, small_data))
@@ -118,6 +135,13 @@ def test_every_entry_of_every_accepted_call_is_scored(spark, medium_data, few_tr
     assert_same_rows(scored.select(*scored.columns[:4]), run_sql(expected, medium_data))
 
 
+def test_unreadable_bodies_are_quarantined_once(spark, awkward_data, tmp_path):
+    scoring.unpack_batches(spark, f"{awkward_data}/request_batches.parquet", str(tmp_path))
+    expected = f"""SELECT DISTINCT request_batches.* FROM request_batches
+                   JOIN ({requests_sql.VALIDATE_REQUEST_BATCHES}) USING (batch_id) WHERE status = 'unreadable'"""
+    assert_same_rows(spark.read.parquet(str(tmp_path / scoring.QUARANTINE)), run_sql(expected, awkward_data))
+
+
 def test_exports_may_be_merged_late_and_twice(spark, awkward_data, tmp_path):
     lines = stored_table(awkward_data, "snapshot_lines")
     for step, day in enumerate([4, 2, 1, 3, 2]):

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,11 +14,24 @@ from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, LEAKING_INPUTS
 from holdfast.models import diagnostics, forecast, linear
 from holdfast.models.boosting import BoostingSettings, with_vector
 from holdfast.models.churn_models import ChurnModels
+from holdfast.models.scoring import predict
 from holdfast.operators.splits import rows_for
 from holdfast.plans import experiments, reports, training
 from holdfast.queries import modelling
 from holdfast.queries.catalog import table
-from tests.support import NAN, assert_same_rows, at, column, frame, pairwise_auc, player, records, request, stored_table
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    pairwise_auc,
+    player,
+    records,
+    request,
+    stored_table,
+    write_tables,
+)
 
 TINY = BoostingSettings(trees=2, max_depth=3)
 
@@ -54,6 +68,32 @@ def test_the_training_summary_follows_from_the_rows(spark, awkward_data):
         assert row["net_value"] == 10 * row["tp"] - 5 * row["fp"]
 
 
+def test_training_without_test_rows_reports_nothing_tested(spark, tmp_path):
+    players = [player(n, churned_7day=n % 2, churned_30day=n % 2, days_since_last_login=n % 2 * 40) for n in range(80)]
+    summary = records(modelling.train_churn_models(spark, write_tables(tmp_path, players=players), TINY))
+    assert [(row["train_rows"], row["test_rows"], row["roc_auc"]) for row in summary] == [(80, 0, None)] * 2
+
+
+def test_saved_models_are_reused_only_for_the_same_files(spark, tmp_path):
+    def models_for(count: int) -> str:
+        players = [player(n, churned_7day=n % 2, churned_30day=n % 2) for n in range(count)]
+        return modelling.saved_models(spark, write_tables(tmp_path, players=players), TINY)
+
+    first = models_for(20)
+    assert modelling.saved_models(spark, str(tmp_path), TINY) == first
+    assert models_for(30) != first
+
+
+def test_decisions_follow_the_unrounded_probability(spark):
+    probabilities = {0.29996: (0.3, "Low"), 0.3: (0.3, "Medium"), 0.50004: (0.5, "Medium"), 0.8: (0.8, "Critical")}
+    rows = [request(n, total_spending_usd=51, churn_prob_7day=p) for n, p in enumerate(probabilities)]
+    columns = f"{schema.SCORE_REQUESTS.toDDL()}, churn_prob_7day double, churn_prob_30day double"
+    given = SimpleNamespace(for_valid_requests=lambda: given, probabilities=lambda requests, keep: requests)
+    answers = records(predict(frame(spark, rows, columns), given, ["request_id"]), "request_id")
+    assert [(row["churn_prob_7day"], row["risk_level"]) for row in answers] == list(probabilities.values())
+    assert ["vip_manager" in row["recommended_actions"] for row in answers] == [False, False, True, True]
+
+
 def test_loaded_models_score_as_before_saving_and_score_well(spark, medium_data, few_trees, model_folder):
     loaded = modelling.predict_holdout(spark, medium_data, few_trees)
     before = training.read_holdout_scores(spark, model_folder).drop("run_id")

@@ -1,15 +1,17 @@
-"""Validation rules, and the decoding of JSON bodies and CSV lines. The damaged inputs are made up for the tests."""
+"""Validation, drift, and the decoding of JSON bodies and CSV lines. The damaged inputs are made up for the tests."""
 
 import json
+import math
 
 import pytest
 
 from holdfast import schema
+from holdfast.operators.monitoring import feature_drift
 from holdfast.operators.request_batches import batch_entries, decode_batches, review_batches
 from holdfast.operators.snapshot_lines import decode_lines
 from holdfast.operators.validation import validate_players
 from tests.awkward_tables import GOOD_FIELDS
-from tests.support import INF, NAN, TYPICAL_PLAYER, column, frame, records, request
+from tests.support import INF, NAN, TYPICAL_PLAYER, column, frame, player, records, request
 
 
 def calls(spark, *bodies):
@@ -33,6 +35,15 @@ def test_every_failing_field_is_named(spark):
     assert [(row["is_valid"], row["error_count"]) for row in verdicts] == [(True, 0)] * 2 + [(False, 2)] * 5
 
 
+def test_drift_is_zero_without_change_and_null_without_a_baseline(spark):
+    train = frame(spark, [player(n, total_spending_usd=NAN) for n in range(5)], schema.PLAYERS)
+    requests = frame(spark, [request(1, friend_count=30)] * 2, schema.SCORE_REQUESTS)
+    drift = {row["column_name"]: row["psi"] for row in records(feature_drift(train, requests))}
+    assert drift.pop("total_spending_usd") is None
+    assert drift.pop("friend_count") == pytest.approx(2 * 0.9999 * math.log(10_000))
+    assert set(drift.values()) == {0}
+
+
 def test_the_last_of_repeated_keys_counts(spark):
     body = '{"players": [1, 2], "players": [{"friend_count": 1, "segment": "a", "friend_count": "7", "segment": 5}]}'
     (entry,) = records(batch_entries(calls(spark, body)))

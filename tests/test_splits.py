@@ -8,23 +8,11 @@ import pytest
 
 from holdfast.operators import splits
 from holdfast.queries import datasets
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_exactly_stratified, assert_same_rows, frame, records
 
 ACCOUNTS = "player_key long, segment string"
 
 
-def assert_exactly_stratified(rows: list[dict]) -> None:
-    sizes = Counter(row["segment"] for row in rows)
-    tested = Counter(row["segment"] for row in rows if row["data_split"] == "test")
-    places = math.ceil(len(rows) / 5)
-    assert tested.total() == places
-    remainders = {0: [], 1: []}
-    for segment, size in sizes.items():
-        floor, remainder = divmod(places * size, len(rows))
-        remainders[tested[segment] - floor].append(remainder)
-    assert max(remainders[0], default=0) <= min(remainders[1], default=len(rows))
-
-
 def test_stratified_split_of_the_sample(spark, medium_data):
     rows = records(datasets.stratified_split(spark, medium_data), "player_key")
     assert_exactly_stratified(rows)
