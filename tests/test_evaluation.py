@@ -8,7 +8,7 @@ from holdfast.functions.economics import Campaign
 from holdfast.operators import calibration, curves, evaluation, importance, profiling
 from holdfast.operators.documents import BUSINESS_METRICS
 from holdfast.queries.evaluation import calibrate_scores, calibrated_reliability, score_reliability
-from tests.support import NAN, column, frame, records, stored_table
+from tests.support import NAN, column, frame, pairwise_auc, records, stored_table
 
 SIX_SCORES = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.3), (0, 0.1)]
 
@@ -36,6 +36,26 @@ def test_roc_curve_of_six_scores(spark, drop, between):
     assert points == [(0, 0), (0, 1), (1, 2), (1, 3), *between, (3, 3)]
 
 
+def test_the_roc_area_survives_the_loss_of_shuffle_output(spark, as_if_huge):
+    dice = np.random.default_rng(6)
+    labels, values = dice.integers(0, 2, 400), dice.random(400).round(2)
+    area = evaluation.roc_auc(scores(spark, zip(labels, values, strict=True)))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier = shuffles()
+    before = area.collect()
+    lost = shuffles() - earlier
+    for shuffle in lost:
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    assert len(lost) >= 3
+    assert area.collect() == before
+    assert before[0].roc_auc == pytest.approx(pairwise_auc(labels, values))
+
+
 def test_economics_of_a_perfect_model(spark):
     confusion = frame(spark, [{"tn": 1636, "fp": 0, "fn": 0, "tp": 364}], "tn long, fp long, fn long, tp long")
     (row,) = records(evaluation.with_economics(confusion))

@@ -6,7 +6,7 @@ import pytest
 
 from holdfast import schema
 from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, MODEL_INPUTS
-from holdfast.operators import features, importance, preparation
+from holdfast.operators import features, importance, lookups, preparation
 from holdfast.operators.statistics import FeatureStatistics
 from holdfast.plans.feature_tables import ENGINEERED
 from tests.support import INF, NAN, assert_same_rows, column, frame, player, records, request
@@ -111,6 +111,16 @@ def test_saved_statistics_treat_a_request_like_a_training_row(spark, tmp_path):
     assert (unseen["segment_encoded"], unseen["above_segment_avg"], unseen["spending_vs_segment"]) == (-1, 0, 0)
 
 
+def test_statistics_of_very_many_segments_stay_distributed_but_serve_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "SMALL_ROWS", len(schema.SEGMENTS))
+    FeatureStatistics.fit(players(spark, {}, *({"segment": f"Note {n}"} for n in range(30)))).save(str(tmp_path))
+    loaded = FeatureStatistics.load(spark, str(tmp_path))
+    serving = loaded.for_valid_requests()
+    assert (loaded.segments.isLocal(), serving.segments.isLocal()) == (False, True)
+    for statistics in (loaded, serving):
+        assert column(statistics.model_inputs(players(spark, {})), "segment_encoded") == [30]
+
+
 def test_statistics_of_no_players_still_give_whole_inputs(spark):
     (row,) = records(FeatureStatistics.fit(players(spark)).model_inputs(players(spark, {"total_playtime_hours": NAN})))
     assert all(math.isfinite(value) for value in row.values())
