@@ -1,18 +1,48 @@
 """The corpus operators with their production settings, over a folder that holds each table as ``<name>.parquet``."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.llm.decontamination import find_contamination
+from holdfast.llm.embedding_duplicates import find_embedding_duplicates
+from holdfast.llm.language_id import fit_language_model, identify_languages
+from holdfast.llm.mixing import Margin, mix
 from holdfast.llm.near_duplicates import Resemblance, find_near_duplicates
 from holdfast.llm.repeated_passages import remove_repeats
+from holdfast.llm.staging import stored
 from holdfast.llm.token_shards import write_token_shards
+from holdfast.llm.topics import with_length_and_topic
+from holdfast.llm.toxicity import score_toxicity
+from holdfast.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules
+from holdfast.llm.warc import header_field
+from holdfast.llm.web_archive import archive_pages, page_named_in
 from holdfast.sources.files import child
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import scratch_folder
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
+# The quarter of the documents whose labels no model sees.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+
+# Half the tokens, with large sources damped most and topics least.
+MARGINS = (Margin("topic", exponent=0.9), Margin("lang", exponent=0.7), Margin("source", exponent=0.5))
+TOKEN_SHARE = 0.5
+
+LISTED_RULES = (
+    ListedRule(ALLOW, "com", "/"),
+    ListedRule(BLOCK, "example.com", "/en/"),
+    ListedRule(ALLOW, "www.example.com", "/en/"),
+    ListedRule(BLOCK, "net", "/es/"),
+    ListedRule(BLOCK, "net", "/fr/"),
+)
+
+# The pages carry no time of their own.
+CAPTURE_TIME = datetime(2026, 3, 1, tzinfo=UTC)
+
 
 def corpus_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     """One of the tables."""
@@ -27,6 +57,11 @@ def tokenize_and_audit(documents: DataFrame, tokenizer_folder: str | None = None
     return shards.documents("crc32(token_bytes) AS ids_crc32")
 
 
+def standard_mixture(documents: DataFrame) -> DataFrame:
+    """Each document's length, topic, sampling probability and draw under the standard margins."""
+    return mix(stored(with_length_and_topic(documents, ["source", "lang"])), MARGINS, TOKEN_SHARE).documents
+
+
 def token_shards(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where does each document lie in the tokenized corpus, and do its ids read back intact?"""
     return tokenize_and_audit(corpus_table(spark, data_folder, "documents"))
@@ -37,6 +72,74 @@ def near_duplicates(spark: SparkSession, data_folder: str) -> DataFrame:
     return find_near_duplicates(corpus_table(spark, data_folder, "documents"), Resemblance(threshold=0.85))
 
 
+def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
+    """What is the main language of each document, and how often does it switch?"""
+    documents = corpus_table(spark, data_folder, "documents")
+    return identify_languages(documents, fit_language_model(documents.where(f"NOT {HELD_OUT}"))).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "greatest(size(spans) - 1, 0) AS n_switches"
+    )
+
+
+def source_mixture(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Which documents make a sample of half the tokens with flatter shares of sources, languages and topics?"""
+    return standard_mixture(corpus_table(spark, data_folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How much of each document is ten or more words in a row of a benchmark item, and of which items?"""
+    documents, benchmark = (corpus_table(spark, data_folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark, window=10).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+        "coalesce(array_max(matches.length), 0) AS longest_match",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Which vectors of one label have a cosine of 0.98 or more, and which one of each group stays?"""
+    return find_embedding_duplicates(corpus_table(spark, data_folder, "embeddings"), threshold=0.98, within="label")
+
+
+def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How likely is each document to be toxic, and which words and labelled example say so?"""
+    documents, labels = (corpus_table(spark, data_folder, name) for name in ("documents", "labels"))
+    return score_toxicity(documents, labels.where(f"NOT {HELD_OUT}")).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.3D) AS predicted",
+        "array_join(markers, ',') AS markers",
+        "get(neighbours, 0).doc_id AS nearest_example",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Which pages do the listed rules block, or else rules mined from the URLs of toxic and low-quality ones?
+
+    A page has the labels of the document with its id.
+    """
+    pages, labels = (corpus_table(spark, data_folder, name) for name in ("pages", "labels"))
+    unwanted = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS blocked")
+    return judge_urls(pages, LISTED_RULES, mine_rules(pages.select("page_id", "url").join(unwanted, "page_id")))
+
+
+def archived_pages(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Archive the pages, and say from the archive alone which record holds each payload."""
+    pages, header = corpus_table(spark, data_folder, "pages"), F.col("header")
+    records = archive_pages(pages, scratch_folder(spark, "archive"), CAPTURE_TIME).records()
+    return records.select(
+        page_named_in(header, "WARC-Record-ID").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        header_field(header, "WARC-Type").alias("record_type"),
+        page_named_in(header, "WARC-Refers-To").alias("refers_to"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before?"""
     return remove_repeats(corpus_table(spark, data_folder, "documents"), length=100).selectExpr(
