@@ -102,7 +102,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         unknown = (f"'{UNDETERMINED}' AS lang_pred", "0D AS score", f"CAST(array() AS {_SPANS}) AS spans")
         return texts.selectExpr("doc_id", *unknown)
     schema = f"doc_id long, lang_pred string, score double, spans {_SPANS}"
-    return map_texts(texts, model.label, schema, _CHUNK_CELLS // max(4, len(model.languages)))
+    # A chunk takes as many steps as its longest text has words, so long texts are best labelled together.
+    by_length = texts.sortWithinPartitions(F.length("text"))
+    return map_texts(by_length, model.label, schema, _CHUNK_CELLS // max(4, len(model.languages)))
 
 
 def keep_identified(
