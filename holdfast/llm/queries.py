@@ -95,7 +95,6 @@ def benchmark_contamination(spark: SparkSession, data_folder: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "coalesce(array_max(matches.length), 0) AS longest_match",
     )
 
 

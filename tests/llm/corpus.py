@@ -2,10 +2,14 @@
 
 import os
 import random
+import zlib
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import frame, records
+from tests.support import frame, records, stored_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,14 +54,25 @@ def no_documents(spark: SparkSession) -> DataFrame:
     return frame(spark, [], DOCUMENTS)
 
 
-def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
-    """The other columns by id. Rows with the same id must agree."""
-    found = {}
+def by_id(rows: DataFrame, key: str | None = None) -> dict[int, dict]:
+    """The other columns by id, which by default is the first. Rows with the same id must agree."""
+    found, key = {}, key or rows.columns[0]
     for row in records(rows):
         assert found.setdefault(row.pop(key), row) == row
     return found
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
+def rewritten(source: str, folder: Path, table: str, held_out: dict) -> str:
+    """Copy a table into a folder with some values of its held-out rows replaced, and return the folder."""
+    rows = [row | held_out if is_held_out(row["doc_id"]) else row for row in stored_table(source, table).to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

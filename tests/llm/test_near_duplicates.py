@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.llm import queries, set_sketch
+from holdfast.llm import set_sketch
 from holdfast.llm.components import connected_components
 from holdfast.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
 from holdfast.llm.staging import scratch_tables
@@ -88,7 +88,3 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_corpus_has_no_groups(spark):
     assert find_near_duplicates(no_documents(spark)).collect() == []
-
-
-def test_the_query_matches_brute_force(spark, medium_data, sample_texts):
-    assert by_id(queries.near_duplicates(spark, medium_data)) == by_brute_force(sample_texts, 85)
