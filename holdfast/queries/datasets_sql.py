@@ -76,7 +76,7 @@ _RECORDS = """(
     SELECT *, CASE WHEN len(pieces) = 16 AND array_to_string(pieces, ',') = csv_line
                    THEN [CASE WHEN p LIKE '"%' THEN replace(p[2:-2], '""', '"') ELSE p END FOR p IN pieces]
                    END AS fields
-    FROM (SELECT *, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS pieces
+    FROM (SELECT *, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^",\\r\\n]*),', 1) AS pieces
           FROM snapshot_lines WHERE csv_line <> '' AND NOT starts_with(csv_line, 'player_id,')))"""
 
 

@@ -75,6 +75,12 @@ def test_a_call_is_accepted_or_rejected_as_a_whole(spark):
     assert list(map(tuple, found)) == list(cases.values())
 
 
+def test_a_body_beyond_the_limits_of_the_json_parser_is_refused_openly(spark):
+    notes = ["1" * 900, "[" * 900 + "]" * 900, "1" * 1_200, "[" * 1_100 + "]" * 1_100]
+    verdicts = review_batches(calls(spark, *(f'{{"players": [], "note": {note}}}' for note in notes)))
+    assert column(verdicts, "status", "batch_id") == ["accepted", "accepted", "unreadable", "unreadable"]
+
+
 @pytest.mark.parametrize(
     ("name", "cases"),
     [
@@ -82,8 +88,8 @@ def test_a_call_is_accepted_or_rejected_as_a_whole(spark):
         ("churned_7day", {"2147483647": 2147483647, "2147483648": "bad_value"}),
         ("total_spending_usd", {"1e3": 1000, "-inf": None, "nan": None, "NaN": "bad_value", '"1,5"': "bad_value"}),
         ("registration_date", {"2026-02-30": "bad_value", "2026-3-1": "bad_value", "": None}),
-        ("segment", {'"a, ""b"""': 'a, "b"', " a ": " a "}),
-        ("segment", dict.fromkeys(['a"b', '"a', '"a"b', ","], "wrong_shape")),
+        ("segment", {'"a, ""b"""': 'a, "b"', " a ": " a ", '"Cas\nual"': "Cas\nual"}),
+        ("segment", dict.fromkeys(['a"b', '"a', '"a"b', ",", "Cas\nual", "Cas\rual"], "wrong_shape")),
         ("player_id", {"": "no_id", '""': "no_id", " ": " "}),
     ],
 )
