@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import column_array, double, rows_of, text_array
 from holdfast.functions.times import utc_date, utc_week
 from holdfast.operators.quantiles import finite_doubles, values_at_ranks
-from holdfast.operators.sketches import for_sketching
+from holdfast.operators.sketches import BUNDLE, in_bundles
 from holdfast.operators.validation import passing
 from holdfast.schema import MEASURES
 
@@ -61,9 +61,13 @@ def player_reach(requests: DataFrame) -> DataFrame:
     The requests are scanned once into a sketch per day, and only sketches are combined. The union of theta sketches
     depends on the set of players alone, so neither copies nor partitioning can move an estimate.
     """
-    days = for_sketching(requests).groupBy(F.expr(f"{utc_date('received_at')} AS day")).agg(
+    dated = in_bundles(requests.selectExpr("player_id", f"{utc_date('received_at')} AS day"))
+    bundles = dated.groupBy("day", BUNDLE).agg(
         F.expr("count(*) AS row_count"), F.expr(f"theta_sketch_agg(nullif(player_id, ''), {_SKETCH_BITS}) AS players")
     )
+    days = bundles.groupBy("day").agg(
+        F.expr("sum(row_count) AS row_count"), F.expr(f"theta_union_agg(players, {_SKETCH_BITS}) AS players")
+    )
     covered = rows_of({"age": str(age), "request_day": f"day + {age}"} for age in range(max(REACH_WINDOWS)))
     unions = {length: f"theta_union_agg(if(age < {length}, players, NULL), {_SKETCH_BITS})" for length in REACH_WINDOWS}
     windows = days.selectExpr("row_count", "players", covered).groupBy("request_day").agg(

@@ -1,31 +1,44 @@
-"""Single-pass estimates from Spark's mergeable sketches."""
+"""Single-pass estimates from Spark's mergeable sketches.
+
+Every task of a scan makes a sketch per group. These are merged in two levels, first within a bundle of tasks, so that
+even a scan of a million tasks sends no more than about a thousand sketches of a group to any one task.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double
+from holdfast.functions.literals import double, identifier
 from holdfast.operators.quantiles import summarize_columns
 
-# Spark's quantile sketch has a rank error of one over this number.
-QUANTILE_ACCURACY = 2_000
-
-_SKETCHES_PER_CORE = 4
+# A KLL sketch of this size has a rank error of about 0.0003.
+QUANTILE_SKETCH_SIZE = 10_000
 
+BUNDLE = "_bundle"
+_BUNDLES = 1_024
+_LEAST_BUNDLE_TASKS = 16
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Limit the number of tasks, without a shuffle.
 
-    Every task sends a sketch per group to the one task that merges them. This keeps that load in proportion to the
-    cluster and not to the table.
-    """
-    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+def in_bundles(rows: DataFrame) -> DataFrame:
+    """Add the ``BUNDLE`` of the task that reads each row."""
+    return rows.selectExpr("*", f"spark_partition_id() div {_LEAST_BUNDLE_TASKS} % {_BUNDLES} AS {BUNDLE}")
 
 
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """The table of ``summarize_columns``, with an estimated quantile for each entry of ``fractions``."""
-    sketch = f"percentile_approx(value, array({', '.join(map(double, fractions.values()))}), {QUANTILE_ACCURACY})"
-    estimates = {name: f"{sketch}[{i}]" for i, name in enumerate(fractions)}
-    return summarize_columns(for_sketching(rows), columns, by, **estimates)
+    sketch = f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})"
+    needed = rows.selectExpr(*map(identifier, [*by, *columns]))
+    bundles = summarize_columns(in_bundles(needed), columns, [*by, BUNDLE], sketch=sketch)
+    totals = {"value_count": "sum", "gap_count": "sum", "min_value": "min", "max_value": "max"}
+    merged = bundles.groupBy(*by, "column_name").agg(
+        *(F.expr(f"{total}({name}) AS {name}") for name, total in totals.items()),
+        F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+    )
+    estimates = (
+        f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, {double(fraction)}), NULL) AS {name}"
+        for name, fraction in fractions.items()
+    )
+    return merged.selectExpr("* EXCEPT (sketch)", *estimates)
