@@ -12,8 +12,11 @@ from holdfast.functions.times import start_of_day
 from holdfast.operators.accounts import churn_labels, heuristic_churn_score
 from holdfast.operators.evaluation import evaluate, scores_by_horizon, summarize_counts
 from holdfast.operators.lookups import with_every_key
+from holdfast.operators.ordering import SLICE
 from holdfast.operators.quantiles import stack_columns
+from holdfast.operators.score_slices import with_score_slice
 from holdfast.schema import HORIZON_DAYS, HORIZONS, LABELS
+from holdfast.sources.workspace import checkpoint
 
 SUSPECT_SEPARATION = 0.95
 
@@ -49,20 +52,24 @@ def backtest(log: DataFrame, players: DataFrame, as_of: date) -> DataFrame:
     scores = {horizon: f"score_{horizon}" for horizon in HORIZONS}
     early = log.where(known_by(max(cutoffs.values())))
     latest = early.groupBy("player_id").agg(*(F.expr(f"{last_score(h)} AS {name}") for h, name in scores.items()))
-    return _evaluate_horizons(players.join(latest, "player_id", "left"), scores)
+    joined = players.join(latest, "player_id", "left").select(*LABELS.values(), *scores.values())
+    return _evaluate_horizons(checkpoint(joined), scores)
 
 
 def leakage_audit(matrix: DataFrame, inputs: Sequence[str], suspect_from: float = SUSPECT_SEPARATION) -> DataFrame:
     """Use each input alone as a score. One that all but separates the classes, in either direction, is suspect."""
     values = stack_columns(matrix, inputs, keep=list(LABELS.values()))
-    counts = values.groupBy(F.expr("_column AS input_no"), F.expr("value AS score")).agg(
+    values = with_score_slice(values.withColumnsRenamed({"_column": "input_no", "value": "score"}))
+    counts = values.groupBy("input_no", SLICE, "score").agg(
         F.expr("count(*) AS players"), *(F.expr(f"count_if({label} = 1) AS {label}") for label in LABELS.values())
     )
     classes = rows_of(
         {"horizon": text(horizon), "positives": label, "negatives": f"players - {label}"}
         for horizon, label in LABELS.items()
     )
-    areas = summarize_counts(counts.selectExpr("input_no", "score", classes), ["input_no", "horizon"])
+    # The horizons travel as columns, and become rows only in the task that ranks them.
+    by_horizon = counts.repartition("input_no", SLICE).selectExpr("input_no", SLICE, "score", classes)
+    areas = summarize_counts(by_horizon, ["input_no", "horizon"])
     named = areas.selectExpr("horizon", f"{text_array(inputs)}[input_no] AS feature", "roc_auc")
     return with_every_key(named, {"horizon": HORIZONS, "feature": inputs}).selectExpr(
         "*",

@@ -129,3 +129,10 @@ def apply_calibration(scores: DataFrame, curves: DataFrame, by: Sequence[str] =
     """Replace each ``score`` by its calibrated probability, or by null if its model has no curve."""
     calibrated = F.expr("1 / (1 + exp(-(slope * score + intercept)))")
     return _with_curves(scores, curves, by).withColumn("score", calibrated).drop("slope", "intercept")
+
+
+def cross_calibrated(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, key: str = "player_id") -> DataFrame:
+    """Calibrate every score with a curve fitted on the other half of the players, as an honest check needs."""
+    halved, keys = scores.withColumn("_half", F.xxhash64(key) < 0), [*by, "_half"]
+    curves = fit_calibration(halved, keys).withColumn("_half", ~F.col("_half"))
+    return apply_calibration(halved, curves, keys).drop("_half")

@@ -8,15 +8,40 @@ from pyspark.sql import functions as F
 from holdfast.functions.economics import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.literals import double, identifier, rows_of
 from holdfast.operators.evaluation import DECISION_THRESHOLD, MODEL_KEYS, score_counts
-from holdfast.operators.ordering import along_order
+from holdfast.operators.ordering import SLICE, over
 
 _FLAGGED = "(running_positives + running_negatives)"
 
 
 def _thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per distinct score, with the class counts at it, at or above it, at the next lower one, and in all."""
-    classes = ["positives", "negatives"]
-    return along_order(score_counts(scores, by), [F.desc("score")], by, sums=classes, ahead=classes)
+    """One row per distinct score, with the class counts at it, at or above it, at the next lower one, and in all.
+
+    Each slice is framed by two extra rows: one with the totals of the slices above it, and one with the first score
+    of the slice below. They join it in the shuffle for its window, so nothing has to be broadcast or joined.
+    """
+    counts, classes, keys = score_counts(scores, by), ("positives", "negatives"), [*by, SLICE]
+    slices = counts.groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS _{name}") for name in classes),
+        *(F.expr(f"max_by({name}, score) AS _top_{name}") for name in classes),
+    )
+    across, inside = over(by, f"{SLICE} DESC"), over(keys, "_side, score DESC")
+    framing = slices.selectExpr(
+        *map(identifier, keys),
+        *(f"sum(_{name}) {across} - _{name} AS _above_{name}" for name in classes),
+        *(f"lead(_top_{name}) {across} AS _below_{name}" for name in classes),
+        *(f"sum(_{name}) {over(by)} AS _all_{name}" for name in classes),
+    )
+    sides = {"-1": "_above", "1": "_below"}
+    frames = rows_of({"_side": side, **{name: f"{of}_{name}" for name in classes}} for side, of in sides.items())
+    framing = framing.selectExpr(*map(identifier, keys), *(f"_all_{name}" for name in classes), frames)
+    framed = counts.selectExpr("*", "0 AS _side").unionByName(framing, allowMissingColumns=True)
+    walked = framed.selectExpr(
+        "*",
+        *(f"sum({name}) {inside} AS running_{name}" for name in classes),
+        *(f"lead({name}) {inside} AS next_{name}" for name in classes),
+        *(f"max(_all_{name}) {inside} AS total_{name}" for name in classes),
+    )
+    return walked.where("_side = 0")
 
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, drop_intermediate: bool = True) -> DataFrame:
@@ -24,7 +49,7 @@ def roc_curve(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, drop_intermedia
 
     With ``drop_intermediate``, an inner point goes if the step that leaves it repeats the step that reached it.
     """
-    is_first = "place = 1"
+    is_first = f"{_FLAGGED} = positives + negatives"
     turns = "NOT (positives <=> next_positives AND negatives <=> next_negatives)"
     points = [
         {"kept": is_first, "false_positives": "0L", "true_positives": "0L", "threshold": double(None)},

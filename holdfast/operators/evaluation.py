@@ -2,7 +2,7 @@
 
 The input is a long table with ``churned`` (0 or 1), ``score``, and the ``by`` columns that tell models apart, so
 the same operators serve trained models, rules and logged predictions. Pass stored scores through
-``usable_scores`` first.
+``usable_scores`` first. Exact areas and curves read the scores twice, so checkpoint any that are costly to compute.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.economics import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.literals import double, identifier, one_of, rows_of, text
-from holdfast.functions.numbers import is_probability, ratio_or_zero
+from holdfast.functions.numbers import at_most, is_probability, ratio_or_zero
 from holdfast.operators.lookups import attach, join_skewed, materialize
-from holdfast.operators.ordering import POSITION, SLICE, in_slices, over
+from holdfast.operators.ordering import SLICE, over
+from holdfast.operators.score_slices import with_score_slice
 from holdfast.schema import HORIZONS, LABELS, SEGMENTS
 
 MODEL_KEYS = ("run_id", "horizon")
@@ -65,8 +66,8 @@ def with_economics(confusion: DataFrame, campaign: Campaign = STANDARD_CAMPAIGN)
 
 
 def score_counts(scores: DataFrame, by: Sequence[str] = MODEL_KEYS) -> DataFrame:
-    """``positives`` and ``negatives`` per distinct score. Ties, however heavy, collapse before the shuffle."""
-    return scores.groupBy(*by, "score").agg(
+    """``positives`` and ``negatives`` per distinct score, with its slice. Ties collapse before the shuffle."""
+    return with_score_slice(scores).groupBy(*by, SLICE, "score").agg(
         F.expr("count_if(churned = 1) AS positives"), F.expr("count_if(churned = 0) AS negatives")
     )
 
@@ -82,7 +83,7 @@ def summarize_counts(counts: DataFrame, by: Sequence[str], threshold: float = DE
     The area is the share of (churned, active) pairs that the score puts in the right order. Such pairs are counted
     inside each slice of the score range and then between slices, so no task sees a whole group.
     """
-    sliced = in_slices(counts, [*by, "score"]).withColumns(
+    sliced = counts.withColumns(
         {
             "unscored": F.expr("if(score IS NULL, positives + negatives, 0)"),
             "positives": F.expr("if(score IS NULL, 0, positives)"),
@@ -91,7 +92,7 @@ def summarize_counts(counts: DataFrame, by: Sequence[str], threshold: float = DE
     )
     steps = sliced.selectExpr(
         "*",
-        f"{_pairs_won(over([SLICE, *by], POSITION))} AS won",
+        f"{_pairs_won(over([SLICE, *by], 'score'))} AS won",
         f"if(score > {double(threshold)}, positives, 0) AS tp",
         f"if(score > {double(threshold)}, negatives, 0) AS fp",
     )
@@ -159,8 +160,11 @@ def approximate_roc_auc(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, max_e
 
 
 def score_reliability(scores: DataFrame, by: Sequence[str] = MODEL_KEYS, bands: int = 10) -> DataFrame:
-    """Predicted against observed churn in equal score bands, of which the last includes 1."""
-    return scores.groupBy(*by, F.expr(f"int(least(floor(score * {bands}), {bands - 1})) AS score_band")).agg(
+    """Predicted against observed churn in equal score bands, of which the last includes 1.
+
+    Null scores are counted apart, in a null band.
+    """
+    return scores.groupBy(*by, F.expr(f"int(floor({at_most(f'score * {bands}', bands - 1)})) AS score_band")).agg(
         F.expr("count(*) AS scored"),
         F.expr("avg(score) AS mean_score"),
         F.expr("avg(churned) AS churn_rate"),

@@ -7,7 +7,7 @@ assumed.
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import identifier
@@ -17,20 +17,31 @@ from holdfast.sources.workspace import checkpoint
 SMALL_ROWS = 10_000
 SMALL_BYTES = 8 * 1024 * 1024
 HOT_KEYS = 2_000
+SAMPLED_SHARE = 0.01
+# A key that is sampled less often than this is no burden for a task.
+HOT_SAMPLED_ROWS = 20
 
 
 def materialize(groups: DataFrame) -> DataFrame:
     """Compute a per-group table once.
 
     If it proves to be within ``SMALL_ROWS`` and ``SMALL_BYTES``, it becomes a local relation, and ``isLocal()``
-    tells later steps that it is safe to broadcast. Anything larger is checkpointed whole and stays distributed.
+    tells later steps that it is safe to broadcast. Anything larger stays distributed, in its checkpoint. The size is
+    measured on the executors, before any row is fetched.
     """
     if groups.isLocal():
         return groups
-    probe = groups.limit(SMALL_ROWS + 1).toArrow()
-    if probe.num_rows <= SMALL_ROWS and probe.nbytes <= SMALL_BYTES:
-        return groups.sparkSession.createDataFrame(probe, groups.schema)
-    return checkpoint(groups)
+    size = Observation()
+    measures = F.expr("count(*) AS rows"), F.expr("coalesce(sum(octet_length(string(struct(*)))), 0) AS bytes")
+    computed = checkpoint(groups.observe(size, *measures))
+    if size.get["rows"] <= SMALL_ROWS and size.get["bytes"] <= SMALL_BYTES:
+        return groups.sparkSession.createDataFrame(computed.toArrow(), groups.schema)
+    return computed
+
+
+def _broadcast_if_small(groups: DataFrame) -> DataFrame:
+    computed = materialize(groups)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,18 +52,30 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 
 def join_skewed(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table of any size, with a bounded number of rows per key, to rows among which a key may be hot.
+    """Join a table of any size, with few rows per key, to rows among which a key may be hot.
 
-    The part of the table for the ``HOT_KEYS`` most frequent keys is broadcast, so their rows stay where they are.
-    No key that is left to shuffle holds more than one row in ``HOT_KEYS``.
+    A sample of the rows shows the ``HOT_KEYS`` most frequent keys. Their part of the table is broadcast if it proves
+    small, so their rows stay where they are. Which keys those are has no effect on the result.
     """
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys)))
-    hot_groups = F.broadcast(join_groups(groups, hot_keys, keys, "semi"))
+    sampled = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    frequent = sampled.where(f"_rows >= {HOT_SAMPLED_ROWS}").orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    hot_keys = _broadcast_if_small(frequent.select(*keys))
+    if hot_keys.isEmpty():
+        return join_groups(rows, groups, keys, how)
+    hot_groups = _broadcast_if_small(join_groups(groups, hot_keys, keys, "semi"))
     hot = join_groups(join_groups(rows, hot_keys, keys, "semi"), hot_groups, keys, how)
     return hot.unionByName(join_groups(join_groups(rows, hot_keys, keys, "anti"), groups, keys, how))
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, for wide rows of which few are copies: then only the keys and those few are shuffled."""
+    repeated = materialize(rows.groupBy(key).agg(F.expr("count(*) AS _rows")).where("_rows > 1").select(key))
+    if not repeated.isLocal():
+        return rows.dropDuplicates([key])
+    copied, single = (join_groups(rows, F.broadcast(repeated), [key], how) for how in ("semi", "anti"))
+    return single.unionByName(copied.dropDuplicates([key]))
+
+
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table from ``materialize`` to the rows: by broadcast if it proved small, else minding hot keys."""
     if groups.isLocal():

@@ -34,7 +34,8 @@ def identified(rows: DataFrame) -> DataFrame:
 
 def recommend_actions(log: DataFrame, players: DataFrame) -> DataFrame:
     """The risk level and list of actions for each prediction of a known player, whose measures drive the rules."""
-    advice = join_skewed(usable_predictions(log), players, ["player_id"], "inner").selectExpr(
+    measures = players.select("player_id", *risk.ACTION_MEASURES)
+    advice = join_skewed(usable_predictions(log), measures, ["player_id"], "inner").selectExpr(
         "prediction_id",
         "player_id",
         "risk_level",

@@ -12,7 +12,7 @@ from holdfast.queries.catalog import SNAPSHOT_DATE, table, table_path
 from holdfast.schema import LABELS, TRAIN
 from holdfast.sources.files import child
 from holdfast.sources.tables import spread
-from holdfast.sources.workspace import scratch_folder
+from holdfast.sources.workspace import checkpoint, scratch_folder
 
 
 def _scores(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -71,16 +71,16 @@ def calibrate_scores(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def calibrated_reliability(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Predicted against observed churn by band after calibration, to see whether a sigmoid was enough."""
-    scores = _scores(spark, data_folder)
-    return evaluation.score_reliability(calibration.apply_calibration(scores, calibration.fit_calibration(scores)))
+    """Predicted against observed churn by band after calibration on other players, to see if a sigmoid is enough."""
+    return evaluation.score_reliability(calibration.cross_calibrated(_scores(spark, data_folder)))
 
 
 def evaluation_by_segment(spark: SparkSession, data_folder: str) -> DataFrame:
     """For which segments each model works, and where its campaign pays."""
     scores = evaluation.with_player_segment(_scores(spark, data_folder), table(spark, data_folder, "players"))
     by = [*MODEL_KEYS, "segment"]
-    return evaluation.evaluate(scores, by).selectExpr(*by, "tn", "fp", "fn", "tp", "net_value", "roc_auc")
+    evaluated = evaluation.evaluate(checkpoint(scores.select(*by, "churned", "score")), by)
+    return evaluated.selectExpr(*by, "tn", "fp", "fn", "tp", "net_value", "roc_auc")
 
 
 def evaluation_report(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.models.boosting import BoostingSettings
-from holdfast.operators import lookups, ordering, quantiles
+from holdfast.operators import lookups, ordering, quantiles, score_slices
 from holdfast.queries import modelling
 from holdfast.session import build_session
 from tests import awkward_tables
@@ -77,6 +77,9 @@ def as_if_huge(monkeypatch, with_settings):
     """Shrink every size limit, so that a few rows take the paths that are meant for very large tables."""
     monkeypatch.setattr(lookups, "SMALL_ROWS", 3)
     monkeypatch.setattr(lookups, "HOT_KEYS", 2)
+    monkeypatch.setattr(lookups, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(lookups, "HOT_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(score_slices, "SLICE_SCORES", 4)
     monkeypatch.setattr(ordering, "SLICE_ROWS", 4)
     monkeypatch.setattr(quantiles, "LISTABLE_ROWS", 2)
     monkeypatch.setattr(quantiles, "EVEN_CELLS", 16)

@@ -133,3 +133,21 @@ def physical_plan(rows: DataFrame) -> str:
     """The plan as it was finally run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a plan and return how many rows each of its shuffles wrote, fewest first. A reused shuffle counts once."""
+    rows.collect()
+    pending, written = [rows._jdf.queryExecution().executedPlan()], {}
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(i) for i in range(node.children().size())]
+    return sorted(written.values())

@@ -105,6 +105,18 @@ def test_calibration_brings_scores_closer_to_observed_churn(spark, medium_data):
     assert after.first().gap < before.first().gap / 4
 
 
+def test_null_scores_are_counted_apart_from_the_top_band(spark):
+    rows = frame(spark, [{"churned": 1, "score": score} for score in (None, 1.0)], schema.HOLDOUT_SCORES)
+    assert {row["score_band"]: row["scored"] for row in records(evaluation.score_reliability(rows))} == {None: 1, 9: 1}
+
+
+def test_a_score_is_calibrated_without_its_own_half_of_the_players(spark):
+    halves = spark.range(400).selectExpr("id", "int(xxhash64(id) < 0) AS churned", "0.5D AS score", "1 AS model")
+    calibrated = records(calibration.cross_calibrated(halves, ["model"], key="id"))
+    assert len(calibrated) == 400
+    assert all(abs(row["score"] - row["churned"]) > 0.9 for row in calibrated)
+
+
 def test_calibration_of_hard_scores(spark, as_if_huge):
     dice = np.random.default_rng(2)
     even = dice.random(3000)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import lookups, ordering
+from holdfast.operators import lookups, ordering, score_slices
 from holdfast.operators.quantiles import exact_quantiles, values_at_ranks
 from tests.support import INF, NAN, frame, physical_plan, records
 
@@ -46,6 +46,27 @@ def test_no_slice_outgrows_its_limit_when_every_value_ties(spark, as_if_huge):
     assert sizes.selectExpr("max(count)", "sum(count)").first()[:] == (ordering.SLICE_ROWS, 100)
 
 
+def test_slices_of_tied_and_crowded_scores_are_bounded_and_in_order(spark, monkeypatch):
+    monkeypatch.setattr(score_slices, "SLICE_SCORES", 50)
+    crowded = spark.range(9_000).selectExpr("if(id % 3 = 0, 0.25D, 0.5D + id * 1e-15) AS score")
+    slices = score_slices.with_score_slice(crowded).groupBy(ordering.SLICE)
+    found = slices.agg(F.count_distinct("score"), F.min("score"), F.max("score")).orderBy(ordering.SLICE).collect()
+    assert max(row[1] for row in found) < 10 * 50
+    assert all(lower[3] < higher[2] for lower, higher in itertools.pairwise(found))
+
+
+def test_a_large_table_is_materialized_from_one_computation(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "SMALL_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert lookups.materialize(spark.range(50).mapInArrow(counted, "id long")).count() == computed.value == 50
+
+
 def test_attach_matches_null_keys_and_keeps_unmatched_rows(spark, either_size):
     rows, labels = skewed_rows(120), {"hot": 1, None: 2, "": 3, "a": 4, "unused": 5}
     groups = lookups.materialize(frame(spark, [{"g": g, "label": n} for g, n in labels.items()], "g string, label int"))
