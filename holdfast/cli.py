@@ -47,10 +47,12 @@ JOBS: dict[str, Callable[..., Any]] = {
     "build-features": feature_tables.build_feature_tables,
     "fill-inputs": feature_tables.build_filled_inputs,
     "train": training.train_models,
+    "train-from-tables": training.train_from_tables,
     "cross-validate": experiments.cross_validate,
     "tune": experiments.tune,
     "check-models": check_models,
     "top-features": training.top_model_features,
+    "describe-inputs": training.describe_inputs,
     "screen": scoring.screen_requests,
     "score": scoring.score_requests,
     "unpack-batches": scoring.unpack_batches,
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export": snapshots.export_players,
     "ingest": snapshots.ingest_exports,
     "merge": snapshots.merge_exports,
+    "refresh-risk": snapshots.refresh_risk,
     "stream-scores": requests.score_request_stream,
     "stream-request-quality": requests.track_request_quality,
     "stream-features": requests.track_current_features,
@@ -76,6 +79,8 @@ JOBS: dict[str, Callable[..., Any]] = {
 _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "activity_path": ("--activity", {"help": "table of raw account totals"}),
     "players_path": ("--players", {"help": "table of labelled players, or a dataset or feature folder"}),
+    "train_path": ("--train", {"help": "table of labelled players to learn from"}),
+    "test_path": ("--test", {"help": "table of labelled players to test on"}),
     "requests_path": ("--requests", {"help": "table of scoring requests"}),
     "batches_path": ("--batches", {"help": "table of raw batch calls"}),
     "lines_path": ("--lines", {"help": "table of raw export lines"}),

@@ -17,13 +17,11 @@ from holdfast.sources.workspace import checkpoint
 FEATURES = "features"
 WEIGHT = "weight"
 
-# Scoring lays every tree out in full, which doubles its size with each level.
-MAX_DEPTH = 12
+# The deepest tree that MLlib can fit.
+MAX_DEPTH = 30
 
-# Small training sets are still spread over a few tasks; large ones get about 200 MB of vectors per task.
+# Even a small training set is spread over a few tasks.
 _MIN_PARTITIONS = 4
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +40,8 @@ class BoostingSettings:
     # Split points are quantiles. MLlib's default of 32 would miss a boundary as rare as 30 idle days.
     max_bins: int = 256
     seed: int = 42
+    # MLlib samples rows within each partition, so this is part of the model. It is about 100 MB of vectors.
+    rows_per_partition: int = 250_000
 
     def __post_init__(self):
         if not 1 <= self.max_depth <= MAX_DEPTH:
@@ -65,10 +65,6 @@ def with_vector(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return matrix.withColumn(FEATURES, array_to_vector(F.expr(column_array(inputs))))
 
 
-def _partitions(rows: int, cores: int) -> int:
-    return max(_MIN_PARTITIONS, min(cores, rows // _MIN_PARTITION_ROWS), math.ceil(rows / _MAX_PARTITION_ROWS))
-
-
 def _min_info_gain(min_split_gain: float, counts: ClassCounts) -> float:
     """Convert a drop in total deviance to MLlib's gain, the drop in variance of four times the residual.
 
@@ -82,13 +78,14 @@ class TrainingSet:
     """Labelled vectors, prepared once for any number of fits.
 
     MLlib samples rows by their position. They are therefore laid out by ``player_id`` and checkpointed, which makes
-    a fit independent of the order of its input and lets a lost executor's share be read back as it was.
+    a fit independent of the order of its input and of the cluster, and lets a lost executor's share be read back as it
+    was.
     """
 
-    def __init__(self, matrix: DataFrame, inputs: Sequence[str], horizons: Sequence[str]):
+    def __init__(self, matrix: DataFrame, inputs: Sequence[str], horizons: Sequence[str], rows_per_partition: int):
         self.counts = class_counts(matrix, [check_horizon(horizon) for horizon in horizons])
         require_both_classes(self.counts)
-        partitions = _partitions(sum(self.counts[horizons[0]]), matrix.sparkSession.sparkContext.defaultParallelism)
+        partitions = max(_MIN_PARTITIONS, math.ceil(sum(self.counts[horizons[0]]) / rows_per_partition))
         laid_out = matrix.repartition(partitions, "player_id").sortWithinPartitions("player_id")
         self._vectors = checkpoint(with_vector(laid_out, inputs).select(FEATURES, *(LABELS[h] for h in horizons)))
 

@@ -1,7 +1,7 @@
 """The classifiers of all horizons, kept together with everything that is needed to apply them."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -12,7 +12,7 @@ from holdfast.functions.feature_formulas import MODEL_INPUTS
 from holdfast.functions.literals import column_array, double, identifier
 from holdfast.functions.numbers import flag
 from holdfast.models.boosting import FEATURES, STANDARD_SETTINGS, BoostingSettings, TrainingSet
-from holdfast.models.inference import churn_probability
+from holdfast.models.inference import BatchTrees, churn_probability, read_nodes
 from holdfast.operators.evaluation import DECISION_THRESHOLD, scores_by_horizon
 from holdfast.operators.importance import ranked_features
 from holdfast.operators.preparation import ClassCounts
@@ -21,6 +21,7 @@ from holdfast.schema import HORIZONS, LABELS, check_horizon
 from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.tables import local_table
+from holdfast.sources.workspace import scratch_folder
 
 _MANIFEST = "manifest.json"
 _STATISTICS = "statistics"
@@ -38,6 +39,8 @@ class ChurnModels:
     classifiers: dict[str, GBTClassificationModel]
     class_counts: dict[str, ClassCounts]
     settings: BoostingSettings
+    folder: str | None = None
+    _trees: dict[str, BatchTrees] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def _spark(self) -> SparkSession:
@@ -60,12 +63,12 @@ class ChurnModels:
     ) -> Self:
         """Fit on features from statistics that were learned before. The horizons are trained side by side."""
         matrix = statistics.model_inputs(players, keep=["player_id", *(LABELS[check_horizon(h)] for h in horizons)])
-        training = TrainingSet(matrix, statistics.inputs, horizons)
+        training = TrainingSet(matrix, statistics.inputs, horizons, settings.rows_per_partition)
         fitted = concurrently(players.sparkSession, *(partial(training.fit, horizon, settings) for horizon in horizons))
         return cls(statistics, dict(zip(horizons, fitted, strict=True)), training.counts, settings)
 
-    def save(self, folder: str) -> None:
-        """Save in place of earlier models.
+    def save(self, folder: str) -> Self:
+        """Save in place of earlier models, and return the models as saved there.
 
         The manifest is emptied first and filled last, so a mix of old and new parts can never be loaded.
         """
@@ -78,6 +81,7 @@ class ChurnModels:
         )
         counts = {horizon: counts._asdict() for horizon, counts in self.class_counts.items()}
         files.write_note(spark, manifest, {"settings": asdict(self.settings), "class_counts": counts})
+        return replace(self, folder=folder)
 
     @staticmethod
     def health(spark: SparkSession, folder: str, horizons: Sequence[str] = HORIZONS) -> dict[str, bool]:
@@ -105,8 +109,19 @@ class ChurnModels:
             dict(zip(horizons, classifiers, strict=True)),
             {horizon: ClassCounts(**manifest["class_counts"][horizon]) for horizon in horizons},
             BoostingSettings(**manifest["settings"]),
+            folder,
         )
 
+    def trees(self, horizon: str) -> BatchTrees:
+        """One horizon's trees, ready to be applied. MLlib shows its nodes only in a saved model."""
+        if horizon not in self._trees:
+            classifier = self.classifiers[horizon]
+            path = _classifier_path(self.folder or scratch_folder(self._spark, "trees"), horizon)
+            if self.folder is None:
+                classifier.save(path)
+            self._trees[horizon] = BatchTrees(read_nodes(self._spark, path), classifier.treeWeights)
+        return self._trees[horizon]
+
     def for_valid_requests(self) -> Self:
         """The same models, for rows known to name one of the four segments. Scoring those never shuffles."""
         return replace(self, statistics=self.statistics.for_valid_requests())
@@ -118,9 +133,10 @@ class ChurnModels:
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and an unrounded ``churn_prob_<horizon>`` per model, for a table or a stream."""
+        ensembles = concurrently(self._spark, *(partial(self.trees, horizon) for horizon in self.classifiers))
         scores = {
-            f"churn_prob_{horizon}": churn_probability(classifier, FEATURES)
-            for horizon, classifier in self.classifiers.items()
+            f"churn_prob_{horizon}": churn_probability(trees, FEATURES)
+            for horizon, trees in zip(self.classifiers, ensembles, strict=True)
         }
         return self.input_arrays(rows, keep).withColumns(scores).drop(FEATURES)
 

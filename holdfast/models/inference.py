@@ -5,52 +5,59 @@ trees nearly every step misses the processor's cache. Sending a whole batch down
 per row, gives the same probabilities many times faster.
 """
 
-import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Python sees the nodes only in a model's description, which lists a split, then its left side, then its right.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+from holdfast.sources.files import child
+
+# Up to this depth a tree has a table with an entry for every path. The leaves of a deeper one are searched for.
+_TABULATED_DEPTH = 10
 
 # This code travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Tree(NamedTuple):
+    """A path is a number with one bit per level, set where it turns right.
+
+    Each level names the nodes that split again, among all left and then all right children of the level above, and
+    the question of each. ``log_odds`` belongs to the sorted ``paths`` of the leaves, or without them to every path.
+    """
+
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    paths: np.ndarray | None
+    log_odds: np.ndarray
+
+
 class BatchTrees:
     """The trees of a model with numeric inputs, as the questions asked at each level and the log-odds at the end."""
 
-    def __init__(self, model: GBTClassificationModel):
-        nodes = _NODE.findall(model.toDebugString)
-        if len(nodes) != model.totalNumNodes:
-            raise ValueError("the model's description does not list its nodes in the expected form")
-        self._questions: dict[tuple[int, float], int] = {}
-        unread = iter(nodes)
-        # MLlib's margin is half the log-odds.
-        self._trees = [self._by_level(self._read(unread), 2 * weight) for weight in model.treeWeights]
-
-    def _read(self, nodes: Iterator[tuple[str, str, str]]) -> tuple | float:
-        feature, threshold, prediction = next(nodes)
-        if prediction:
-            return float(prediction)
-        question = self._questions.setdefault((int(feature), float(threshold)), len(self._questions))
-        return question, self._read(nodes), self._read(nodes)
-
-    @staticmethod
-    def _by_level(root: tuple | float, scale: float) -> tuple[list[np.ndarray], np.ndarray]:
-        """A level lists all left children and then all right ones. An early leaf is both of its own children."""
-        levels, nodes = [], (root,)
-        while any(isinstance(node, tuple) for node in nodes):
-            questions, left, right = zip(*(n if isinstance(n, tuple) else (0, n, n) for n in nodes), strict=True)
-            levels.append(np.array(questions))
-            nodes = left + right
-        return levels, scale * np.array(nodes)
+    def __init__(self, nodes: pa.Table, tree_weights: Sequence[float]):
+        """Take the nodes as ``read_nodes`` gives them."""
+        tree, _, prediction, left, right, feature, threshold = (column.to_numpy() for column in nodes.columns)
+        questions, asked = np.unique(np.stack([feature, threshold], axis=1), axis=0, return_inverse=True)
+        self._questions, self._trees = [(int(feature), threshold) for feature, threshold in questions], []
+        for root, weight in zip(np.unique(tree, return_index=True)[1], tree_weights, strict=True):
+            levels, leaves, reached, paths = [], {}, np.array([root]), np.array([0])
+            while len(reached):
+                splits = left[reached] >= 0
+                # MLlib's margin is half the log-odds.
+                leaves |= dict(zip(paths[~splits], 2 * weight * prediction[reached[~splits]], strict=True))
+                reached, paths = reached[splits], paths[splits]
+                paths = np.concatenate([paths, paths + 2 ** len(levels)])
+                levels.append((np.flatnonzero(splits), asked[reached]))
+                reached = root + np.concatenate([left[reached], right[reached]])
+            depth = len(levels) - 1
+            listed = sorted(leaves) if depth > _TABULATED_DEPTH else range(2**depth)
+            log_odds = np.array([leaves.get(path, 0.0) for path in listed])
+            self._trees.append(_Tree(levels[:depth], np.array(listed) if depth > _TABULATED_DEPTH else None, log_odds))
 
     def log_odds_by_tree(self, inputs: pa.ListArray) -> Iterator[np.ndarray]:
         """What each tree adds to the log-odds of every row. A row is a list of the inputs, without nulls."""
@@ -58,18 +65,29 @@ class BatchTrees:
         columns = inputs.flatten().to_numpy().reshape(rows, -1).T.copy()
         is_above = np.array([np.packbits(columns[feature] > threshold) for feature, threshold in self._questions])
         everyone = np.packbits(np.ones((1, rows), bool), axis=1)
-        for levels, log_odds in self._trees:
-            arrived, leaves = everyone, np.zeros(rows, np.uint16)
-            for questions in levels:
+        for tree in self._trees:
+            arrived, paths = everyone, np.zeros(rows, np.min_scalar_type(2 ** len(tree.levels) - 1))
+            for level, (splitting, questions) in enumerate(tree.levels):
+                arrived = arrived[splitting]
                 turned_right = arrived & is_above[questions]
-                leaves += np.unpackbits(np.bitwise_or.reduce(turned_right), count=rows) * np.uint16(len(questions))
+                paths += np.unpackbits(np.bitwise_or.reduce(turned_right), count=rows) * paths.dtype.type(2**level)
                 arrived = np.concatenate([arrived ^ turned_right, turned_right])
-            yield log_odds.take(leaves)
+            yield tree.log_odds.take(paths if tree.paths is None else np.searchsorted(tree.paths, paths))
+
+
+def read_nodes(spark: SparkSession, classifier_path: str) -> pa.Table:
+    """The nodes of a saved tree ensemble, from its Parquet table, by tree and id. A leaf's children are -1."""
+    nodes = spark.read.parquet(child(classifier_path, "data")).selectExpr(
+        "treeID AS tree",
+        *(f"nodeData.{name}" for name in ("id", "prediction", "leftChild", "rightChild")),
+        "greatest(nodeData.split.featureIndex, 0) AS feature",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+    )
+    return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
 
 
-def churn_probability(model: GBTClassificationModel, inputs: str) -> Column:
+def churn_probability(trees: BatchTrees, inputs: str) -> Column:
     """The model's unrounded probability of churn, from an array column of its inputs in order."""
-    trees = BatchTrees(model)
 
     @F.arrow_udf("double")
     def probability(batch: pa.Array) -> pa.Array:

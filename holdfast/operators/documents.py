@@ -75,7 +75,7 @@ def _keyed_by_horizon(models: DataFrame, content: str) -> DataFrame:
     return models.groupBy("run_id").agg(F.expr(f"map_from_entries({entries}) AS horizons"))
 
 
-def dictionary_document(table: DataFrame, name: str, created: datetime) -> DataFrame:
+def dictionary_document(table: DataFrame, name: str, row_count: int, created: datetime) -> DataFrame:
     """A table's size and creation time, the meaning of its columns, and the segment definitions."""
     columns = ", ".join(
         f"struct({text(column)} AS name, {text(kind)} AS data_type,"
@@ -83,8 +83,8 @@ def dictionary_document(table: DataFrame, name: str, created: datetime) -> DataF
         for column, kind in table.dtypes
     )
     segments = _map({segment: text(meaning) for segment, meaning in SEGMENT_DEFINITIONS.items()})
-    return table.selectExpr(
-        f"struct({text(name)} AS name, count(*) AS rows, {instant(created)} AS created) AS dataset_info",
+    return table.sparkSession.sql("SELECT 1").selectExpr(
+        f"struct({text(name)} AS name, {row_count}L AS rows, {instant(created)} AS created) AS dataset_info",
         f"array({columns}) AS columns",
         f"{segments} AS segment_definitions",
     )

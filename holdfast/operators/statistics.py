@@ -11,7 +11,7 @@ from holdfast.functions.literals import double, identifier, one_of, rows_of, tex
 from holdfast.operators import features
 from holdfast.operators.lookups import materialize
 from holdfast.operators.preparation import zero_filled
-from holdfast.schema import SEGMENTS
+from holdfast.schema import MEASURES, SEGMENTS
 from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.tables import read_table, write_table
@@ -39,6 +39,11 @@ class FeatureStatistics:
         )
         return cls(quartile, segments, tuple(inputs))
 
+    @property
+    def extra_inputs(self) -> list[str]:
+        """The inputs that came with the training table and are neither measures nor features."""
+        return [name for name in self.inputs if name not in MODEL_INPUTS]
+
     def save(self, folder: str) -> None:
         """Save in place of earlier statistics. The summary is written last, and marks them as whole."""
         spark, summary = self.segments.sparkSession, files.child(folder, _SUMMARY)
@@ -78,7 +83,10 @@ class FeatureStatistics:
 
         No row affects another, so this works on streams too.
         """
-        engineered = self.population_features(features.row_features(rows))
+        if missing := [name for name in self.extra_inputs if name not in rows.columns]:
+            raise ValueError(f"the models were trained with columns that these rows lack: {', '.join(missing)}")
+        needed = dict.fromkeys([*keep, "segment", *MEASURES, *self.extra_inputs])
+        engineered = self.population_features(features.row_features(rows.selectExpr(*map(identifier, needed))))
         filled = (f"coalesce(double({name}), 0D) AS {name}" for name in map(identifier, self.inputs))
         return engineered.selectExpr(*(identifier(name) for name in keep if name not in self.inputs), *filled)
 

@@ -13,39 +13,40 @@ from holdfast.operators.accounts import labelled_players
 from holdfast.operators.splits import stratified_split
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import read_table, write_counted, write_table
+from holdfast.sources.players import SPLIT_SETS
+from holdfast.sources.tables import read_back, write_counted, write_table
 
 FULL_SET = "dataset.csv"
-SPLIT_SETS = {schema.TRAIN: "train.csv", schema.TEST: "test.csv"}
 DICTIONARY = "data_dictionary.json"
 
 _log = logging.getLogger(__name__)
 
 
-def publish_dictionary(table: DataFrame, name: str, output_folder: str, created: datetime | None = None) -> DataFrame:
-    """Write a table's data dictionary and return the document as read back."""
-    path = files.child(output_folder, DICTIONARY)
-    write_table(documents.dictionary_document(table, name, created or datetime.now(UTC)), path)
-    return read_table(table.sparkSession, path, documents.DICTIONARY_SCHEMA)
+def publish_dictionary(
+    table: DataFrame, name: str, output_folder: str, created: datetime | None = None, row_count: int | None = None
+) -> DataFrame:
+    """Write a table's data dictionary and return the document as read back. A known row count saves a scan."""
+    path, row_count = files.child(output_folder, DICTIONARY), table.count() if row_count is None else row_count
+    write_table(documents.dictionary_document(table, name, row_count, created or datetime.now(UTC)), path)
+    return read_back(table.sparkSession, path, documents.DICTIONARY_SCHEMA)
 
 
 def build_dataset(spark: SparkSession, activity_path: str, output_folder: str, snapshot_date: date) -> dict[str, int]:
     """Write the full, train and test sets as CSV, with a data dictionary, and return the row count of each set."""
-    accounts = read_table(spark, activity_path, schema.PLAYER_ACTIVITY)
+    accounts = read_back(spark, activity_path, schema.PLAYER_ACTIVITY)
     full = labelled_players(accounts, snapshot_date).selectExpr(*schema.DATASET.names)
     split = labelled_players(stratified_split(accounts, "player_key"), snapshot_date)
     sets = {FULL_SET: full}
     for side, name in SPLIT_SETS.items():
         sets[name] = split.where(f"data_split = {text(side)}").selectExpr(*schema.DATASET.names)
 
-    *counts, _ = concurrently(
-        spark,
-        *(partial(write_counted, rows, files.child(output_folder, name)) for name, rows in sets.items()),
-        partial(publish_dictionary, full, "player churn dataset", output_folder),
+    counts = concurrently(
+        spark, *(partial(write_counted, rows, files.child(output_folder, name)) for name, rows in sets.items())
     )
     if missing := [name for name in sets if not files.exists(spark, files.child(output_folder, name))]:
         raise FileNotFoundError(f"{', '.join(missing)} did not arrive in {output_folder}")
     row_counts = dict(zip(sets, counts, strict=True))
+    publish_dictionary(full, "player churn dataset", output_folder, row_count=row_counts[FULL_SET])
     _log.info("wrote the dataset to %s, with these row counts: %s", output_folder, row_counts)
     return row_counts
 
@@ -53,7 +54,7 @@ def build_dataset(spark: SparkSession, activity_path: str, output_folder: str, s
 def read_split_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The written train and test sets together, told apart by ``data_split``."""
     train, test = (
-        read_table(spark, files.child(folder, name), schema.DATASET).selectExpr("*", f"{text(side)} AS data_split")
+        read_back(spark, files.child(folder, name), schema.DATASET).selectExpr("*", f"{text(side)} AS data_split")
         for side, name in SPLIT_SETS.items()
     )
     return train.unionByName(test)

@@ -10,16 +10,15 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Str
 from holdfast import schema
 from holdfast.functions.feature_formulas import BUCKET_FEATURES, FORMULAS, INTEGER_FEATURES, MODEL_INPUTS
 from holdfast.operators import documents
-from holdfast.operators.churn import churn_rates
+from holdfast.operators.churn import LABEL_TOTALS, rates_from_totals
 from holdfast.operators.features import engineer_features
 from holdfast.operators.preparation import approximate_medians, fill_gaps, model_feature_names
 from holdfast.operators.splits import rows_for
-from holdfast.plans.dataset import SPLIT_SETS, read_split_sets
 from holdfast.session import concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import publish, read_document, read_table, spread, write_table
+from holdfast.sources.players import FEATURE_TABLES, read_players
+from holdfast.sources.tables import local_table, publish, read_document, read_table, spread, write_observed, write_table
 
-FEATURE_TABLES = {schema.TRAIN: "train_features.csv", schema.TEST: "test_features.csv"}
 METADATA = "feature_metadata.json"
 LABEL_SHARES = "label_shares"
 FILL_VALUES = "fill_values"
@@ -38,25 +37,12 @@ ENGINEERED = StructType(schema.PLAYERS.fields + [StructField(name, _feature_type
 
 
 def read_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The written train and test tables together."""
-    train, test = (read_table(spark, files.child(folder, name), ENGINEERED) for name in FEATURE_TABLES.values())
+    """The written train and test tables together. Columns beyond the snapshot and its features come as text."""
+    paths = (files.child(folder, name) for name in FEATURE_TABLES.values())
+    train, test = (read_table(spark, path, ENGINEERED, keep_others=True, multi_line=True) for path in paths)
     return train.unionByName(test)
 
 
-def read_players(spark: SparkSession, path: str) -> DataFrame:
-    """Labelled players from a single table, or from the folder of ``build_dataset`` or ``build_feature_tables``.
-
-    Only the snapshot's columns are kept, so the rule-based score can never reach a model.
-    """
-    if files.contains(spark, path, FEATURE_TABLES[schema.TRAIN]):
-        players = read_feature_tables(spark, path)
-    elif files.contains(spark, path, SPLIT_SETS[schema.TRAIN]):
-        players = read_split_sets(spark, path).withColumnRenamed("data_split", "source_file")
-    else:
-        players = read_table(spark, path, schema.PLAYERS)
-    return players.selectExpr(*schema.PLAYERS.names)
-
-
 def publish_metadata(players: DataFrame, output_folder: str, inputs: Sequence[str] = MODEL_INPUTS) -> str:
     """Write the feature metadata, with churn rates from the train rows, and return its path."""
     path = files.child(output_folder, METADATA)
@@ -69,18 +55,29 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return read_document(spark, path, documents.FEATURE_METADATA_SCHEMA)
 
 
-def build_feature_tables(spark: SparkSession, players_path: str, output_folder: str) -> DataFrame:
-    """Write both engineered tables as CSV, each with statistics of its own, and return the shares of the labels."""
-    players = read_players(spark, players_path)
-    engineered = engineer_features(spread(players), by=["source_file"])
-    label_shares, *_ = concurrently(
+def build_feature_tables(
+    spark: SparkSession, players_path: str, output_folder: str, test_path: str | None = None
+) -> DataFrame:
+    """Write both engineered tables as CSV, each with statistics of its own, and return the shares of the labels.
+
+    With ``test_path``, ``players_path`` holds the train rows only. Every row and every further column is kept, and
+    the numeric ones, apart from the rule-based ``churn_probability``, are listed in the metadata as model inputs.
+    """
+    engineered = engineer_features(spread(read_players(spark, players_path, test_path)), by=["source_file"])
+
+    def write_side(side: str) -> list:
+        path = files.child(output_folder, FEATURE_TABLES[side])
+        seen = write_observed(rows_for(engineered, side), path, **LABEL_TOTALS)
+        return [side, *(seen[name] for name in LABEL_TOTALS)]
+
+    sides = concurrently(spark, *(partial(write_side, side) for side in FEATURE_TABLES))
+    totals = local_table(spark, sides, ", ".join(["source_file string", *(f"{name} long" for name in LABEL_TOTALS)]))
+    totals = totals.where("player_count > 0")
+    means = totals.selectExpr("source_file", *(f"{name} / player_count AS {name}" for name in schema.LABELS.values()))
+    label_shares, _ = concurrently(
         spark,
-        partial(publish, churn_rates(players), files.child(output_folder, LABEL_SHARES)),
-        partial(publish_metadata, players, output_folder, model_feature_names(engineered)),
-        *(
-            partial(write_table, rows_for(engineered, side), files.child(output_folder, name))
-            for side, name in FEATURE_TABLES.items()
-        ),
+        partial(publish, rates_from_totals(totals), files.child(output_folder, LABEL_SHARES)),
+        partial(publish_metadata, means, output_folder, model_feature_names(engineered)),
     )
     _log.info("wrote the feature tables, their metadata and their label shares to %s", output_folder)
     return label_shares

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import schema
-from holdfast.functions.literals import column_array, identifier, text, text_array
+from holdfast.functions.literals import column_array, identifier, one_of, text, text_array
 from holdfast.operators import churn, documents, evaluation, importance, profiling
-from holdfast.plans.feature_tables import read_players
 from holdfast.session import concurrently
 from holdfast.sources import files
+from holdfast.sources.players import read_labelled
 from holdfast.sources.tables import publish, read_document, read_table, write_table
 
 EVALUATION = "evaluation.json"
@@ -38,14 +38,17 @@ def _publish_all(spark: SparkSession, folder: str, **tables: Callable[[], DataFr
 
 
 def explore_players(spark: SparkSession, players_path: str, report_folder: str) -> DataFrame:
-    """Write every profile table of a snapshot, and return the one row of key insights that they add up to."""
-    players = read_players(spark, players_path)
+    """Write every profile table of a snapshot, and return the one row of key insights that they add up to.
+
+    The players need not be split into train and test rows. All their numeric columns are described and correlated.
+    """
+    players = read_labelled(spark, players_path)
     profile = _publish_all(
         spark,
         report_folder,
         preview=lambda: profiling.preview(players, "player_id"),
         description=lambda: profiling.describe(players),
-        churn_rates=lambda: churn.churn_rates(players),
+        churn_rates=lambda: churn.churn_rates(players, "source_file" if "source_file" in players.columns else None),
         segments=lambda: churn.churn_by_segment(players),
         correlations=lambda: profiling.correlation_matrix(players),
         histograms=lambda: profiling.histograms(players, KEY_MEASURES),
@@ -59,6 +62,14 @@ def explore_players(spark: SparkSession, players_path: str, report_folder: str)
     return conclusions["insights"]
 
 
+def read_column_profiles(spark: SparkSession, report_folder: str) -> DataFrame:
+    """From a written exploration, each numeric column's summary, with its correlation with 7-day churn and place."""
+    description, pairs = (read_table(spark, files.child(report_folder, n)) for n in ("description", "correlations"))
+    ranked = profiling.top_correlations(pairs, _TARGET, top=description.count())
+    joined = description.join(ranked, "column_name")
+    return joined.selectExpr(*description.columns, "correlation AS churn_correlation", "place")
+
+
 def _key_insights(profile: dict[str, DataFrame]) -> DataFrame:
     """Read the headline figures off the profile tables, without another scan of the players."""
 
@@ -112,7 +123,7 @@ def compare_models(spark: SparkSession, evaluation_path: str, report_folder: str
 
     Returns the metrics.
     """
-    reports = read_evaluation(spark, evaluation_path)
+    reports = read_evaluation(spark, evaluation_path).where(one_of("horizon", schema.HORIZONS))
     tables = _publish_all(
         spark,
         report_folder,

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schema
+from holdfast.functions.literals import text_array
 from holdfast.models.boosting import STANDARD_SETTINGS, BoostingSettings
 from holdfast.models.churn_models import ChurnModels
 from holdfast.operators.curves import roc_curve
+from holdfast.operators.quantiles import summarize_columns
 from holdfast.operators.splits import rows_for
 from holdfast.plans import reports
-from holdfast.plans.feature_tables import METADATA, read_metadata, read_players
+from holdfast.plans.feature_tables import METADATA, build_feature_tables, read_metadata
 from holdfast.session import concurrently
 from holdfast.sources import files
+from holdfast.sources.players import read_players
 from holdfast.sources.tables import local_table, publish, read_table, write_table
 
 HOLDOUT_SCORES = "holdout_scores"
 ROC_POINTS = "roc_points"
+FEATURES, MODELS = "features", "models"
 
 _log = logging.getLogger(__name__)
 
@@ -43,13 +47,11 @@ def train_models(
     listed = read_metadata(spark, metadata_path or files.child(players_path, METADATA)).first().feature_names
     inputs = [name for name in listed if name not in exclude]
     _log.info("training %d trees per horizon on %d inputs", settings.trees, len(inputs))
-    models = ChurnModels.fit(rows_for(players, schema.TRAIN), inputs, settings=settings)
+    models = ChurnModels.fit(rows_for(players, schema.TRAIN), inputs, settings=settings).save(model_folder)
 
     run = f"{int(run_id)}L AS run_id"
     holdout = models.holdout_scores(rows_for(players, schema.TEST)).selectExpr(run, "*")
-    scores, _ = concurrently(
-        spark, partial(publish, holdout, files.child(model_folder, HOLDOUT_SCORES)), partial(models.save, model_folder)
-    )
+    scores = publish(holdout, files.child(model_folder, HOLDOUT_SCORES))
     evaluation, *_ = concurrently(
         spark,
         partial(reports.publish_evaluation, scores, model_folder),
@@ -60,6 +62,23 @@ def train_models(
     return _summary(spark, models, evaluation)
 
 
+def train_from_tables(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_folder: str,
+    exclude: Sequence[str] = (),
+    settings: BoostingSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Go from a train and a test table of any name to ``features/`` and ``models/``, and say how the models do.
+
+    Every numeric column beyond those of the snapshot becomes a model input, so rows to be scored must have it too.
+    """
+    features, models = files.child(output_folder, FEATURES), files.child(output_folder, MODELS)
+    build_feature_tables(spark, train_path, features, test_path)
+    return train_models(spark, features, models, exclude=exclude, settings=settings)
+
+
 def read_holdout_scores(spark: SparkSession, model_folder: str) -> DataFrame:
     """The test scores that were saved with the models."""
     return read_table(spark, files.child(model_folder, HOLDOUT_SCORES), schema.HOLDOUT_SCORES)
@@ -70,6 +89,23 @@ def top_model_features(spark: SparkSession, model_folder: str, horizon: str, top
     return ChurnModels.load(spark, model_folder, [horizon]).importances().where(f"place <= {top}").orderBy("place")
 
 
+def describe_inputs(spark: SparkSession, players_path: str, model_folder: str) -> DataFrame:
+    """List each saved model's inputs in order, with their importance and mean absolute value among the train rows.
+
+    Every row also has the sizes of the train and test sets and the model's ROC area, from its saved reports.
+    """
+    models = ChurnModels.load(spark, model_folder)
+    inputs = models.statistics.inputs
+    matrix = models.statistics.model_inputs(rows_for(read_players(spark, players_path), schema.TRAIN))
+    sizes = summarize_columns(matrix, inputs, mean_abs_value="avg(abs(value))")
+    quality = _summary(spark, models, reports.read_evaluation(spark, files.child(model_folder, reports.EVALUATION)))
+    described = models.importances().join(sizes, F.expr("feature = column_name")).join(quality, "horizon")
+    ordinal = f"int(array_position({text_array(inputs)}, feature)) AS ordinal"
+    return described.selectExpr(
+        "horizon", "feature", ordinal, "train_rows", "test_rows", "mean_abs_value", "importance", "roc_auc"
+    )
+
+
 def _summary(spark: SparkSession, models: ChurnModels, evaluation: DataFrame) -> DataFrame:
     training = local_table(
         spark,

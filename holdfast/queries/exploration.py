@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import churn, profiling
-from holdfast.plans import reports
-from holdfast.queries.catalog import table, table_path
+from holdfast.operators import churn, profiling, retention
+from holdfast.plans import dataset, reports
+from holdfast.queries.catalog import SNAPSHOT_DATE, table, table_path
 from holdfast.schema import LABELS
+from holdfast.sources.files import child
 from holdfast.sources.tables import non_finite_to_null
 from holdfast.sources.workspace import scratch_folder
 
@@ -64,3 +65,16 @@ def risk_flag_lift(spark: SparkSession, data_folder: str) -> DataFrame:
 def explore_players(spark: SparkSession, data_folder: str) -> DataFrame:
     """The key insights of the snapshot, after writing every profile table behind them."""
     return reports.explore_players(spark, table_path(data_folder, "players"), scratch_folder(spark, "exploration"))
+
+
+def explore_dataset_csv(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Publish the labelled dataset and explore its CSV: each numeric column's summary and its tie to 7-day churn."""
+    published, report = scratch_folder(spark, "dataset"), scratch_folder(spark, "exploration")
+    dataset.build_dataset(spark, table_path(data_folder, "player_activity"), published, SNAPSHOT_DATE)
+    reports.explore_players(spark, child(published, dataset.FULL_SET), report)
+    return reports.read_column_profiles(spark, report)
+
+
+def retention_curves(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The share of each segment's players who are still playing after each day of account age."""
+    return retention.retention_curves(table(spark, data_folder, "players"))

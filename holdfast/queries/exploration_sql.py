@@ -1,6 +1,7 @@
 """Expected results of ``queries.exploration``, in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import CLEAN_PLAYERS, MEASURES, by_horizon, stacked
+from holdfast.queries.common_sql import CLEAN_PLAYERS, MEASURES, by_horizon, finite, stacked
+from holdfast.queries.datasets_sql import LABELLED_DATASET
 from holdfast.queries.features_sql import FLAGS, PLAYER_FEATURES
 
 _NUMERIC = (*MEASURES, "churned_7day", "churned_30day")
@@ -77,3 +78,31 @@ SELECT count(*) AS player_count, avg(churned_7day) AS churn_rate_7day, avg(churn
        avg(total_playtime_hours) AS avg_playtime_hours, avg(total_spending_usd) AS avg_spending_usd,
        (SELECT column_name FROM ({TOP_CHURN_CORRELATIONS}) WHERE place = 2 AND correlation IS NOT NULL) AS top_correlate
 FROM {CLEAN_PLAYERS}"""
+
+EXPLORE_DATASET_CSV = f"""
+SELECT *, row_number() OVER (
+    ORDER BY column_name = 'churned_7day' DESC, churn_correlation DESC NULLS LAST, column_name)::INT AS place
+FROM (SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_dev, min(x) AS min_value,
+             quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+             max(x) AS max_value,
+             CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT churned_7day) FILTER (x IS NOT NULL) > 1
+                  THEN corr(x, churned_7day) END AS churn_correlation
+      FROM (SELECT * REPLACE ({finite("x")} AS x)
+            FROM {stacked(f"({LABELLED_DATASET})", (*_NUMERIC, "churn_probability"))})
+      GROUP BY column_name)"""
+
+RETENTION_CURVES = """
+WITH exits AS (
+    SELECT horizon, days_since_registration - greatest(days_since_last_login, days) AS age_day,
+           days_since_last_login >= days AS has_quit,
+           unnest([CASE WHEN segment IN ('Casual', 'Regular', 'Hardcore', 'Whale') THEN segment ELSE 'Other' END,
+                   'All']) AS curve
+    FROM (SELECT *, unnest(['7day', '30day']) AS horizon, unnest([7, 30]) AS days FROM players)
+    WHERE days_since_registration >= 0 AND days_since_last_login >= 0),
+counts AS (
+    SELECT horizon, curve AS segment, age_day,
+           (sum(count(*)) OVER (PARTITION BY horizon, curve ORDER BY age_day DESC))::BIGINT AS at_risk,
+           count(*) FILTER (has_quit) AS quit_players
+    FROM exits WHERE age_day >= 0 GROUP BY horizon, curve, age_day)
+SELECT *, product(1 - quit_players / at_risk) OVER (PARTITION BY horizon, segment ORDER BY age_day) AS retained_share
+FROM counts"""

@@ -12,9 +12,8 @@ from holdfast.functions.feature_formulas import LEAKING_INPUTS
 from holdfast.models import diagnostics, forecast, linear
 from holdfast.models.boosting import STANDARD_SETTINGS, BoostingSettings
 from holdfast.models.churn_models import ChurnModels
-from holdfast.models.selection import TRIAL_SETTINGS
 from holdfast.operators.splits import rows_for
-from holdfast.plans import end_to_end, experiments, feature_tables, scoring, training
+from holdfast.plans import end_to_end, experiments, feature_tables, scoring, snapshots, training
 from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE, table, table_path, with_actions_as_text
 from holdfast.schema import TEST, TRAIN
 from holdfast.sources import files
@@ -90,6 +89,22 @@ def score_request_batches(
     return with_actions_as_text(predictions)
 
 
+def batch_responses(spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS) -> DataFrame:
+    """The JSON response to every accepted batch call as read back: each prediction beside its level's summary."""
+    batches, folder = table_path(data_folder, "request_batches"), scratch_folder(spark, "responses")
+    scoring.score_batches(spark, batches, saved_models(spark, data_folder, settings), folder, REPORTING_TIME)
+    return with_actions_as_text(scoring.read_responses(spark, folder))
+
+
+def refresh_player_risk(
+    spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """The stored risk of every player, after the daily exports have brought it up to date."""
+    players, lines = table_path(data_folder, "players"), table_path(data_folder, "snapshot_lines")
+    models, folder = saved_models(spark, data_folder, settings), scratch_folder(spark, "risk")
+    return with_actions_as_text(snapshots.refresh_risk(spark, players, lines, models, folder, SNAPSHOT_DATE))
+
+
 def end_to_end_churn_run(
     spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
@@ -125,6 +140,14 @@ def permutation_importance(
     return diagnostics.permutation_importance(model, _players(spark, data_folder, TEST))
 
 
+def explain_player_risk(
+    spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """How far each measure of each test player moves their leak-free 7-day score, compared with a typical value."""
+    model = _leak_free_7day_model(spark, data_folder, settings)
+    return diagnostics.explain_scores(model, _players(spark, data_folder, TRAIN), _players(spark, data_folder, TEST))
+
+
 def forecast_churn(spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS) -> DataFrame:
     """Each test player's chance of churning, as forecast from their last request a week before the snapshot."""
     players, requests = table(spark, data_folder, "players"), table(spark, data_folder, "score_requests")
@@ -132,7 +155,7 @@ def forecast_churn(spark: SparkSession, data_folder: str, settings: BoostingSett
 
 
 def cross_validate_model(
-    spark: SparkSession, data_folder: str, settings: BoostingSettings = TRIAL_SETTINGS
+    spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """An out-of-fold score of the leak-free 7-day model for every train player."""
     players = table_path(data_folder, "players")
@@ -140,7 +163,7 @@ def cross_validate_model(
 
 
 def tune_model_settings(
-    spark: SparkSession, data_folder: str, settings: BoostingSettings = TRIAL_SETTINGS
+    spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """The validation ROC area of each depth and learning rate, with the test area of the winner."""
     return experiments.tune(spark, table_path(data_folder, "players"), scratch_folder(spark, "tuning"), settings)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +28,6 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     "csv": {
         **_CSV,
-        "multiLine": True,
         "enforceSchema": False,
         "mode": "FAILFAST",
         # Null is written as an empty field and empty text as "". Spark only tells them apart when its own name for
@@ -46,14 +46,53 @@ def _format(path: str) -> str:
     return suffix if suffix in _READ_OPTIONS else "parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def _load(spark: SparkSession, path: str, schema: StructType | str | None, **options: bool) -> DataFrame:
+    kind = _format(path)
+    reader = configure(spark).read.format(kind).options(**_READ_OPTIONS[kind], **(options if kind == "csv" else {}))
+    return (reader if schema is None else reader.schema(schema)).load(str(path))
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A record that goes on after a line break leaves an odd number of quotes on its line."""
+    return not spark.read.text(str(path)).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def is_csv(path: str) -> bool:
+    """Whether a table at this path is CSV."""
+    return _format(path) == "csv"
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    keep_others: bool = False,
+    multi_line: bool | None = None,
+) -> DataFrame:
     """Read a file or folder. Without a schema the types are inferred, which costs CSV and JSON an extra pass.
 
-    A CSV header that contradicts the schema, or a record that does not parse, is an error and not a row of nulls.
+    A Parquet or CSV table that lacks a declared column raises ``ValueError``, and a record that does not parse is an
+    error and not a row of nulls. With ``keep_others``, columns may come in any order and undeclared ones are kept;
+    from CSV, as text.
+
+    CSV with line breaks inside fields takes one task per file, and any other is split freely. ``multi_line`` says
+    which it is, and so saves the pass that finds out.
     """
-    kind = _format(path)
-    reader = configure(spark).read.format(kind).options(**_READ_OPTIONS[kind])
-    return (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).load(str(path))
+    if schema is not None and (keep_others or _format(path) != "json"):
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = _load(spark, path, None).schema
+        if missing := [name for name in schema.names if name not in stored.names]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        if keep_others:
+            schema = StructType([schema[field.name] if field.name in schema.names else field for field in stored])
+    if multi_line is None:
+        multi_line = is_csv(path) and _has_quoted_line_breaks(spark, path)
+    return _load(spark, path, schema, multiLine=multi_line, inferSchema=schema is None)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that this library wrote with this schema, which needs no checks and has files of a task's size."""
+    return _load(spark, path, schema, multiLine=True)
 
 
 def read_document(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -65,6 +104,8 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, batch_
     """Read the files of a table as they arrive, about ``batch_bytes`` at a time and at least one."""
     kind = _format(path)
     reader = configure(spark).readStream.format(kind).options(**_READ_OPTIONS[kind], maxBytesPerTrigger=batch_bytes)
+    # A file that is yet to arrive cannot be searched for line breaks inside fields.
+    reader = reader.option("multiLine", is_csv(path))
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only itself.
         folder, slash, name = str(path).rpartition("/")
@@ -94,17 +135,22 @@ def write_table(rows: DataFrame, path: str) -> None:
     written.write.format(kind).options(**_WRITE_OPTIONS[kind]).mode("overwrite").save(str(path))
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write a table and return its row count, taken on the way out and not by a second scan."""
+def write_observed(rows: DataFrame, path: str, **aggregates: str) -> dict[str, Any]:
+    """Write a table and return SQL aggregates of its rows, taken on the way out and not by a second scan."""
     seen = Observation()
-    write_table(rows.observe(seen, F.expr("count(*) AS row_count")), path)
-    return seen.get["row_count"]
+    write_table(rows.observe(seen, *(F.expr(figure).alias(name) for name, figure in aggregates.items())), path)
+    return seen.get
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write a table and return its row count."""
+    return write_observed(rows, path, row_count="count(*)")["row_count"]
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as read back, so that later steps start from the stored rows."""
     write_table(rows, path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    return read_back(rows.sparkSession, path, rows.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -4,14 +4,18 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.compute as pc
 import pytest
 
 from holdfast import schema
+from holdfast.functions.feature_formulas import MODEL_INPUTS
 from holdfast.functions.risk import ACTION_DESCRIPTIONS
 from holdfast.models.boosting import BoostingSettings
 from holdfast.models.churn_models import ChurnModels
-from holdfast.plans import dataset, end_to_end, feature_tables, reports, scoring, snapshots
+from holdfast.models.scoring import predict
+from holdfast.operators.validation import validate_players
+from holdfast.plans import dataset, end_to_end, feature_tables, reports, scoring, snapshots, training
 from holdfast.queries import (
     datasets,
     datasets_sql,
@@ -21,7 +25,8 @@ from holdfast.queries import (
     modelling,
     requests_sql,
 )
-from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE
+from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE, with_actions_as_text
+from holdfast.sources.players import read_players
 from holdfast.sources.tables import read_table
 from tests.support import (
     TYPICAL_PLAYER,
@@ -29,6 +34,7 @@ from tests.support import (
     assert_same_rows,
     column,
     pairwise_auc,
+    player,
     records,
     request,
     run_sql,
@@ -76,6 +82,55 @@ def test_feature_tables_come_with_metadata_and_label_shares(spark, small_data, t
     assert metadata["feature_groups"]["Social"][:2] == ["friend_count", "chat_messages_sent"]
 
 
+@pytest.mark.parametrize("source_file", [None, "validation"])
+def test_a_player_who_is_neither_for_training_nor_testing_is_an_error(spark, tmp_path, source_file):
+    folder = write_tables(tmp_path, players=[player(1), player(2, source_file=source_file)])
+    with pytest.raises(ValueError, match="must be train or test"):
+        feature_tables.build_feature_tables(spark, f"{folder}/players.parquet", str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_players_without_a_needed_column_are_refused(spark, small_data, tmp_path):
+    players = stored_table(small_data, "players").drop_columns("source_file").to_pandas()
+    whole, partial = str(tmp_path / "whole.parquet"), str(tmp_path / "partial.csv")
+    players.head(0).to_parquet(whole)
+    players.drop(columns="friend_count").to_csv(partial, index=False)
+    with pytest.raises(ValueError, match="lacks the column source_file"):
+        feature_tables.build_feature_tables(spark, whole, str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the columns friend_count"):
+        feature_tables.build_feature_tables(spark, whole, str(tmp_path), test_path=partial)
+
+
+def test_an_extra_numeric_column_reaches_the_metadata_the_fit_and_the_scores(spark, tmp_path):
+    for name, numbers in {"spring.csv": range(200), "summer.csv": range(200, 260)}.items():
+        labelled = ((n, {"churned_7day": n % 2, "churned_30day": n % 2, "churn_probability": n % 2}) for n in numbers)
+        rows = [player(n, **labels, **{"support tickets": n % 2 * 3, "note": "a, b"}) for n, labels in labelled]
+        pd.DataFrame(rows).drop(columns="source_file").to_csv(tmp_path / name, index=False)
+    tables, settings = (str(tmp_path / "spring.csv"), str(tmp_path / "summer.csv")), BoostingSettings(trees=3)
+    training.train_from_tables(spark, *tables, str(tmp_path), settings=settings)
+    features, models = str(tmp_path / training.FEATURES), str(tmp_path / training.MODELS)
+
+    assert column(feature_tables.read_feature_tables(spark, features), "note") == ["a, b"] * 260
+    (metadata,) = json_documents(Path(features, feature_tables.METADATA))
+    assert metadata["feature_names"] == [*MODEL_INPUTS[:11], "support tickets", *MODEL_INPUTS[11:]]
+    (used,) = records(training.describe_inputs(spark, features, models).where("horizon = '7day' AND importance > 0"))
+    assert list(used.values()) == ["7day", "support tickets", 12, 200, 60, 1.5, 1, 1]
+
+    plain = f"{write_tables(tmp_path, score_requests=[request(0), request(1)])}/score_requests.parquet"
+    with pytest.raises(ValueError, match="lack: support tickets"):
+        scoring.score_requests(spark, plain, models, str(tmp_path / "scores"))
+    spark.read.parquet(plain).selectExpr("*", "3 * request_id AS `support tickets`").write.save(str(tmp_path / "rich"))
+    scores = scoring.score_requests(spark, str(tmp_path / "rich"), models, str(tmp_path / "scores"))
+    assert [chance > 0.5 for chance in column(scores, "churn_prob_7day", "request_id")] == [False, True]
+
+
+def test_csv_players_are_parsed_once_for_all_passes(spark, small_data, tmp_path):
+    exported = snapshots.export_players(spark, f"{small_data}/players.parquet", str(tmp_path))
+    players = read_players(spark, str(tmp_path / snapshots.EXPORT))
+    assert all(path.endswith(".parquet") for path in players.inputFiles())
+    assert_same_rows(players, exported, tolerance=0)
+
+
 def test_requests_are_scored_once_or_quarantined_once(spark, medium_data, model_folder, tmp_path):
     for _ in range(2):
         predictions = scoring.score_requests(
@@ -135,6 +190,38 @@ def test_every_entry_of_every_accepted_call_is_scored(spark, medium_data, few_tr
     assert_same_rows(scored.select(*scored.columns[:4]), run_sql(expected, medium_data))
 
 
+def test_responses_read_back_as_the_predictions_with_their_summaries(spark, awkward_data, model_folder, tmp_path):
+    batches = stored_table(awkward_data, "request_batches").to_pylist()
+    entries = [TYPICAL_PLAYER | {"player_id": name} for name in (None, "", "twice", "twice")]
+    lists = [[], [*entries, TYPICAL_PLAYER | {"days_since_last_login": 40}]]
+    batches += [{"batch_id": -n, "body_json": json.dumps({"players": players})} for n, players in enumerate(lists, 1)]
+    path = f"{write_tables(tmp_path / 'data', request_batches=batches)}/request_batches.parquet"
+    predictions = scoring.score_batches(spark, path, model_folder, str(tmp_path), REPORTING_TIME)
+    rows = scoring.read_responses(spark, str(tmp_path))
+
+    level = "OVER (PARTITION BY batch_id, risk_level)"
+    means = (f"avg(churn_prob_{horizon}) {level} AS level_mean_{horizon}" for horizon in schema.HORIZONS)
+    assert_same_rows(rows.where("entry_no > 0"), predictions.selectExpr("*", f"count(*) {level} level_count", *means))
+    zeros = {"batch_id": -1, "entry_no": 0, "batch_size": 0, "level_count": 0}
+    assert records(rows.where("batch_id = -1")) == [dict.fromkeys(rows.columns) | zeros]
+
+
+def test_refreshed_risk_is_that_of_the_merged_players(spark, awkward_data, model_folder, tmp_path):
+    lines, players = stored_table(awkward_data, "snapshot_lines"), f"{awkward_data}/players.parquet"
+    for step, days in enumerate([[4, 2], [1, 3], [2]]):
+        delivery = lines.filter(pc.field("export_date").isin([date(2026, 3, day) for day in days])).to_pylist()
+        path = f"{write_tables(tmp_path / f'delivery-{step}', snapshot_lines=delivery)}/snapshot_lines.parquet"
+        stored = snapshots.refresh_risk(spark, players, path, model_folder, str(tmp_path), SNAPSHOT_DATE)
+    last_update = max(tmp_path.glob(f"{snapshots.RISK_TABLE}/*-changes"))
+    assert 0 < spark.read.parquet(str(last_update)).count() <= len(delivery)
+    assert not snapshots.refused_lines(spark, str(tmp_path)).isEmpty()
+
+    merged = validate_players(spark.createDataFrame(run_sql(datasets_sql.MERGE_SNAPSHOT_EXPORTS, awkward_data)))
+    answers = predict(merged.where("is_valid"), ChurnModels.load(spark, model_folder), [])
+    expected = merged.join(answers, "player_id", "left").select(*stored.columns)
+    assert_same_rows(with_actions_as_text(stored), with_actions_as_text(expected), tolerance=0)
+
+
 def test_unreadable_bodies_are_quarantined_once(spark, awkward_data, tmp_path):
     scoring.unpack_batches(spark, f"{awkward_data}/request_batches.parquet", str(tmp_path))
     expected = f"""SELECT DISTINCT request_batches.* FROM request_batches
@@ -182,8 +269,10 @@ def test_reports_are_nested_documents_that_the_comparison_reads(spark, awkward_d
 
     reports.compare_models(spark, str(tmp_path / reports.EVALUATION), str(tmp_path))
     matrices = spark.read.parquet(str(tmp_path / "confusion_matrices"))
-    assert_same_rows(matrices, run_sql(evaluation_sql.CONFUSION_MATRIX, awkward_data))
-    assert spark.read.parquet(str(tmp_path / "campaigns")).count() == len(flat)
+    compared = f"SELECT * FROM ({evaluation_sql.CONFUSION_MATRIX}) WHERE horizon IN ('7day', '30day')"
+    assert_same_rows(matrices, run_sql(compared, awkward_data))
+    campaigns = spark.read.parquet(str(tmp_path / "campaigns"))
+    assert campaigns.count() == len([row for row in flat if row["horizon"] != "14day"]) < len(flat)
 
 
 def test_reports_of_a_single_run_can_come_as_plain_indented_files(spark, tmp_path):

@@ -1,17 +1,19 @@
 """Training, saving and examining the models. Few trees keep these tests short; quality is measured on held-out rows."""
 
+import inspect
 import shutil
 from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, LEAKING_INPUTS, MODEL_INPUTS
-from holdfast.models import diagnostics, forecast, linear
+from holdfast.models import diagnostics, forecast, linear, selection
 from holdfast.models.boosting import BoostingSettings, with_vector
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.scoring import predict
@@ -52,6 +54,61 @@ def test_the_standard_settings():
     assert (settings.row_sampling, settings.feature_sampling) == (0.8, 0.8)
 
 
+@pytest.mark.parametrize(
+    "job", [experiments.cross_validate, experiments.tune, modelling.cross_validate_model, modelling.tune_model_settings]
+)
+def test_trials_judge_the_model_that_is_shipped(job):
+    assert inspect.signature(job).parameters["settings"].default == BoostingSettings()
+
+
+def test_the_standard_model_is_fitted_as_declared_and_scores_well(spark, medium_data):
+    areas = {row["horizon"]: row["roc_auc"] for row in records(modelling.train_churn_models(spark, medium_data))}
+    assert areas["7day"] >= 0.95 and areas["30day"] >= 0.85
+    for model in ChurnModels.load(spark, modelling.saved_models(spark, medium_data)).classifiers.values():
+        assert (model.getNumTrees, model.getMaxDepth(), model.getStepSize(), model.getSeed()) == (200, 6, 0.1, 42)
+        assert (model.getSubsamplingRate(), model.getFeatureSubsetStrategy()) == (0.8, "0.8")
+        assert model.getLossType() == "logistic"
+
+
+def test_a_rare_class_weighs_as_much_as_the_common_one(spark):
+    twins = frame(spark, [player(n, churned_7day=int(n % 10 == 0)) for n in range(2_000)], schema.PLAYERS)
+    (score,) = set(column(ChurnModels.fit(twins, horizons=["7day"], settings=TINY).holdout_scores(twins), "score"))
+    assert score == pytest.approx(0.5, abs=0.06)
+
+
+def test_the_number_of_cores_changes_no_score(spark, small_data, monkeypatch):
+    players, settings = table(spark, small_data, "players"), BoostingSettings(2, 3, rows_per_partition=60)
+
+    def scores_with(cores: int, settings: BoostingSettings) -> list[float]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models = ChurnModels.fit(players, LEAK_FREE_INPUTS, ["7day"], settings)
+        return column(models.holdout_scores(players), "score", "player_id")
+
+    assert scores_with(2, settings) == scores_with(64, settings) != scores_with(2, TINY)
+
+
+def test_no_fold_is_scored_by_a_model_that_saw_it(spark, monkeypatch):
+    def memorize(players, *_):
+        seen = F.col("player_id").isin(column(players, "player_id")).cast("double")
+        return SimpleNamespace(holdout_scores=lambda rows, keep: rows.withColumns({"score": seen, "churned": seen}))
+
+    monkeypatch.setattr(ChurnModels, "fit", memorize)
+    train = frame(spark, [player(n, churned_7day=n % 2) for n in range(30)], schema.PLAYERS)
+    assert column(selection.out_of_fold_scores(train), "score") == [0] * 30
+
+
+def test_very_deep_trees_score_as_in_mllib(spark, medium_data):
+    players = table(spark, medium_data, "players")
+    deep = BoostingSettings(trees=2, max_depth=18, min_leaf_rows=1, min_split_gain=0, max_bins=16)
+    models = ChurnModels.fit(players, LEAK_FREE_INPUTS, ["7day"], deep)
+    classifier = models.classifiers["7day"]
+    assert classifier.trees[0].depth == 18
+    vectors = with_vector(models.statistics.model_inputs(players, ["player_id"]), LEAK_FREE_INPUTS)
+    chance = vector_to_array("probability")[1].alias("churn_prob_7day")
+    theirs = classifier.transform(vectors).select("player_id", chance)
+    assert_same_rows(models.probabilities(players, ["player_id"]), theirs, tolerance=1e-12)
+
+
 def test_the_training_summary_follows_from_the_rows(spark, awkward_data):
     players = stored_table(awkward_data, "players").to_pandas()
     summary = records(modelling.train_churn_models(spark, awkward_data, TINY))
@@ -155,7 +212,8 @@ def test_training_on_one_class_is_refused(spark):
 
 
 def test_leak_free_models_still_learn(leak_free_scores):
-    assert 0.65 <= area(leak_free_scores, horizon="7day") < 0.95
+    for horizon in schema.HORIZONS:
+        assert 0.65 <= area(leak_free_scores, horizon=horizon) < 0.95
 
 
 def test_idle_days_and_row_order_change_no_leak_free_score(spark, small_data):
@@ -193,6 +251,26 @@ def test_scrambling_costs_quality_only_where_an_input_is_used(spark, medium_data
     assert max(drops.values()) > 0.01
 
 
+def test_an_effect_is_the_score_lost_with_the_typical_value(spark, medium_data, few_trees, leak_free_scores):
+    rows = modelling.explain_player_risk(spark, medium_data, few_trees).toArrow().to_pandas()
+    scores = {row["player_id"]: row["score"] for row in leak_free_scores if row["horizon"] == "7day"}
+    ranked = rows.sort_values(["player_id", "effect", "column_name"], ascending=[True, False, True])
+    assert ranked["place"].tolist() == list(range(1, 11)) * len(scores)
+    assert (rows["score"] == rows["player_id"].map(scores)).all()
+    assert set(rows.query("player_value == typical_value")["effect"]) == {0}
+
+    players, friends = stored_table(medium_data, "players").to_pandas(), rows.query("column_name == 'friend_count'")
+    (typical,) = set(friends["typical_value"])
+    assert typical == players.query("source_file == 'train'")["friend_count"].median()
+    models = ChurnModels.load(spark, modelling.saved_models(spark, medium_data, few_trees, LEAKING_INPUTS), ["7day"])
+    altered = rows_for(table(spark, medium_data, "players"), "test").withColumn("friend_count", F.lit(float(typical)))
+    rescored = records(models.holdout_scores(altered))
+    effects = {row["player_id"]: scores[row["player_id"]] - row["score"] for row in rescored}
+    assert dict(zip(friends["player_id"], friends["effect"], strict=True)) == effects
+    active, churned = rows.merge(players, on="player_id").groupby("churned_7day")["effect"].mean()
+    assert churned > active
+
+
 def test_donors_are_a_repeatable_permutation(spark):
     rows = spark.range(300).selectExpr("id", "id AS value")
     first, second = (
