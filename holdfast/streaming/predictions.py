@@ -9,8 +9,9 @@ from holdfast.functions.literals import rows_of, text
 from holdfast.functions.times import MICROS_PER_HOUR, utc_date, utc_hour
 from holdfast.operators.evaluation import MODEL_KEYS, confusion_counts, usable_scores, with_economics, with_quality
 from holdfast.operators.predictions import PREDICTION_ORDER, identified, usable_predictions
-from holdfast.plans.feature_tables import read_players
-from holdfast.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_to_tables, first_arrivals, upsert_into_table
+from holdfast.sources.players import read_labelled
+from holdfast.sources.workspace import reused
+from holdfast.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_to_table, first_arrivals, upsert_into_table
 
 LATEST_RISK = "latest_risk"
 HOURLY_RISK = "hourly_risk"
@@ -51,6 +52,18 @@ def track_hourly_risk(spark: SparkSession, source: str, output_folder: str, pace
     return upsert_into_table(hours, output_folder, HOURLY_RISK, keys, ["prediction_count"], pace)
 
 
+def action_flags(players: DataFrame) -> DataFrame:
+    """For each player and action, whether it applies ``always`` or ``only_if_likely``, laid out for joins by id."""
+    always, if_likely = risk.action_rules("false"), risk.action_rules("true")
+    flags = players.selectExpr(
+        "player_id",
+        *(f"{rule} AS always_{code}" for code, rule in always.items()),
+        *(f"{if_likely[code]} AND NOT ({rule}) AS only_if_likely_{code}" for code, rule in always.items()),
+    )
+    partitions = int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return flags.repartition(partitions, "player_id").sortWithinPartitions("player_id")
+
+
 def queue_actions(
     spark: SparkSession, source: str, players_path: str, output_folder: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -58,7 +71,7 @@ def queue_actions(
 
     A player's day has two signals at most: that there was a prediction, and that one made churn likely. Only the
     first of each is joined with the players, so a busy player cannot skew the join, and the second signal queues
-    just the actions that the first does not.
+    just the actions that the first does not. The players are read and shuffled once, however long the stream runs.
     """
     predictions = _predictions(spark, source, pace).where("player_id IS NOT NULL")
     signals = predictions.selectExpr(
@@ -66,14 +79,16 @@ def queue_actions(
         f"{utc_date('prediction_timestamp')} AS action_day",
         f"explode(if({risk.likely_to_churn('churn_prob_7day')}, array(false, true), array(false))) AS likely",
     )
-    always, if_likely = risk.action_rules("false"), risk.action_rules("true")
     actions = rows_of(
-        {"action_code": text(code), "is_new": f"if(likely, {if_likely[code]} AND NOT ({rule}), {rule})"}
-        for code, rule in always.items()
+        {"action_code": text(code), "is_new": f"if(likely, only_if_likely_{code}, always_{code})"}
+        for code in risk.action_rules("true")
     )
-    known = first_arrivals(signals, signals.columns).join(read_players(spark, players_path), "player_id")
-    queued = known.selectExpr("*", actions).where("is_new").select("player_id", "action_day", "action_code")
-    return append_to_tables({OUTBOX: queued}, output_folder, pace)[OUTBOX]
+    with reused(action_flags(read_labelled(spark, players_path))) as flags:
+        # Spark relies on the layout of a cache only once it has been filled.
+        flags.count()
+        known = first_arrivals(signals, signals.columns).join(flags, "player_id")
+        queued = known.selectExpr("*", actions).where("is_new").select("player_id", "action_day", "action_code")
+        return append_to_table(queued, output_folder, OUTBOX, pace)
 
 
 def track_campaign_metrics(

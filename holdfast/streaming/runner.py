@@ -1,7 +1,8 @@
-"""What the streams share: their pace, the removal of copies, and the two ways in which they store results."""
+"""What the streams share: their pace, the removal of copies, and the ways in which they store results."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.ordering import newest
 from holdfast.operators.upserts import KeyedTable
-from holdfast.session import set_if_unset
-from holdfast.sources.files import child
-from holdfast.sources.tables import local_table, read_table, read_table_stream
+from holdfast.session import concurrently, set_if_unset
+from holdfast.sources.files import child, exists
+from holdfast.sources.tables import local_table, read_back, read_table_stream, write_table
+from holdfast.sources.workspace import reused
 
 PROGRESS = "_progress"
+MICRO_BATCH = "micro_batch"
 
 # The ids seen so far grow without limit, so state lives on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -73,27 +76,48 @@ def _start(spark: SparkSession, writer: DataStreamWriter, progress_folder: str,
             spark.conf.unset(key)
 
 
-def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], output_folder: str, pace: Pace) -> None:
-    """Run queries together until all have ended. If one fails, or the caller is interrupted, all are stopped."""
-    queries = []
+def _run(spark: SparkSession, writer: DataStreamWriter, output_folder: str, name: str, pace: Pace) -> None:
+    """Run a query until it has ended. It is stopped if the caller is interrupted."""
+    query = _start(spark, writer, child(output_folder, PROGRESS, name), pace)
     try:
-        for name, writer in writers.items():
-            queries.append(_start(spark, writer, child(output_folder, PROGRESS, name), pace))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
-def append_to_tables(streams: dict[str, DataFrame], output_folder: str, pace: Pace) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet table of its name, exactly once, and return the tables when they end."""
-    spark = next(iter(streams.values())).sparkSession
-    paths = {name: child(output_folder, name) for name in streams}
-    writers = {name: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in streams.items()}
-    _run(spark, writers, output_folder, pace)
-    return {name: read_table(spark, paths[name], rows.schema.toNullable()) for name, rows in streams.items()}
+def append_to_table(rows: DataFrame, output_folder: str, name: str, pace: Pace) -> DataFrame:
+    """Append a stream to a Parquet table, exactly once, and return the table when it ends."""
+    spark, path = rows.sparkSession, child(output_folder, name)
+    _run(spark, rows.writeStream.format("parquet").option("path", path), output_folder, name, pace)
+    return read_back(spark, path, rows.schema.toNullable())
+
+
+def split_into_tables(
+    rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], output_folder: str, pace: Pace
+) -> dict[str, DataFrame]:
+    """Read a stream once, add what each function makes of it to the table of its name, and return the tables.
+
+    Every micro-batch is a partition of each table. A batch that is replayed after a stop writes the same partition
+    again, so no row is lost or repeated.
+    """
+    spark = rows.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        def write(name: str) -> None:
+            write_table(outputs[name](batch), child(output_folder, name, f"{MICRO_BATCH}={batch_id}"))
+
+        with reused(batch):
+            # The stream's state must be updated by one job, before the writes share its result.
+            batch.count()
+            concurrently(spark, *(partial(write, name) for name in outputs))
+
+    def table(name: str) -> DataFrame:
+        if exists(spark, child(output_folder, name)):
+            return spark.read.parquet(child(output_folder, name)).drop(MICRO_BATCH)
+        return outputs[name](local_table(spark, [], rows.schema))
+
+    _run(spark, rows.writeStream.foreachBatch(store), output_folder, "-".join(outputs), pace)
+    return {name: table(name) for name in outputs}
 
 
 def upsert_into_table(
@@ -117,6 +141,6 @@ def upsert_into_table(
     def store(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(prepare(newest(batch, keys, version)))
 
-    _run(spark, {name: rows.writeStream.outputMode("update").foreachBatch(store)}, output_folder, pace)
-    table.compact()
+    _run(spark, rows.writeStream.outputMode("update").foreachBatch(store), output_folder, name, pace)
+    table.clean_up()
     return table.read()

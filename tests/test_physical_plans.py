@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.scoring import predict
-from holdfast.operators import evaluation, features, preparation, sketches, splits
+from holdfast.operators import curves, evaluation, features, lookups, preparation, score_slices, sketches, splits
 from holdfast.operators.statistics import FeatureStatistics
 from holdfast.operators.validation import passing
 from holdfast.queries.catalog import table
 from holdfast.queries.registry import all_queries
 from holdfast.schema import MEASURES
 from holdfast.sources.tables import spread
-from tests.support import column, physical_plan
+from holdfast.sources.workspace import reused
+from holdfast.streaming.predictions import action_flags
+from tests.support import column, physical_plan, shuffled_rows
 
 SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
 
@@ -40,10 +42,32 @@ def test_a_table_with_enough_splits_is_not_spread(spark):
     assert spread(splits_enough) is splits_enough
 
 
-def test_the_number_of_sketches_follows_the_cores_and_not_the_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    estimates = sketches.approximate_quantiles(spark.range(5000, numPartitions=10 * cores), ["id"], {"median": 0.5})
-    assert f"Coalesce {4 * cores}\n" in physical_plan(estimates)
+def test_sketches_keep_the_splits_of_their_scan_and_merge_in_two_levels(spark):
+    estimates = sketches.approximate_quantiles(spark.range(400_000, numPartitions=40), ["id"], {"median": 0.5})
+    from_bundles, from_scan = shuffled_rows(estimates)
+    assert from_scan == 40 and from_bundles <= 3
+    assert estimates.first().median == pytest.approx(200_000, abs=400)
+
+
+@pytest.mark.parametrize("measure", [evaluation.roc_auc, curves.roc_curve, curves.best_campaign_threshold])
+def test_exact_curves_shuffle_the_scores_twice(spark, monkeypatch, measure):
+    monkeypatch.setattr(score_slices, "SLICE_SCORES", 1_000)
+    scores = spark.range(20_000, numPartitions=4).selectExpr("1 + id % 2 AS model", "id % 3 % 2 AS churned", "id / 2e4")
+    measured = measure(scores.toDF("model", "churned", "score"), ["model"])
+    assert len([rows for rows in shuffled_rows(measured) if rows > 2_000]) == 2
+
+
+def test_only_the_copies_of_wide_rows_are_shuffled(spark):
+    unique = lookups.without_copies(spark.range(1_010, numPartitions=2).selectExpr("id % 1000 AS id", "'wide'"), "id")
+    assert shuffled_rows(unique) == [20]
+    assert column(unique, "id", "id") == list(range(1_000))
+
+
+def test_cached_action_flags_are_joined_where_they_lie(spark, small_data, with_settings):
+    with reused(action_flags(table(spark, small_data, "players"))) as flags:
+        flags.count()
+        with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+        assert shuffled_rows(spark.range(7).selectExpr("string(id) AS player_id").join(flags, "player_id")) == [7]
 
 
 def test_scoring_never_shuffles_and_calls_python_once(spark, small_data, model_folder):

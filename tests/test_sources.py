@@ -58,6 +58,22 @@ def test_csv_that_contradicts_its_schema_is_an_error(spark, tmp_path, content):
         read_table(spark, str(tmp_path / "wrong.csv"), "id int, hours double").collect()
 
 
+def test_plain_csv_is_split_among_tasks_and_csv_with_line_breaks_is_not(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    for name, note, splits in [("plain.csv", '"a,""b"', True), ("broken_lines.csv", '"a\nb"', False)]:
+        (tmp_path / name).write_text("id,note\n" + "".join(f"{number},{note}\n" for number in range(1_000)))
+        table = read_table(spark, str(tmp_path / name), "id int, note string")
+        assert (table.rdd.getNumPartitions() > 1) == splits
+        assert column(table, "id", "id") == list(range(1_000))
+
+
+@pytest.mark.parametrize("name", ["table.csv", "table"])
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path, name):
+    write_table(spark.range(3), str(tmp_path / name))
+    with pytest.raises(ValueError, match="lacks the columns hours"):
+        read_table(spark, str(tmp_path / name), "id long, hours double")
+
+
 def test_a_missing_or_cut_off_note_reads_as_empty(spark, tmp_path):
     note = tmp_path / "note.json"
     assert files.read_note(spark, str(note)) == {}
@@ -106,10 +122,23 @@ def test_a_write_without_its_marker_leaves_the_table_as_it_was(spark, tmp_path,
 
 
 def test_compaction_removes_only_parts_of_its_own_run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_PENDING_CHANGES", 1)
+    monkeypatch.setattr(upserts, "COMPACTION_SHARE", 0)
     KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], ["version"]).upsert(changes(spark, ("0", 1, "earlier run")))
     table = KeyedTable.open(spark, str(tmp_path))
-    for number in range(1, 7):
+    for number in range(1, 4):
         table.upsert(changes(spark, (str(number), 1, "this run")))
     assert [int(name[:12]) for name in files.list_names(spark, str(tmp_path))] == [1, 5, 6, 7]
-    assert column(table.read(), "id", "id") == list("0123456")
+    assert table.clean_up() == [str(tmp_path / "000000000001-snapshot")]
+    assert [int(name[:12]) for name in files.list_names(spark, str(tmp_path))] == [1, 7]
+    assert column(table.read(), "id", "id") == list("0123")
+
+
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PENDING_CHANGES", 2)
+    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], ["version"])
+    table.upsert(changes(spark, *((f"{number:02}", 1, "old") for number in range(20))))
+    for number in range(6):
+        table.upsert(changes(spark, (f"{number:02}", 2, "new")))
+    table.clean_up()
+    assert [name[13:] for name in files.list_names(spark, str(tmp_path))] == ["snapshot", "merged", "changes"]
+    assert column(table.read(), "value", "id") == ["new"] * 6 + ["old"] * 14

@@ -11,7 +11,7 @@ from holdfast.queries import streams_sql
 from holdfast.queries.catalog import REPORTING_TIME
 from holdfast.queries.features import training_statistics
 from holdfast.streaming import predictions, requests
-from holdfast.streaming.runner import PROGRESS, Pace
+from holdfast.streaming.runner import MICRO_BATCH, PROGRESS, Pace
 from tests.support import assert_same_rows, run_sql, stored_table
 
 FILE_BY_FILE = Pace(bytes_per_core=1)
@@ -76,7 +76,20 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_data, model_folder, t
     source = f"{awkward_data}/score_requests.parquet"
     at_once = scoring.score_requests(spark, source, output_folder=str(tmp_path / "batch"), **arguments)
     assert_same_rows(streamed, at_once, tolerance=0)
-    assert_same_rows(*(spark.read.parquet(str(tmp_path / run / scoring.QUARANTINE)) for run in ("output", "batch")))
+    quarantines = (spark.read.parquet(str(tmp_path / run / scoring.QUARANTINE)) for run in ("output", "batch"))
+    assert_same_rows(*(quarantine.drop(MICRO_BATCH) for quarantine in quarantines))
+    assert len(list(tmp_path.glob(f"output/{PROGRESS}/*/sources/*"))) == 1
+    assert len(list(tmp_path.glob(f"output/{PROGRESS}/*/state/*"))) == 1
+
+
+def test_a_delivery_of_one_row_writes_no_snapshot(spark, small_data, tmp_path):
+    log, inbox = stored_table(small_data, "prediction_log"), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, rows in {"all.parquet": log, "one.parquet": log.slice(0, 1)}.items():
+        pq.write_table(rows, inbox / name)
+        latest = predictions.track_latest_risk(spark, str(inbox), str(tmp_path))
+    assert len(list(tmp_path.glob(f"{predictions.LATEST_RISK}/*-snapshot"))) == 1
+    assert_same_rows(latest, run_sql(streams_sql.STREAM_LATEST_RISK, small_data))
 
 
 def test_the_scoring_stream_does_not_start_without_models(spark, tmp_path):
