@@ -5,7 +5,6 @@ compared, and the later occurrences are cut out of the texts.
 """
 
 import itertools
-import math
 from functools import partial
 
 import numpy as np
@@ -23,8 +22,6 @@ from holdfast.llm.suffix_sampling import Windows
 from holdfast.sources.workspace import scratch_folder
 
 GROUP_STRETCHES = 4_096
-# A frequent prefix reaches its shard once per piece of text, so the size of a batch bounds what one task receives.
-BATCH_BYTES = 2**39
 _COMPARED_BYTES = 2**19
 
 
@@ -53,8 +50,8 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, length: int, store: St
     stretch = f"struct(prefix_hash, {part} AS part, isnotnull(size) AS is_split, start, end)"
     wanted = join_salted(unsettled, crowded, "prefix_hash", "doc_id, start", "left").groupBy("doc_id")
     stretches = (
-        texts.join(wanted.agg(F.expr(f"collect_set({stretch}) AS stretches")), "doc_id")
-        .selectExpr("doc_id", "inline(transform(stretches, s -> struct(s, substr(text, s.start + 1, s.end - s.start))))")
+        texts.join(wanted.agg(F.expr(f"collect_set({stretch}) AS wanted")), "doc_id")
+        .selectExpr("doc_id", "inline(transform(wanted, s -> struct(s, substr(text, s.start + 1, s.end - s.start))))")
         .toDF("doc_id", "stretch", "text")
         .select("doc_id", "stretch.*", "text")
     )
@@ -112,7 +109,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
     """Cut out each byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings never cross
-    documents, may overlap, and are judged on the input. The corpus is indexed in at least ``batches`` ranges of ids,
+    documents, may overlap, and are judged on the input. The corpus is indexed in ``batches`` ranges of ids,
     which bounds the shuffle on disk and does not affect the result.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` and ``kept_bytes``, which may have
@@ -120,7 +117,6 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    batches = max(batches, math.ceil(corpus_bytes / BATCH_BYTES))
     shards = max(shards_for(corpus_bytes, length), spark.sparkContext.defaultParallelism)
     index = SuffixLevels.create(spark, scratch_folder(spark, "suffixes"), length, shards)
     last_id = f"percentile_approx(doc_id, array({', '.join(f'{n / batches}D' for n in range(1, batches + 1))}))"

@@ -11,7 +11,6 @@ are recorded as *matches*: every occurrence of a repeated window lies in one.
 
 import math
 import uuid
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_rows, flat_bytes, run_starts
-from holdfast.llm.batches import Batches, text_chunks, texts_of
-from holdfast.llm.staging import releasing_shuffles
+from holdfast.llm.batches import texts_of
+from holdfast.llm.joins import group_sizes, join_salted
+from holdfast.llm.staging import releasing_shuffles, stored
 from holdfast.llm.suffix_sampling import SUFFIX_SCHEMA, prefix_depth, sample_suffixes
 from holdfast.sources.files import OwnedFolder, child, list_names, read_note, write_note
 from holdfast.sources.tables import local_table
@@ -30,7 +30,10 @@ from holdfast.sources.tables import local_table
 SUFFIXES_PER_SHARD = 250_000
 
 _PLACE = ("doc_id", "start", "end")
-_PART_SCHEMAS = {"level": "shard long, suffixes binary", "matches": "prefix_hash long, doc_id long, start long, end long"}
+_PART_SCHEMAS = {
+    "level": "shard long, suffixes binary",
+    "matches": "prefix_hash long, doc_id long, start long, end long",
+}
 
 
 def shards_for(corpus_bytes: int, length: int) -> int:
@@ -124,19 +127,15 @@ class SuffixLevels:
         return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)
 
     def _scan_and_merge(self, texts: DataFrame, due: list[str], staying: list[str]) -> DataFrame:
-        length = self.length
-
-        def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                yield from sample_suffixes(chunk, length)
-
-        # Only one suffix per prefix and piece of text goes to the prefix's shard. The others are matches already.
+        # Only a few suffixes per prefix and task go to the prefix's shard. The others are matches already.
         shard = f"pmod(if(is_first, xxhash64(prefix), xxhash64(doc_id, start)), {self._state['shards']}) AS shard"
-        sampled = texts.mapInArrow(sample, SUFFIX_SCHEMA).selectExpr("*", shard)
+        # Which ones those are depends on the order of the texts, and a retried task must make the same choice.
+        ordered = texts.sortWithinPartitions("doc_id")
+        sampled = ordered.mapInArrow(partial(sample_suffixes, self.length), SUFFIX_SCHEMA).selectExpr("*", shard)
         levels = self._read("level", due).selectExpr("*", "true AS is_due")
         levels = levels.union(self._read("level", staying).selectExpr("*", "false"))
         advanced = sampled.groupBy("shard").cogroup(levels.groupBy("shard")).applyInArrow(
-            partial(_advance_shard, prefix_depth(length)),
+            partial(_advance_shard, prefix_depth(self.length)),
             "prefix binary, doc_id long, start long, end long, shard long, suffixes binary",
         )
         return advanced.selectExpr(
@@ -183,4 +182,6 @@ class SuffixLevels:
         if from_id is None:
             return matches
         recent, earlier = matches.where(F.col("doc_id") >= from_id), matches.where(F.col("doc_id") < from_id)
-        return recent.unionByName(earlier.join(recent.select("prefix_hash").distinct(), "prefix_hash", "semi"))
+        prefixes = group_sizes(matches, "prefix_hash", "max(doc_id) AS last_id")
+        touched = stored(prefixes.where(F.col("last_id") >= from_id))
+        return recent.union(join_salted(earlier, touched, "prefix_hash", "doc_id, start").select(recent.columns))

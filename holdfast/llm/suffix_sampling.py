@@ -6,7 +6,7 @@ alike and become neighbours in the array. Consecutive windows mostly choose the
 its *stretch*.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from holdfast.llm.arrays import binary_rows, flat_bytes, merge_spans, offsets_of, ranges, row_codes, run_starts
 
 PIECE_BYTES = 2**18
+REMEMBERED_PREFIXES = 2**19
 
-# ``is_first``: the suffix stands for its prefix in this piece of text. ``is_shared``: another one has that prefix too.
+# ``is_first``: the suffix stands for its prefix in the array. ``is_shared``: another one is known to have that prefix.
 # A row without a prefix is a stretch already known to repeat earlier text.
 SUFFIX_SCHEMA = "prefix binary, doc_id long, start long, end long, is_first boolean, is_shared boolean"
 
@@ -62,7 +63,29 @@ class Windows:
         self.is_repeat = order > earliest[codes]
 
 
-def _sample_piece(data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+class _RecentPrefixes:
+    """A task's memory of the prefixes that it has sent to the array, so that a frequent one goes only a few times.
+
+    Sending two is enough for the array to see that the prefix is shared. Forgetting one merely sends it again.
+    """
+
+    def __init__(self, depth: int):
+        self._weights = np.random.default_rng(0).integers(0, 2**32, depth, np.uint32)
+        self._prefixes = np.zeros(REMEMBERED_PREFIXES, f"S{depth}")
+        self._times = np.zeros(REMEMBERED_PREFIXES, np.uint8)
+
+    def are_due(self, prefixes: np.ndarray) -> np.ndarray:
+        """Which of these distinct prefixes have yet to be sent twice. They then count as sent."""
+        slots, texts = prefixes @ self._weights % len(self._times), prefixes.view(self._prefixes.dtype).ravel()
+        times = self._times[slots] * (self._prefixes[slots] == texts)
+        slots, kept = np.unique(slots, return_index=True)
+        self._prefixes[slots], self._times[slots] = texts[kept], np.minimum(times[kept] + 1, 2)
+        return times < 2
+
+
+def _sample_piece(
+    data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, length: int, recent: _RecentPrefixes
+) -> Iterator[pa.RecordBatch]:
     """Stretches that repeat text of the same piece are settled here, so that periodic text costs a few rows."""
     chosen = _chosen_suffixes(data, length)
     crossing = np.clip([bounds - length + 1, bounds], 0, len(chosen))
@@ -85,14 +108,19 @@ def _sample_piece(data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, len
 
     rest = pa.record_batch({"prefix": binary_rows(prefixes), **columns}).filter(~is_settled)
     codes, is_first = codes[~is_settled], np.zeros(len(rest), bool)
-    is_first[np.unique(codes, return_index=True)[1]] = True
-    is_shared = np.bincount(codes)[codes] > 1
+    firsts = np.unique(codes, return_index=True)[1]
+    is_first[firsts] = recent.are_due(prefixes[~is_settled][firsts])
+    is_shared = ~is_first | (np.bincount(codes)[codes] > 1)
     yield rest.append_column("is_first", pa.array(is_first)).append_column("is_shared", pa.array(is_shared))
 
 
-def sample_suffixes(chunk: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SUFFIX_SCHEMA`` whose stretches hold each window of these texts once. Long texts go in pieces."""
-    data, bounds = flat_bytes(chunk["text"])
-    for first in range(0, len(data) - length + 1, PIECE_BYTES):
-        piece = data[first : first + PIECE_BYTES + length - 1]
-        yield from _sample_piece(piece, bounds - first, chunk["doc_id"].to_numpy(), length)
+def sample_suffixes(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SUFFIX_SCHEMA`` whose stretches hold each window of a task's texts once. Long texts go in pieces."""
+    recent = _RecentPrefixes(prefix_depth(length))
+    for batch in batches:
+        data, bounds = flat_bytes(batch["text"])
+        doc_ids = batch["doc_id"].to_numpy()
+        for start in range(0, len(data) - length + 1, PIECE_BYTES):
+            piece = data[start : start + PIECE_BYTES + length - 1]
+            first, end = np.searchsorted(bounds, [start, start + len(piece)], "right") - [1, 0]
+            yield from _sample_piece(piece, bounds[first:end] - start, doc_ids[first:end], length, recent)

@@ -14,6 +14,7 @@ def tiny_limits(monkeypatch, with_settings):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 8)
     monkeypatch.setattr(repeated_passages, "GROUP_STRETCHES", 2)
     monkeypatch.setattr(suffix_sampling, "PIECE_BYTES", 257)
+    monkeypatch.setattr(suffix_sampling, "REMEMBERED_PREFIXES", 31)
     with_settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,10 +1,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from holdfast.llm import queries
+from holdfast.llm import queries, suffix_sampling
 from holdfast.llm.repeated_passages import remove_indexed_repeats, remove_repeats
 from holdfast.llm.suffix_levels import SuffixLevels
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, no_documents, prose
@@ -52,6 +54,17 @@ def test_very_long_texts_and_large_ids(spark):
     assert by_id(remove_repeats(documents(spark, texts))) == by_brute_force(texts, 100)
 
 
+def test_a_task_sends_a_frequent_prefix_to_the_array_only_twice(monkeypatch):
+    monkeypatch.setattr(suffix_sampling, "PIECE_BYTES", 500)
+    rng = random.Random(2)
+    passage = prose(rng, 40)
+    texts = [f"{prose(rng, 80, 'cc')} {passage}".encode() for _ in range(50)]
+    sampled = suffix_sampling.sample_suffixes(100, [pa.record_batch({"doc_id": range(50), "text": texts})])
+    rows = pa.Table.from_batches(sampled).to_pylist()
+    assert max(Counter(row["prefix"] for row in rows).values()) >= 50
+    assert max(Counter(row["prefix"] for row in rows if row["is_first"]).values()) == 2
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_path):
     texts = dict(enumerate(repetitive_texts(100).values()))
     rows, index, sizes = documents(spark, texts), SuffixLevels.create(spark, str(tmp_path), 100, shards=3), []
