@@ -40,19 +40,6 @@ def map_texts(
     return texts.mapInArrow(lambda batches: map(function, text_chunks(batches, chunk_bytes)), schema)
 
 
-def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
-    """Join small batches until they have ``rows`` rows."""
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.concat_batches(held)
-            held, count = [], 0
-    if count:
-        yield pa.concat_batches(held)
-
-
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,27 +6,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.llm.arrays import smallest_reachable
-from holdfast.llm.batches import Batches, gathered
+from holdfast.llm.batches import Batches
 from holdfast.llm.joins import group_sizes, join_salted
 from holdfast.llm.staging import Store
 
 CHUNK_LINKS = 500_000
 
 
+def _chunks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Chunks overlap by one link, so that the neighbours of a node at a chunk's edge still get tied together."""
+    held = []
+    for batch in batches:
+        if sum(map(len, held)) >= size:
+            yield pa.concat_batches(held)
+            held = [held[-1][-1:]]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _small_stars(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest node that their chunk of links reaches.
 
-    Doing so before the shuffle too leaves a node one link per chunk, however many it had.
+    Doing so before the shuffle too leaves a node one link per chunk, however many it had. The links are sorted first,
+    so that a retried task forms the same chunks and sends the same rows.
     """
     chunk_links, schema = CHUNK_LINKS, "node long, parent long"
 
     def contract(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in gathered(batches, chunk_links):
+        for chunk in _chunks(batches, chunk_links):
             nodes, parents = smallest_reachable(chunk[0].to_numpy(), chunk[1].to_numpy())
             yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
-    by_node = links.mapInArrow(contract, schema).repartition("node").sortWithinPartitions("node")
-    return by_node.mapInArrow(contract, schema)
+    thinned = links.sortWithinPartitions(*links.columns).mapInArrow(contract, schema)
+    return thinned.repartition("node").sortWithinPartitions("node").mapInArrow(contract, schema)
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
