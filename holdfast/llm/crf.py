@@ -5,11 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.arrays import flat_bytes, offsets_of, owners, scramble
+from holdfast.llm.arrays import flat_bytes, offsets_of, owners, portions, scramble
 from holdfast.llm.words import Words
 
 FEATURE_BITS = 16
 LEXICON_WORDS = 100
+# Words in a training batch times the number of labels.
+BATCH_CELLS = 2**21
 
 _BOUNDARY = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -109,6 +111,24 @@ class WordFeatures:
         return np.stack([np.bincount(features, values[holders], 2**FEATURE_BITS) for values in by_word.T], axis=1)
 
 
+class _TrainingBatch:
+    """Some consecutive chains with their labels."""
+
+    def __init__(self, chains: Words, labels: np.ndarray, lexicon: Lexicon, first: int, end: int):
+        offsets = chains.offsets[first : end + 1]
+        used, self._codes = np.unique(chains.codes[offsets[0] : offsets[-1]], return_inverse=True)
+        self._labels, self._offsets = labels[offsets[0] : offsets[-1]], offsets - offsets[0]
+        self._features = WordFeatures(Words(chains.vocabulary.take(used), self._codes, self._offsets), lexicon)
+        self._later = np.setdiff1d(np.arange(len(self._codes)), self._offsets)
+
+    def gradient(self, transitions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Observed less expected counts, of the transitions and then of the features."""
+        marginals, pairs = forward_backward(self._features.scores(weights)[self._codes], self._offsets, transitions)
+        truth = np.eye(len(transitions), dtype=np.float32)[self._labels]
+        by_word = np.stack([np.bincount(self._codes, error) for error in (truth - marginals).T], axis=1)
+        return np.vstack([truth[self._later - 1].T @ truth[self._later] - pairs, self._features.totals(by_word)])
+
+
 @dataclass(frozen=True)
 class WordCrf:
     """Weights of features and of transitions. Its size depends on the number of labels alone."""
@@ -118,18 +138,15 @@ class WordCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chains: Words, labels: np.ndarray, steps: int = 40, rate: float = 0.2, ridge: float = 5) -> "WordCrf":
+    def fit(cls, chains: Words, labels: np.ndarray, epochs: int = 40, rate: float = 0.2, ridge: float = 5) -> "WordCrf":
         """Maximise the conditional likelihood of the labels, with a ridge penalty, by AdaGrad."""
         lexicon, count = Lexicon.of(chains, labels), labels.max() + 1
-        features, truth = WordFeatures(chains, lexicon), np.eye(count, dtype=np.float32)[labels]
-        later = np.setdiff1d(np.arange(len(labels)), chains.offsets)
-        true_pairs = truth[later - 1].T @ truth[later]
+        parts = portions(chains.offsets, BATCH_CELLS // count)
+        batches = [_TrainingBatch(chains, labels, lexicon, first, end) for first, end in parts]
         parameters = np.zeros((count + 2**FEATURE_BITS, count), np.float32)
         transitions, weights, squares = parameters[:count], parameters[count:], np.ones_like(parameters)
-        for _ in range(steps):
-            marginals, pairs = forward_backward(features.scores(weights)[chains.codes], chains.offsets, transitions)
-            by_word = np.stack([np.bincount(chains.codes, error) for error in (truth - marginals).T], axis=1)
-            gradient = np.vstack([true_pairs - pairs, features.totals(by_word)]) - ridge * parameters
+        for batch in batches * epochs:
+            gradient = batch.gradient(transitions, weights) - ridge / len(batches) * parameters
             squares += gradient**2
             parameters += rate * gradient / np.sqrt(squares)
         return cls(lexicon, weights, transitions)

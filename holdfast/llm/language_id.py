@@ -58,6 +58,10 @@ class LanguageModel:
         )
 
 
+def _with_letters(documents: DataFrame) -> DataFrame:
+    return documents.where(F.col("doc_id").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+
+
 def _first_per_language(rows: DataFrame, order: str, count: int) -> DataFrame:
     """Up to a thousand, Spark applies such a limit in every task before the shuffle, so no language is a hot key."""
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY lang ORDER BY {order}) AS place")
@@ -72,7 +76,7 @@ def fit_language_model(
     The passages have about 100 characters and come from anywhere in the sampled documents. Rows without a language or
     a letter teach nothing. More than ``MOST_LANGUAGES`` different labels are refused.
     """
-    usable = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(_HAS_LETTER))
+    usable = _with_letters(documents).where("lang IS NOT NULL")
     chosen = stored(_first_per_language(usable.select("doc_id", "lang"), "xxhash64(doc_id)", documents_per_language))
     if chosen.select("lang").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
@@ -110,7 +114,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, in which one of ``languages`` (by default, any learned one) reaches ``min_score``."""
+    """The rows, unchanged, in which one of ``languages`` (by default, any learned one) reaches ``min_score``.
+
+    A model that learned nothing cannot judge, so by default it rejects only the texts without a letter.
+    """
+    if model.field is None and languages is None:
+        return _with_letters(documents)
     wanted = F.col("lang_pred").isin(list(model.languages) if languages is None else languages)
     rejected = identify_languages(documents, model).where(~wanted | (F.col("score") < min_score))
     return without(documents, stored(rejected.select("doc_id")))

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.llm import language_id, queries
+from holdfast.llm import crf, language_id, queries
 from holdfast.llm.crf import forward_backward
 from holdfast.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, is_held_out, no_documents, prose, rewritten
@@ -41,7 +41,8 @@ def test_forward_backward_matches_a_sum_over_all_labellings():
 def test_the_model_learns_to_stay_in_a_language_whatever_the_partitioning(labelled, model):
     assert model.languages == tuple(SYLLABLES)
     assert model.field.transitions.argmax(axis=1).tolist() == [0, 1, 2]
-    assert np.array_equal(fit_language_model(labelled.union(labelled).repartition(7)).field.weights, model.field.weights)
+    again = fit_language_model(labelled.union(labelled).repartition(7))
+    assert np.array_equal(again.field.weights, model.field.weights)
 
 
 def test_the_words_of_a_switching_text_are_labelled(spark, model):
@@ -53,6 +54,12 @@ def test_the_words_of_a_switching_text_are_labelled(spark, model):
     assert found["lang_pred"] == "bb" and 0.5 < found["score"] < 0.75
 
 
+def test_a_sample_too_large_for_one_step_is_learned_in_batches(labelled, monkeypatch):
+    monkeypatch.setattr(crf, "BATCH_CELLS", 5_000)
+    found = identify_languages(labelled.where("doc_id < 90"), fit_language_model(labelled))
+    assert column(found, "lang_pred", "doc_id") == [*SYLLABLES] * 30
+
+
 def test_a_very_long_text_is_judged_whole(spark, model):
     rng = random.Random(3)
     texts = {1: f"{prose(rng, 20_000)} {prose(rng, 40_000, 'cc')}", 2: "sch" * 100_000}
@@ -83,6 +90,7 @@ def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, model):
 def test_without_anything_to_learn_from_every_text_is_undetermined(spark, model):
     ignorant = fit_language_model(no_documents(spark))
     assert column(identify_languages(documents(spark, {1: "some words"}), ignorant), "lang_pred") == ["und"]
+    assert column(keep_identified(documents(spark, {1: "some words", 2: "12"}), ignorant), "doc_id") == [1]
     assert identify_languages(no_documents(spark), model).collect() == []
 
 
