@@ -98,14 +98,12 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, revisit_
     )
     rows = rows.selectExpr("*", f"{_ADDRESS} AS address")
     responses = _store_payloads(rows, folder).drop("payload").where("size > 1")
-    measured = rows.selectExpr("position", "url", "address", "length(payload) AS payload_bytes", "sha1(payload) AS sha1")
+    measured = rows.selectExpr("* EXCEPT (payload)", "length(payload) AS payload_bytes", "sha1(payload) AS sha1")
     typed = join_salted(measured.distinct(), responses, "address", "position", "left").selectExpr(
         "*", f"position = nvl(last_position, position) OR payload_bytes < {int(revisit_from_bytes)} AS holds_payload"
     )
-    headers = typed.select(
-        F.lit("pages").alias("origin"), "position", _page_header(captured_at).alias("header"), "address", "holds_payload"
-    )
-    write_new(headers, child(folder, "headers"))
+    headers = typed.withColumns({"origin": F.lit("pages"), "header": _page_header(captured_at)})
+    write_new(headers.select("origin", "position", "header", "address", "holds_payload"), child(folder, "headers"))
     return WebArchive(pages.sparkSession, folder)
 
 

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = ("size", "start", "score", "kept", "component_id", "label", "shard", "topic", "spans", "_salt")
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "!?!", "12 34", "nul\x00byte", "ÄÖÜ İ ẞ é 日本語 🙂", "A b C d"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "!?!", "12 34", "nul\x00byte", "ÄÖÜ İ ẞ e\u0301 日本語\u00a0🙂", "A b C d"]
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "nu", "ta", "ke", "su", "ra"],

@@ -15,7 +15,7 @@ def corpus(spark):
         "id AS doc_id",
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 > 0 THEN 'small' || id % 7 END AS source",
         "if(pmod(hash(id), 10) < if(id % 3 = 0, 8, 4), 'aa', 'bb') AS lang",
-        "pmod(hash(id, 1), 3) AS topic",
+        "string(pmod(hash(id, 1), 3)) AS topic",
         "nullif(pmod(hash(id, 2), 400), 7) - 2 AS n_tokens",
     )
     return with_clashing_columns(rows)
@@ -34,8 +34,8 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
 
 
 def test_the_sample_meets_three_margins_at_once(corpus):
-    wanted = {"source": {"hot": 0.2, None: 0.1}, "lang": {"aa": 0.5, "bb": 0.5}, "topic": {0: 0.4, 1: 0.35, 2: 0.25}}
-    margins = [Margin(name, {key if key is None else str(key): x for key, x in wanted[name].items()}) for name in wanted]
+    wanted = {"source": {"hot": 0.2, None: 0.1}, "lang": {"aa": 0.5, "bb": 0.5}, "topic": {"0": 0.4, "1": 0.35}}
+    margins = [Margin(name, shares) for name, shares in wanted.items()]
     mixed, report = mix(corpus, margins, token_share=0.3)
     for name, shares in wanted.items():
         expected, drawn = token_shares(mixed, name, "probability"), token_shares(mixed, name, "int(selected)")

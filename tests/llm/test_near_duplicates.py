@@ -61,8 +61,8 @@ def test_groups_match_brute_force(spark, any_limits):
     for _ in range(12):
         drifting.append(edited(rng, drifting[-1], 1))
     numbered = [f"w{n}" for n in range(24)]
-    at_and_below_threshold = [" ".join(numbered), " ".join(numbered[:21]), " ".join(numbered[4:])]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a  B\nc D", "äöü", *drifting, long, edited(rng, long, 50), *at_and_below_threshold]
+    on_the_edge = [" ".join(numbered), " ".join(numbered[:21]), " ".join(numbered[4:])]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a  B\nc D", "äöü", *drifting, long, edited(rng, long, 50), *on_the_edge]
     texts += [base] * 15 + [edited(rng, base, rng.randint(1, 4)) for _ in range(50)]
     texts = dict(zip(rng.sample(range(-50, 500), len(texts)), texts))
     rows = documents(spark, texts)

@@ -40,7 +40,7 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, largest):
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 50)
     by_word, whole = WordEncoder(definition(WORD_BPE)), TextEncoder(definition(WORD_BPE))
-    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "́", "'s", "Σ", "<|endoftext|>", " "])
+    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "\u2003"])
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(tricky | st.text(max_size=4)).map("".join), min_size=1))

@@ -78,5 +78,6 @@ def test_empty_tables(spark):
 
 
 def test_the_query_follows_the_listed_rules_and_finds_none_in_labels_that_urls_do_not_explain(spark, medium_data):
-    expected = {row["page_id"]: listed_by_brute_force(row["url"]) for row in stored_table(medium_data, "pages").to_pylist()}
+    rows = stored_table(medium_data, "pages").to_pylist()
+    expected = {row["page_id"]: listed_by_brute_force(row["url"]) for row in rows}
     assert by_id(queries.url_verdicts(spark, medium_data).drop("mined_rule", "confidence")) == expected

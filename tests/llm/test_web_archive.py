@@ -63,7 +63,7 @@ def test_pages_become_well_formed_responses_and_revisits(spark, tmp_path, any_li
         assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-@pytest.mark.parametrize(("payload", "kept", "problem"), [("X'00'", "true", "damaged"), ("payload", "false", "missing")])
+@pytest.mark.parametrize(("payload", "kept", "problem"), [("X''", "true", "damaged"), ("payload", "false", "missing")])
 def test_a_damaged_or_missing_payload_is_an_error(spark, tmp_path, payload, kept, problem):
     archive_pages(frame(spark, [{"page_id": 1, "html": "whole"}], PAGES), str(tmp_path / "whole"), at(3, 1))
     shutil.copytree(tmp_path / "whole" / "headers", tmp_path / "headers")
