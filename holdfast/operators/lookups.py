@@ -51,15 +51,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Up to ``HOT_KEYS`` keys that a sample shows to be the most frequent, ready to be broadcast."""
+    sampled = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    frequent = sampled.where(f"_rows >= {HOT_SAMPLED_ROWS}").orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    return _broadcast_if_small(frequent.select(*keys))
+
+
 def join_skewed(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table of any size, with few rows per key, to rows among which a key may be hot.
 
-    A sample of the rows shows the ``HOT_KEYS`` most frequent keys. Their part of the table is broadcast if it proves
-    small, so their rows stay where they are. Which keys those are has no effect on the result.
+    The part of the table for the ``frequent_keys`` is broadcast if it proves small, so their rows stay where they are.
+    Which keys those are has no effect on the result.
     """
-    sampled = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    frequent = sampled.where(f"_rows >= {HOT_SAMPLED_ROWS}").orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    hot_keys = _broadcast_if_small(frequent.select(*keys))
+    hot_keys = frequent_keys(rows, keys)
     if hot_keys.isEmpty():
         return join_groups(rows, groups, keys, how)
     hot_groups = _broadcast_if_small(join_groups(groups, hot_keys, keys, "semi"))

@@ -10,8 +10,8 @@ from holdfast.functions import risk
 from holdfast.functions.economics import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.numbers import is_probability, probability
 from holdfast.functions.times import MICROS_PER_HOUR
-from holdfast.operators.lookups import join_skewed
-from holdfast.operators.ordering import along_order, newest
+from holdfast.operators.lookups import frequent_keys, join_groups, join_skewed
+from holdfast.operators.ordering import along_order, newest, over
 
 # Of a player's predictions, the one with the greatest of these is the newest.
 PREDICTION_ORDER = ("prediction_timestamp", "prediction_id")
@@ -70,13 +70,20 @@ def campaign_targets(log: DataFrame, players: DataFrame, campaign: Campaign = ST
 
 
 def risk_transitions(log: DataFrame) -> DataFrame:
-    """How often, and after how long, a player's next prediction has each level, given the level of this one."""
+    """How often, and after how long, a player's next prediction has each level, given the level of this one.
+
+    Most histories are short enough for a plain window, after a single shuffle. Only the busiest are cut into slices.
+    """
     history = identified(usable_predictions(log)).selectExpr(
         "player_id", "unix_micros(prediction_timestamp) AS moment", "prediction_id", "risk_level"
     )
-    neighbours = along_order(
-        history.distinct(), ["player_id", "moment", "prediction_id"], ahead=["player_id", "moment", "risk_level"]
-    )
+    busy_players, ahead = frequent_keys(history, ["player_id"]), ["player_id", "moment", "risk_level"]
+    busy, others = (join_groups(history, busy_players, ["player_id"], how) for how in ("semi", "anti"))
+    following = (f"lead({name}) {over(['player_id'], 'moment, prediction_id')} AS next_{name}" for name in ahead)
+    neighbours = others.repartition("player_id").distinct().selectExpr("*", *following)
+    if not busy_players.isEmpty():
+        sliced = along_order(busy.distinct(), ["player_id", "moment", "prediction_id"], ahead=ahead)
+        neighbours = neighbours.unionByName(sliced.drop("place"))
     moves = neighbours.where("next_player_id = player_id").selectExpr(
         "risk_level AS from_level", "next_risk_level AS to_level", f"(next_moment - moment) / {MICROS_PER_HOUR} AS gap"
     )
