@@ -1,5 +1,6 @@
 """The corpus operators with their production settings, over a folder that holds each table as ``<name>.parquet``."""
 
+import logging
 import os
 from datetime import UTC, datetime
 
@@ -43,16 +44,21 @@ LISTED_RULES = (
 # The pages carry no time of their own.
 CAPTURE_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 
+_log = logging.getLogger(__name__)
+
 
 def corpus_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     """One of the tables."""
     return read_table(spark, child(data_folder, f"{name}.parquet"))
 
 
-def tokenize_and_audit(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Write token shards to the shared folder, and from the files give each document's place and checksum."""
+def tokenize_and_audit(
+    documents: DataFrame, folder: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Write token shards, by default to the shared folder, and read back each document's place and checksum."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = scratch_folder(documents.sparkSession, "tokens")
+    folder = folder or scratch_folder(documents.sparkSession, "tokens")
+    _log.info("writing token shards to %s", folder)
     shards = write_token_shards(documents, folder, tokenizer_file, END_ID, word_by_word=True)
     return shards.documents("crc32(token_bytes) AS ids_crc32")
 

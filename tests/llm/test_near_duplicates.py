@@ -46,6 +46,22 @@ def test_the_likeliest_similarity_is_near_the_true_one(first_end, second_start):
     assert likelihood.may_reach(0.85)[0] == (similarity >= 0.85)
 
 
+@pytest.mark.parametrize("union", [20, 200])
+def test_bands_and_likelihood_recall_pairs_right_at_the_threshold(union):
+    rule, pairs, apart = Resemblance(0.85), 5_000, union // 20
+    elements = np.random.default_rng(3).integers(0, 2**64, (pairs, union), np.uint64)
+    sides = elements[:, apart:], elements[:, : -2 * apart]
+    first, second = (
+        set_sketch.sketch(side.ravel(), side.shape[1] * np.arange(pairs + 1), rule.bands * rule.band_registers)
+        for side in sides
+    )
+    equal_bands = (first == second).reshape(pairs, rule.bands, -1).all(axis=2)
+    assert equal_bands.mean() == pytest.approx(0.85**rule.band_registers, abs=0.01)
+    assert equal_bands.any(axis=1).all()
+    sizes = (np.full(pairs, side.shape[1]) for side in sides)
+    assert set_sketch.JointLikelihood(first, second, *sizes).may_reach(0.85).all()
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, tiny_limits):
     chain = random.Random(3).sample(range(120), 120)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(200, 260)), (500, 500), (7, chain[0])]
