@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without(docs, stored(standard_mixture(docs).where("NOT selected").select("doc_id")))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Write the token shards, and return where each document lies in them."""
-    return tokenize_and_audit(docs)
+    return tokenize_and_audit(docs, token_folder)
 
 
 STAGES = [
@@ -49,10 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a folder. Each result is written as Parquet and read again.
+
+    The token shards go to the new ``token_folder``, or without one to the shared folder.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     with scratch_tables(spark) as store:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(STAGES[-1][1](spark, docs, sf_dir))
+        return stored(write_tokens(spark, docs, sf_dir, token_folder))
