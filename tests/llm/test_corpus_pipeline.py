@@ -1,10 +1,12 @@
 import random
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from holdfast.llm.token_shards import TokenShards
 from tests.llm.corpus import documents, edited, no_documents, prose
 from tests.support import column, records
 
@@ -16,7 +18,7 @@ def leak(tmp_path) -> str:
     return text
 
 
-def test_each_stage_drops_its_own_cases_and_leaves_the_other_rows_alone(spark, tmp_path, leak):
+def test_each_stage_drops_its_own_cases_and_leaves_the_other_rows_alone(spark, tmp_path, monkeypatch, leak):
     rng = random.Random(2)
     clean = [
         {"doc_id": n, "text": prose(rng, 150, lang), "lang": lang, "source": rng.choice(["hot", "hot", "cold", None])}
@@ -26,17 +28,23 @@ def test_each_stage_drops_its_own_cases_and_leaves_the_other_rows_alone(spark, t
     docs = documents(spark, [*clean, clean[2], *({"doc_id": n, "text": text} for n, text in enumerate(planted, 200))])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     originals, kept = records(docs), {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
-        docs = spark.read.parquet(str(tmp_path / name))
-        kept[name] = column(docs, "doc_id", "doc_id")
-        assert all(row in originals for row in records(docs))
+
+    def watched(name, stage, *arguments):
+        result = stage(*arguments)
+        rows = records(result, "doc_id")
+        assert all(row in originals for row in rows)
+        kept[name] = [row["doc_id"] for row in rows]
+        return result
+
+    stages = [(name, partial(watched, name, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    placed = records(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")), "doc_id")
 
     assert kept["language_id"] == [*range(3), *range(2, 120), 203, 204, 205]
     assert kept["near_duplicates"] == [*range(120), 205]
     assert kept["decontamination"] == list(range(120))
     assert 40 < len(kept["mixing"]) < 80
-    placed = records(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")
+    assert TokenShards(spark, str(tmp_path / "tokens")).count(2) == len(placed)
     assert [row["doc_id"] for row in placed] == kept["mixing"]
     assert [row["start"] for row in placed] == [0, *(row["start"] + row["n_tokens"] for row in placed[:-1])]
 
