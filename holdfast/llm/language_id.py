@@ -62,10 +62,14 @@ def _with_letters(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull() & F.col("text").rlike(_HAS_LETTER))
 
 
-def _first_per_language(rows: DataFrame, order: str, count: int) -> DataFrame:
-    """Up to a thousand, Spark applies such a limit in every task before the shuffle, so no language is a hot key."""
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY lang ORDER BY {order}) AS place")
-    return ranked.where(F.col("place") <= count).drop("place")
+def _sampled_documents(documents: DataFrame, per_language: int) -> DataFrame:
+    """About so many rows of each language. They are drawn where they lie, so a large language is no hot key."""
+    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    share = F.coalesce(*(F.when(F.col("lang") == lang, per_language / size) for lang, size in sizes), F.lit(0))
+    return labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 < share)
 
 
 def fit_language_model(
@@ -73,18 +77,16 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample, chosen by hash and so the same on any cluster.
 
-    The passages have about 100 characters and come from anywhere in the sampled documents. Rows without a language or
-    a letter teach nothing. More than ``MOST_LANGUAGES`` different labels are refused.
+    The sample has at most ``passages_per_language`` passages of about 100 characters, from anywhere in about
+    ``documents_per_language`` documents. Rows without a language or a letter teach nothing. More than
+    ``MOST_LANGUAGES`` different labels are refused.
     """
-    usable = _with_letters(documents).where("lang IS NOT NULL")
-    chosen = stored(_first_per_language(usable.select("doc_id", "lang"), "xxhash64(doc_id)", documents_per_language))
-    if chosen.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-    passages = usable.join(F.broadcast(chosen), "doc_id", "semi").select(
+    passages = _with_letters(_sampled_documents(documents, documents_per_language)).select(
         "lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text")
     )
     passages = passages.where(F.col("text").rlike(_HAS_LETTER)).distinct().selectExpr("*", "xxhash64(*) AS draw")
-    sample = _first_per_language(passages, "draw", passages_per_language).toArrow().sort_by("draw")
+    ranked = passages.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
+    sample = ranked.where(F.col("place") <= passages_per_language).toArrow().sort_by("draw")
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -112,11 +114,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.45, languages: list[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, in which one of ``languages`` (by default, any learned one) reaches ``min_score``.
 
-    A model that learned nothing cannot judge, so by default it rejects only the texts without a letter.
+    The default keeps a text that is evenly split between two languages. A model that learned nothing cannot judge, so
+    by default it rejects only the texts without a letter.
     """
     if model.field is None and languages is None:
         return _with_letters(documents)

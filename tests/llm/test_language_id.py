@@ -80,7 +80,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, model):
     rng = random.Random(4)
-    muddle = " ".join(prose(rng, 30, language) for language in SYLLABLES)
+    muddle = " ".join(prose(rng, 60, language)[:200] for language in SYLLABLES)
     rows = documents(spark, {1: prose(rng, 30), 2: prose(rng, 30, "bb"), 3: muddle, 4: None})
     kept = keep_identified(rows, model)
     assert (kept.columns, column(kept, "doc_id", "doc_id")) == (rows.columns, [1, 2])
