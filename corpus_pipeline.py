@@ -16,7 +16,7 @@ from holdfast.llm.staging import scratch_tables, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which at least half is in one of the languages that the corpus has labels for."""
+    """Keep the documents of which about half or more is in one of the languages that the corpus has labels for."""
     return keep_identified(docs, fit_language_model(docs))
 
 
