@@ -19,6 +19,7 @@ from holdfast.llm.joins import group_sizes, join_salted
 from holdfast.llm.staging import Store, scratch_tables, stored
 from holdfast.llm.suffix_levels import SuffixLevels, shards_for
 from holdfast.llm.suffix_sampling import Windows
+from holdfast.sources.files import OwnedFolder
 from holdfast.sources.workspace import scratch_folder
 
 GROUP_STRETCHES = 4_096
@@ -49,7 +50,7 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, length: int, store: St
     part = f"coalesce(pmod(xxhash64(doc_id, start), ceil(size / {GROUP_STRETCHES})), 0)"
     stretch = f"struct(prefix_hash, {part} AS part, isnotnull(size) AS is_split, start, end)"
     wanted = join_salted(unsettled, crowded, "prefix_hash", "doc_id, start", "left").groupBy("doc_id")
-    stretches = (
+    stretches = store(
         texts.join(wanted.agg(F.expr(f"collect_set({stretch}) AS wanted")), "doc_id")
         .selectExpr("doc_id", "inline(transform(wanted, s -> struct(s, substr(text, s.start + 1, s.end - s.start))))")
         .toDF("doc_id", "stretch", "text")
@@ -118,10 +119,14 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
     spark, texts = documents.sparkSession, texts_of(documents)
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(shards_for(corpus_bytes, length), spark.sparkContext.defaultParallelism)
-    index = SuffixLevels.create(spark, scratch_folder(spark, "suffixes"), length, shards)
     last_id = f"percentile_approx(doc_id, array({', '.join(f'{n / batches}D' for n in range(1, batches + 1))}))"
     cuts = sorted(set(texts.selectExpr(last_id).first()[0] or []))[:-1]
-    for low, high in itertools.pairwise([None, *cuts, None]):
-        batch = texts if low is None else texts.where(F.col("doc_id") > low)
-        index.add(batch if high is None else batch.where(F.col("doc_id") <= high))
-    return remove_indexed_repeats(documents, index)
+    folder = OwnedFolder(spark, scratch_folder(spark, "suffixes"))
+    try:
+        index = SuffixLevels.create(spark, folder.path, length, shards)
+        for low, high in itertools.pairwise([None, *cuts, None]):
+            batch = texts if low is None else texts.where(F.col("doc_id") > low)
+            index.add(batch if high is None else batch.where(F.col("doc_id") <= high))
+        return remove_indexed_repeats(documents, index)
+    finally:
+        folder.remove()
