@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +40,11 @@ class _Shard(NamedTuple):
 
 
 def _build_shards(
-    new_encoder: Callable[[], TextEncoder], end_id: int, shard_bytes: int, batches: Batches
+    kind: type[TextEncoder], tokenizer: Broadcast, end_id: int, shard_bytes: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """Shard numbers rise with the partition and within it, and so with ``doc_id``."""
-    encoder = new_encoder()
+    # A worker keeps a broadcast value from task to task, so the encoder and the words that it knows wait there.
+    encoder = tokenizer.value.pop("encoder", None) or kind(tokenizer.value["definition"])
     for number, chunk in enumerate(text_chunks(batches, shard_bytes), TaskContext.get().partitionId() << 32):
         ids, offsets = encoder.encode(chunk["text"])
         ids = np.insert(ids, offsets[1:], end_id)
@@ -57,6 +58,7 @@ def _build_shards(
                 "planes": [[plane.to_bytes() for plane in tokens.planes]],
             }
         )
+    tokenizer.value["encoder"] = encoder
 
 
 def _map_shards(files: DataFrame, function: Callable[[_Shard], dict], schema: str) -> DataFrame:
@@ -143,9 +145,10 @@ def write_token_shards(
     or empty text is just the end id. Repeated rows are written as often as they occur, as an upsampled corpus needs.
     Set ``word_by_word`` for a tokenizer that drops white space.
     """
-    new_encoder = partial(WordEncoder if word_by_word else TextEncoder, Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    build = partial(_build_shards, WordEncoder if word_by_word else TextEncoder, tokenizer, end_id, shard_bytes)
     ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.mapInArrow(partial(_build_shards, new_encoder, end_id, shard_bytes), _SHARD_SCHEMA)
+    shards = ordered.mapInArrow(build, _SHARD_SCHEMA)
     sizes = write_new(shards, child(folder, "shards"), maxRecordsPerFile=1).select("shard", "n_tokens")
     manifest = along_order(sizes, ["shard"], sums=["n_tokens"]).selectExpr(
         "shard", "running_n_tokens - n_tokens AS shard_start", "running_n_tokens AS shard_end"

@@ -1,6 +1,5 @@
 """Texts to token ids with the ``tokenizers`` library, which sees each distinct word only once where it can."""
 
-import itertools
 import os
 
 import numpy as np
@@ -8,11 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from holdfast.llm.arrays import offsets_of, ranges
+from holdfast.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
 from holdfast.llm.words import WHITE_SPACE, decoded, split_words
 
-REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 512
+REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 256
+_WORD_END = "\n"
 
 
 class TextEncoder:
@@ -27,8 +27,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(texts)]
-        return np.fromiter(itertools.chain.from_iterable(rows), np.uint32), offsets_of([len(row) for row in rows])
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in decoded(texts))
+        rows = [np.array(encoding.ids, np.uint32) for (encoding,) in encodings]
+        return np.concatenate([np.zeros(0, np.uint32), *rows]), offsets_of([len(row) for row in rows])
 
 
 class WordEncoder(TextEncoder):
@@ -38,28 +39,32 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         self._forget()
         probe = pa.array([b" One  two,\tthree's\r\n4\x0b5\x0c. "])
-        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+        expected, _ = super().encode(probe)
+        # No word holds white space, so a token for it can mark where each of many words in one text ends.
+        self._tokenizer.add_special_tokens([_WORD_END])
+        if not np.array_equal(self.encode(probe)[0], expected):
             raise ValueError("this tokenizer gives white space a meaning, so it cannot encode word by word")
 
     def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(0, int)
+        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), offsets_of([])
 
     def _learn(self, new: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for words in itertools.batched(decoded(new), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        data, offsets = flat_bytes(new)
+        cuts = np.append(np.arange(0, len(new), _WORDS_PER_CALL), len(new))
+        ids, _ = super().encode(binary_rows(np.insert(data, offsets[1:], ord(_WORD_END)), offsets[cuts] + cuts))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends - np.arange(len(new))])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate([self._ids, np.delete(ids, ends)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         words = split_words(texts, WHITE_SPACE, lower=False)
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().astype(int)
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(words.vocabulary.filter(is_new))
-        starts, lengths = offsets_of(self._lengths)[places][words.codes], self._lengths[places][words.codes]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+        needed_as, places = pc.index_in(self._words, words.vocabulary), np.full(len(words.vocabulary), -1)
+        places[needed_as.drop_null().to_numpy()] = pc.indices_nonzero(needed_as.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.vocabulary.take(new))
+        starts = self._offsets[places]
+        lengths = (self._offsets[places + 1] - starts)[words.codes]
+        return self._ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
