@@ -1,5 +1,7 @@
 """Reading labelled players in any of the forms that they come in, with whatever further columns they have."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def _parsed_once(rows: DataFrame) -> DataFrame:
     return stored.withColumns({name: F.col(identifier(name)).cast(kind) for name, kind in zip(untyped, kinds)})
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, multi_line: bool | None, path: str) -> DataFrame:
     """Features are always derived anew, so stored ones are left unread."""
-    return read_table(spark, path, schema.SNAPSHOT, keep_others=True).drop(*FORMULAS)
+    return read_table(spark, path, schema.SNAPSHOT, keep_others=True, multi_line=multi_line).drop(*FORMULAS)
 
 
 def read_labelled(spark: SparkSession, path: str, test_path: str | None = None) -> DataFrame:
@@ -47,13 +49,16 @@ def read_labelled(spark: SparkSession, path: str, test_path: str | None = None)
     Rows of two tables get a ``source_file`` that tells them apart. A table that lacks a column of the snapshot, or
     one that the other table has, raises ``ValueError``.
     """
+    read = partial(_read, spark, None)
     for names in (FEATURE_TABLES, SPLIT_SETS):
         if test_path is None and files.contains(spark, path, names[schema.TRAIN]):
             path, test_path = (files.child(path, name) for name in names.values())
+            # The library's own files have a task's size, so they need not be searched for line breaks.
+            read = partial(_read, spark, True)
     if test_path is None:
-        players = _read(spark, path)
+        players = read(path)
     else:
-        tables = concurrently(spark, lambda: _read(spark, path), lambda: _read(spark, test_path))
+        tables = concurrently(spark, partial(read, path), partial(read, test_path))
         train, test = (table.withColumn("source_file", F.lit(side)) for table, side in zip(tables, SIDES))
         if unmatched := sorted(set(train.columns) ^ set(test.columns)):
             raise ValueError(f"only one of {path} and {test_path} has the columns {', '.join(unmatched)}")
