@@ -1,11 +1,14 @@
 """Joins that hold when one key has most of the rows, or when a side outgrows a broadcast."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 5_000
 ROWS_PER_SALT = 128
-MOST_SALTS = 8_192
+# A hot key gets the first of these numbers of salts that is enough for it, or else the last.
+SALT_COUNTS = (8, 64, 512, 8_192)
 BROADCAST_IDS = 1_000_000
 
 
@@ -17,17 +20,20 @@ def group_sizes(rows: DataFrame, key: str, *aggregates: str) -> DataFrame:
 def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored table from ``group_sizes``, as an inner or left join.
 
-    The rows of the ``HOT_KEYS`` largest groups are spread over many tasks by a hash of ``spread_by``. Only those keys
-    are broadcast, and no other group can hold more than one row in ``HOT_KEYS``.
+    The rows of the ``HOT_KEYS`` largest groups are spread over many tasks by a hash of ``spread_by``. Only hashes of
+    those keys are fetched, and no other group can hold more than one row in ``HOT_KEYS``.
     """
-    largest = groups.where(f"size > {ROWS_PER_SALT}").orderBy(F.desc("size"), key).limit(HOT_KEYS)
-    hot = F.broadcast(largest.selectExpr(key, f"least(ceil(size / {ROWS_PER_SALT}), {MOST_SALTS}) AS _salts"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
-
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    repeated = salted(groups, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    largest = groups.where(f"size > {ROWS_PER_SALT}").selectExpr(f"xxhash64({key})", "size").orderBy(F.desc("size"))
+    hashes_by_salts = defaultdict(list)
+    for key_hash, size in largest.take(HOT_KEYS):
+        salts = next((count for count in SALT_COUNTS if count * ROWS_PER_SALT >= size), SALT_COUNTS[-1])
+        hashes_by_salts[salts].append(f"{key_hash}L")
+    if not hashes_by_salts:
+        return rows.join(groups, key, how)
+    cases = (f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hashes_by_salts.items())
+    salts = f"CASE {' '.join(cases)} ELSE 1 END"
+    spread = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    repeated = groups.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
