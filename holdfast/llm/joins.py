@@ -28,10 +28,8 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     for key_hash, size in largest.take(HOT_KEYS):
         salts = next((count for count in SALT_COUNTS if count * ROWS_PER_SALT >= size), SALT_COUNTS[-1])
         hashes_by_salts[salts].append(f"{key_hash}L")
-    if not hashes_by_salts:
-        return rows.join(groups, key, how)
     cases = (f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hashes_by_salts.items())
-    salts = f"CASE {' '.join(cases)} ELSE 1 END"
+    salts = f"CASE {' '.join(cases)} ELSE 1 END" if hashes_by_salts else "1"
     spread = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
     repeated = groups.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
