@@ -1,18 +1,34 @@
 """Texts to token ids with the ``tokenizers`` library, which sees each distinct word only once where it can."""
 
+import itertools
 import os
+import re
+import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from holdfast.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
-from holdfast.llm.words import WHITE_SPACE, decoded, split_words
+from holdfast.llm.arrays import flat_bytes, offsets_of, ranges
+from holdfast.llm.words import WHITE_SPACE, Words, decoded, split_words
 
 REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 _WORD_END = "\n"
+_PUNCTUATION = '.,;:!?"()-/%&*$#@='
+# Latin, Greek and Cyrillic.
+_PLAIN_CODE_POINTS = 0x500
+# The first UTF-8 bytes of the combining accents.
+_ACCENT_LEAD_BYTES = b"\xcc\xcd"
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    rows = [np.array(encoding.ids, np.uint32) for (encoding,) in encodings]
+    return np.concatenate([np.zeros(0, np.uint32), *rows]), offsets_of([len(row) for row in rows])
 
 
 class TextEncoder:
@@ -27,9 +43,63 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in decoded(texts))
-        rows = [np.array(encoding.ids, np.uint32) for (encoding,) in encodings]
-        return np.concatenate([np.zeros(0, np.uint32), *rows]), offsets_of([len(row) for row in rows])
+        return _encode_each(self._tokenizer, decoded(texts))
+
+
+def _is_among(characters: str, data: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(chr(code) in characters for code in range(256))), bool)
+
+
+class _PlainWords:
+    """A shortcut for words of letters alone, which are most words once punctuation has been split off.
+
+    Normalising and splitting a word costs the tokenizer twice as much as its merges. For such words those steps only
+    respell each letter, so the spellings are looked up once and the words go straight to the model. The shortcut is
+    taken only if the model marks the ends of words, and a probe of every letter and mark gives the same ids.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._pattern, suffix = None, getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return
+
+        def pieces(text: str) -> list[str]:
+            normalised = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+        letters = "".join(c for c in map(chr, range(_PLAIN_CODE_POINTS)) if c.isalpha() and len(pieces(f"a{c}a")) == 1)
+        self._spellings = {ord(letter): "".join(pieces(letter)) for letter in letters} | {ord(" "): " "}
+        self._last_ids = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)])
+        self._special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        probe = [letters, *letters, *(f"Ab{mark}cd" for mark in _PUNCTUATION)]
+        as_split = [letters.encode().lower().decode(), *letters, *(f"ab {mark} cd" for mark in _PUNCTUATION)]
+        is_alike = np.array_equal(self.encode(as_split)[0], _encode_each(tokenizer, probe)[0])
+        if is_alike and not any(token.decode().isalpha() for token in self._special):
+            self._pattern = re.compile(f"[{letters}]+")
+
+    def split(self, texts: pa.Array) -> Words:
+        """Words, which are fewer in lower case and without their marks. Both steps could break a special token."""
+        data = flat_bytes(texts)[0].tobytes().lower()
+        if self._pattern is None or any(token in data for token in self._special):
+            return split_words(texts, WHITE_SPACE, lower=False)
+        marks = np.flatnonzero(_is_among(_PUNCTUATION, data))
+        after_letter = _is_among(string.ascii_lowercase, np.frombuffer(data, np.uint8)[marks - 1].tobytes())
+        # A combining accent can fuse with a small letter although it does not with the capital.
+        has_loose_accents = any(lead in data for lead in _ACCENT_LEAD_BYTES)
+        return split_words(texts, WHITE_SPACE, lower=not has_loose_accents, cuts=marks[after_letter])
+
+    def covers(self, words: list[str]) -> np.ndarray:
+        if self._pattern is None:
+            return np.zeros(len(words), bool)
+        return np.fromiter(map(bool, map(self._pattern.fullmatch, words)), bool)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of covered words, and where each word ends among them."""
+        texts = (" ".join(some).translate(self._spellings) for some in itertools.batched(words, _WORDS_PER_CALL))
+        ids, _ = _encode_each(self._model, texts)
+        return ids, np.flatnonzero(np.isin(ids, self._last_ids)) + 1
 
 
 class WordEncoder(TextEncoder):
@@ -38,6 +108,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._forget()
+        self._plain = _PlainWords(self._tokenizer)
         probe = pa.array([b" One  two,\tthree's\r\n4\x0b5\x0c. "])
         expected, _ = super().encode(probe)
         # No word holds white space, so a token for it can mark where each of many words in one text ends.
@@ -48,23 +119,35 @@ class WordEncoder(TextEncoder):
     def _forget(self) -> None:
         self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), offsets_of([])
 
-    def _learn(self, new: pa.Array) -> None:
-        data, offsets = flat_bytes(new)
-        cuts = np.append(np.arange(0, len(new), _WORDS_PER_CALL), len(new))
-        ids, _ = super().encode(binary_rows(np.insert(data, offsets[1:], ord(_WORD_END)), offsets[cuts] + cuts))
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends - np.arange(len(new))])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate([self._ids, np.delete(ids, ends)])
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = (_WORD_END.join([*some, ""]) for some in itertools.batched(words, _WORDS_PER_CALL))
+        ids, _ = _encode_each(self._tokenizer, texts)
+        marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        return np.delete(ids, marks), marks - np.arange(len(words))
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Encode and remember words, and return their places among those remembered."""
+        texts, chosen, ids, offsets = decoded(new), [], [self._ids], [self._offsets]
+        is_plain = self._plain.covers(texts)
+        for part, encode in ((is_plain, self._plain.encode), (~is_plain, self._encode_words)):
+            chosen.append(np.flatnonzero(part))
+            if part.any():
+                part_ids, ends = encode(list(itertools.compress(texts, part.tolist())))
+                ids.append(part_ids)
+                offsets.append(offsets[-1][-1] + ends)
+        order, known = np.concatenate(chosen), len(self._words)
+        self._words = pa.concat_arrays([self._words, new.take(order)])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+        return known + np.argsort(order)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts, WHITE_SPACE, lower=False)
+        words = self._plain.split(texts)
         needed_as, places = pc.index_in(self._words, words.vocabulary), np.full(len(words.vocabulary), -1)
         places[needed_as.drop_null().to_numpy()] = pc.indices_nonzero(needed_as.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new))
+        places[new] = self._learn(words.vocabulary.take(new))
         starts = self._offsets[places]
         lengths = (self._offsets[places + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]

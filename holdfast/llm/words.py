@@ -29,14 +29,17 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)
 
 
-def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
-    """The runs of bytes between separators. ``lower`` turns A-Z, and nothing else, into lower case."""
+def split_words(texts: pa.Array, separators: bytes, lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """The runs of bytes between separators. ``lower`` turns A-Z, and nothing else, into lower case.
+
+    Words also end before the ``cuts``, which are positions in the bytes of all the texts.
+    """
     data, bounds = flat_bytes(texts)
     data = data.tobytes()
     inside = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
-    continues[bounds] = False
+    continues[bounds if cuts is None else np.append(bounds, cuts)] = False
     firsts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
     packed = np.frombuffer(data.translate(_LOWER_CASE if lower else None, separators), np.uint8)
     encoded = binary_rows(packed, offsets_of(lasts - firsts + 1)).dictionary_encode()

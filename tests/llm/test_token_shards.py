@@ -41,8 +41,9 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 50)
     by_word, whole = WordEncoder(definition(WORD_BPE)), TextEncoder(definition(WORD_BPE))
     tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "\u2003"])
+    tricky |= st.sampled_from(["<|ENDOFTEXT|>", "'S", "Ab", "x", ".", "=", "\u0338", "?!", "İ", "J\u030c", "T\u0344"])
 
-    @settings(deadline=None, database=None)
+    @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(tricky | st.text(max_size=4)).map("".join), min_size=1))
     def compare(texts):
         texts = pa.array([text.encode() for text in texts])
@@ -52,6 +53,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     compare()
 
 
+def test_plain_words_take_the_shortcut_and_get_the_same_ids(monkeypatch):
+    rng, letters = random.Random(2), [c for c in map(chr, range(0x520)) if c.isalpha()]
+    words = ["".join(rng.choices(letters, k=3)) + rng.choice(["", ".", ",", "?!", "'s"]) for _ in range(20_000)]
+    encoder, plain = WordEncoder(definition(WORD_BPE)), "Größe été Ñandú слово"
+    assert [[*encoder.encode(pa.array([" ".join(words)]))[0], 2]] == encoded([" ".join(words)])
+    monkeypatch.setattr(encoder, "_encode_words", pytest.fail)
+    assert [[*encoder.encode(pa.array([plain]))[0], 2]] == encoded([plain])
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(definition(BYTE_BPE))
