@@ -182,7 +182,7 @@ def _groups(texts: DataFrame, sketches: DataFrame, rule: Resemblance, store: Sto
             with_registers = blocks.join(sketches.select("doc_id", "registers"), "doc_id")
             schema = "bucket long, low_block long, high_block long, doc_id long, partners array<long>"
             likely = store(map_tiles(with_registers, partial(_estimate, rule), schema)).join(texts, "doc_id")
-            known = known.union(map_groups(likely, TILE, partial(_confirm, rule), "doc_id long, linked_id long"))
+            known = known.union(store(map_groups(likely, TILE, partial(_confirm, rule), "doc_id long, linked_id long")))
         return connected_components(known, store).withColumnRenamed("node", "doc_id")
 
     fingerprints = sketches.select("fingerprint", "doc_id")
