@@ -1,26 +1,35 @@
-"""Allowing and blocking URLs, by listed rules first and else by token combinations mined from labelled URLs."""
+"""Allowing and blocking URLs, by listed rules first and else by token combinations mined from labelled URLs.
+
+FP-growth lists every subset of a frequent transaction, so its time doubles with each token of a URL. The few URLs that
+are too long for it are mined a token at a time instead. A frequent combination has half of the needed support in one
+of the two parts (Savasere and others, 1995), so none is lost; all are then counted on all URLs.
+"""
 
 import itertools
 import math
-from collections.abc import Sequence
+import string
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.llm.staging import Store, scratch_tables
+from holdfast.llm.combination_index import combinations_in
+from holdfast.llm.staging import scratch_tables
 from holdfast.sources.tables import local_table
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every subset of a frequent transaction, so a long URL is mined by its most telling tokens. Support and
-# confidence are then counted, and rules matched, on all tokens.
-MINED_TOKENS_PER_URL = 12
-MOST_FREQUENT_TOKENS = 50_000
+# A URL with more frequent tokens than this is a long one.
+FP_GROWTH_TOKENS = 12
+MOST_COMBINATIONS = 500_000
 _LONGEST_TOKEN = 64
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
+# The greatest of these is the longest rule, and of equally long ones, one that blocks.
+_LISTED = "struct<length: int, verdict: string, rule: string, path: string>"
 
 
 class ListedRule(NamedTuple):
@@ -43,71 +52,117 @@ def _tokens() -> Column:
     """The distinct runs of letters or of digits after the scheme, in lower case. An overlong run is several."""
     runs = rf"\p{{L}}{{1,{_LONGEST_TOKEN}}}|\p{{N}}{{1,{_LONGEST_TOKEN}}}"
     after_scheme = F.regexp_replace(F.lower("url"), r"^[a-z][a-z0-9+.-]*+://", "")
-    return F.array_distinct(F.regexp_extract_all(after_scheme, F.lit(runs), 0)).alias("tokens")
+    return F.array_distinct(F.regexp_extract_all(after_scheme, F.lit(runs), 0))
 
 
-def _matches(urls: DataFrame, combinations: Sequence[Sequence[str]]) -> DataFrame:
-    """A row for each URL and the ``number`` of each combination among its ``tokens``.
+def _counted(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.expr("count_if(blocked) AS support"), F.expr("count(*) AS urls"))
 
-    The inverted index lists a combination under its rarest token only, so common tokens lead to few checks.
-    """
-    postings = [(tokens[0], number, list(tokens)) for number, tokens in enumerate(combinations)]
-    index = local_table(urls.sparkSession, postings, "token string, number int, wanted array<string>")
-    candidates = urls.withColumn("token", F.explode("tokens")).join(F.broadcast(index), "token")
-    return candidates.where("size(array_except(wanted, tokens)) = 0")
-
-
-def _frequent_combinations(labelled: DataFrame, min_count: int, longest: int, store: Store) -> list[list[str]]:
-    by_token = labelled.selectExpr("url_hash", "blocked", "explode(tokens) AS token")
-    counts = by_token.groupBy("token").agg(F.expr("count_if(blocked) AS support"), F.expr("count(*) AS urls"))
-    frequent = counts.where(F.col("support") >= min_count).orderBy(F.expr("urls / support"), "token")
-    frequent = frequent.take(MOST_FREQUENT_TOKENS)
-    if not frequent:
-        return []
-    places = local_table(labelled.sparkSession, enumerate(row.token for row in frequent), "place int, token string")
-    items = F.expr(f"slice(sort_array(collect_list(place)), 1, {MINED_TOKENS_PER_URL}) AS items")
-    transactions = store(by_token.where("blocked").join(F.broadcast(places), "token").groupBy("url_hash").agg(items))
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / transactions.count()).fit(transactions).freqItemsets
-    combinations = (row.items for row in itemsets.where(F.size("items") <= longest).collect())
-    rarest_first = (sorted(places, key=lambda place: (frequent[place].urls, place)) for places in combinations)
-    return [[frequent[place].token for place in places] for places in rarest_first]
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 10, min_confidence: float = 0.9, longest: int = 3
-) -> list[MinedRule]:
-    """Rules that block, strongest first, from all rows of ``url`` and a boolean ``blocked``.
 
-    A rule has up to ``longest`` tokens. It fits at least ``min_urls`` and the share ``min_support`` of the blocked
-    URLs, reaches ``min_confidence``, and is surer than every shorter rule inside it. With the defaults a URL holds 298
-    such combinations at most, so there are fewer than 60,000 candidates at any scale. Rows with a null are ignored, and
-    a repeated URL counts once per label.
+def _fetched(combinations: DataFrame) -> list[Row]:
+    rows = combinations.take(MOST_COMBINATIONS + 1)
+    if len(rows) > MOST_COMBINATIONS:
+        raise ValueError(f"more than {MOST_COMBINATIONS} token combinations are frequent; raise the minimum support")
+    return rows
+
+
+def _frequent_in_short_urls(urls: DataFrame, needed: int, longest: int) -> Iterator[tuple[int, ...]]:
+    transactions = urls.where(f"blocked AND size(items) <= {FP_GROWTH_TOKENS}")
+    if (count := transactions.count()) >= needed:
+        itemsets = FPGrowth(minSupport=(needed - 0.5) / count).fit(transactions).freqItemsets
+        yield from (tuple(sorted(row.items)) for row in _fetched(itemsets.where(F.size("items") <= longest)))
+
+
+def _frequent_in_long_urls(
+    baskets: DataFrame, tokens: list[Row], needed: int, min_count: int, longest: int
+) -> Iterator[tuple[int, ...]]:
+    """Grow combinations by one commoner token per pass.
+
+    Nothing can be surer than a combination that is always blocked, and a token that excludes no URL changes no
+    confidence. Neither is followed, which ends the search early among URLs that share many tokens.
     """
-    usable = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").selectExpr("url", "boolean(blocked) AS blocked")
-    with scratch_tables(labelled.sparkSession) as store:
-        urls = store(usable.distinct().select(F.xxhash64("url").alias("url_hash"), "blocked", _tokens()))
-        min_count = max(min_urls, math.ceil(min_support * urls.where("blocked").count()))
-        candidates = _frequent_combinations(urls, min_count, longest, store)
-        measured = _matches(urls, candidates).groupBy("number")
-        measured = measured.agg(F.expr("count_if(blocked) AS support"), F.expr("avg(int(blocked)) AS confidence"))
-        sure = measured.where(F.col("confidence") >= min_confidence).collect()
-    rules = [MinedRule(tuple(candidates[row.number]), row.support, row.confidence) for row in sure]
+    baskets = baskets.selectExpr("*", f"if(size(items) > {FP_GROWTH_TOKENS}, support, 0) AS long_support")
+    growing = [((item,), row.urls) for item, row in enumerate(tokens) if row.support < row.urls]
+    while growing and len(growing[0][0]) < longest:
+        parents = [(number, items[-1], urls) for number, (items, urls) in enumerate(growing)]
+        parents = local_table(baskets.sparkSession, parents, "number int, last_item int, parent_urls long")
+        grown = _fetched(
+            baskets.withColumn("number", F.explode(combinations_in("items", [items for items, _ in growing])))
+            .join(F.broadcast(parents), "number")
+            .withColumn("item", F.expr("explode(filter(items, item -> item > last_item))"))
+            .groupBy("number", "parent_urls", "item")
+            .agg(*_sums("support", "long_support", "urls"))
+            .where(f"support >= {min_count} AND long_support >= {needed} AND urls < parent_urls")
+        )
+        combinations = [(*growing[row.number][0], row.item) for row in grown]
+        yield from combinations
+        growing = [(items, row.urls) for items, row in zip(combinations, grown) if row.support < row.urls]
+
+
+def _without_redundant(rules: list[MinedRule]) -> list[MinedRule]:
     confidences = {rule.tokens: rule.confidence for rule in rules}
 
     def adds_something(rule: MinedRule) -> bool:
         shorter = (part for size in range(len(rule.tokens)) for part in itertools.combinations(rule.tokens, size))
         return all(confidences.get(part, 0) < rule.confidence for part in shorter)
 
-    return sorted(filter(adds_something, rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    return list(filter(adds_something, rules))
+
 
+def mine_rules(
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 10, min_confidence: float = 0.9, longest: int = 3
+) -> list[MinedRule]:
+    """All rules that block, strongest first, from all rows of ``url`` and a boolean ``blocked``.
 
-def _listed_verdicts(urls: DataFrame, rules: Sequence[ListedRule]) -> DataFrame:
-    """Only those ends of a host are looked up that have as many labels as some rule's host."""
-    table = local_table(urls.sparkSession, rules, "verdict string, rule_host string, rule_path string")
-    ends = [F.substring_index("host", ".", -labels) for labels in {1, *(rule.host.count(".") + 1 for rule in rules)}]
-    fitting = urls.withColumn("rule_host", F.explode(F.array(ends))).join(F.broadcast(table), "rule_host")
-    fitting = fitting.where("startswith(path, rule_path)").withColumn("rule", F.concat("rule_host", "rule_path"))
-    return fitting.groupBy("page_id").agg(F.expr("max(struct(length(rule), verdict, rule)) AS listed"))
+    A rule has up to ``longest`` tokens. It fits at least ``min_urls`` and the share ``min_support`` of the blocked
+    URLs, reaches ``min_confidence``, and is surer than every shorter rule inside it. Every token of a URL counts,
+    however long the URL is. Rows with a null are ignored, and a repeated URL counts once per label. A support so low
+    that over ``MOST_COMBINATIONS`` combinations reach it is refused.
+    """
+    usable = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").selectExpr("url", "boolean(blocked) AS blocked")
+    with scratch_tables(labelled.sparkSession) as store:
+        urls = store(usable.distinct().select("blocked", _tokens().alias("tokens")))
+        min_count = max(1, min_urls, math.ceil(min_support * urls.where("blocked").count()))
+        counts = _counted(urls.selectExpr("blocked", "explode(tokens) AS token"), "token")
+        tokens = sorted(_fetched(counts.where(f"support >= {min_count}")), key=lambda row: (row.urls, row.token))
+
+        # From here on a URL is its frequent tokens, numbered from the rarest. A basket stands for all that are alike.
+        urls = store(urls.select("blocked", combinations_in("tokens", [[row.token] for row in tokens]).alias("items")))
+        baskets = store(_counted(urls, "items"))
+        long_urls = urls.where(f"blocked AND size(items) > {FP_GROWTH_TOKENS}").count()
+        needed_in_long = min(long_urls, min_count // 2) + 1
+        found = {(item,) for item in range(len(tokens))}
+        found.update(_frequent_in_short_urls(urls, min_count - needed_in_long + 1, longest))
+        if long_urls >= needed_in_long:
+            found.update(_frequent_in_long_urls(baskets, tokens, needed_in_long, min_count, longest))
+
+        candidates = sorted(found)
+        measured = baskets.withColumn("number", F.explode(combinations_in("items", candidates))).groupBy("number")
+        measured = measured.agg(*_sums("support", "urls")).withColumn("confidence", F.expr("support / urls"))
+        sure = _fetched(measured.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence)))
+    rules = [
+        MinedRule(tuple(tokens[item].token for item in candidates[row.number]), row.support, row.confidence)
+        for row in sure
+    ]
+    return sorted(_without_redundant(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+
+def _with_listed_rule(urls: DataFrame, rules: Sequence[ListedRule]) -> DataFrame:
+    """Add the best rule as ``listed``, with one hash lookup for each number of labels that some rule's host has."""
+    by_labels = defaultdict(lambda: defaultdict(list))
+    for verdict, host, path in rules:
+        by_labels[host.count(".") + 1][host].append((len(host + path), verdict, host + path, path))
+    urls = urls.withColumn("listed", F.lit(None).cast(_LISTED))
+    best = F.expr("greatest(listed, array_max(filter(rules, rule -> startswith(path, rule.path))))")
+    for labels, by_host in by_labels.items():
+        table = local_table(urls.sparkSession, by_host.items(), f"rule_host string, rules array<{_LISTED}>")
+        urls = urls.join(F.broadcast(table), F.substring_index("host", ".", -labels) == F.col("rule_host"), "left")
+        urls = urls.withColumn("listed", best).drop(*table.columns)
+    return urls
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule] = (), mined: Sequence[MinedRule] = ()) -> DataFrame:
@@ -117,24 +172,25 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule] = (), mined: Seque
     follows it up to ``?`` or ``#``. Both are empty if the ``url`` is null or has no ``://``.
 
     The longest listed rule that fits decides, and on a tie one that blocks. Without any, a URL is blocked if a mined
-    rule fits it; the first that does is named. A repeated row gets the same result again.
+    rule fits it; the first that does is named. Each row is judged by its own URL where it lies, without a shuffle, so
+    repeated rows and ids need no care.
     """
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     urls = pages.where("page_id IS NOT NULL").selectExpr("page_id", "coalesce(url, '') AS url")
     parts = urls.select(
         "page_id",
-        F.translate(F.regexp_extract("url", _PARTS, 1), upper, upper.lower()).alias("host"),
+        F.translate(F.regexp_extract("url", _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase).alias("host"),
         F.regexp_extract("url", _PARTS, 2).alias("path"),
+        F.get(combinations_in(_tokens(), [rule.tokens for rule in mined]), 0).alias("number"),
     )
     described = [(number, " & ".join(sorted(rule.tokens)), rule.confidence) for number, rule in enumerate(mined)]
     described = local_table(pages.sparkSession, described, "number int, mined_rule string, confidence double")
-    strongest = _matches(urls.select("page_id", _tokens()), [rule.tokens for rule in mined]).groupBy("page_id")
-    strongest = strongest.agg(F.expr("min(number) AS number")).join(F.broadcast(described), "number")
     return (
-        parts.join(_listed_verdicts(parts, listed), "page_id", "left")
-        .join(strongest, "page_id", "left")
+        _with_listed_rule(parts, listed)
+        .join(F.broadcast(described), "number", "left")
         .selectExpr(
-            *parts.columns,
+            "page_id",
+            "host",
+            "path",
             "listed.rule",
             f"coalesce(listed.verdict, if(isnull(number), '{ALLOW}', '{BLOCK}')) AS verdict",
             "mined_rule",

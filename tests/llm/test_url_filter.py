@@ -5,10 +5,15 @@ import random
 import re
 from collections import Counter
 
-from holdfast.llm import queries
+import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from holdfast.llm import combination_index, queries, url_filter
 from holdfast.llm.url_filter import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules
 from tests.llm.corpus import by_id, with_clashing_columns
-from tests.support import frame, records, stored_table
+from tests.support import frame, records, shuffled_rows, stored_table
 
 
 def pages(spark, urls):
@@ -29,6 +34,21 @@ def listed_by_brute_force(url: str | None) -> dict:
     return {"host": host, "path": path, "rule": best and best.host + best.path, "verdict": verdict}
 
 
+def mined_by_brute_force(paths: list[list[str]], is_spam: list[bool]) -> dict:
+    fits, blocked = Counter(), Counter()
+    for path, spam in zip(paths, is_spam):
+        for tokens in (frozenset(part) for size in (1, 2, 3) for part in itertools.combinations(path, size)):
+            fits[tokens] += 1
+            blocked[tokens] += spam
+    sure = {tokens: n / fits[tokens] for tokens, n in blocked.items() if n >= 10 and n / fits[tokens] >= 0.9}
+    needed = [tokens for tokens in sure if not any(part < tokens and sure[part] >= sure[tokens] for part in sure)]
+    return {tokens: (blocked[tokens], sure[tokens]) for tokens in needed}
+
+
+def by_tokens(rules: list[MinedRule]) -> dict:
+    return {frozenset(rule.tokens): rule[1:] for rule in rules}
+
+
 def test_listed_rules_match_brute_force(spark):
     hosts = ["", "com", "A.Example.COM", "www.example.com", "x.www.example.com", "notexample.com", "É.net", "a.net:80"]
     ends = ["", "/", "/en/", "/EN/", "/en", "/es/x?y#z", "?a=/en/", "#/fr/", "/fr/\n://b.com/"]
@@ -45,19 +65,47 @@ def test_mined_rules_match_brute_force_and_hold_on_unseen_urls(spark):
     is_spam = ["casino" in path or {"cheap", "pills"} <= set(path) for path in paths]
     seen = list(zip(urls[:600], is_spam))
     rules = mine_rules(labelled(spark, [*seen, *seen[:50], (None, True), (urls[0], None)]))
-
-    fits, blocked = Counter(), Counter()
-    for path, spam in zip(paths[:600], is_spam):
-        for tokens in (frozenset(part) for size in (1, 2, 3) for part in itertools.combinations(path, size)):
-            fits[tokens] += 1
-            blocked[tokens] += spam
-    sure = {tokens: n / fits[tokens] for tokens, n in blocked.items() if n >= 10 and n >= 0.9 * fits[tokens]}
-    needed = [tokens for tokens in sure if not any(part < tokens and sure[part] >= sure[tokens] for part in sure)]
-    assert {frozenset(rule.tokens): rule[1:] for rule in rules} == {key: (blocked[key], sure[key]) for key in needed}
+    assert by_tokens(rules) == mined_by_brute_force(paths[:600], is_spam)
     verdicts = by_id(judge_urls(pages(spark, urls[600:]), mined=rules))
     assert [verdicts[n]["verdict"] == BLOCK for n in range(300)] == is_spam[600:]
 
 
+def test_no_rule_is_lost_among_long_and_short_urls(spark):
+    rng, vocabulary = random.Random(2), list(map("".join, itertools.product("abcdef", repeat=2)))
+    paths = [rng.sample(vocabulary, rng.choice([4, 8, 12, 13, 20])) for _ in range(300)]
+    is_spam = [{"aa", "bb", "cc"} <= set(path) or rng.random() < 0.6 for path in paths]
+    urls = [f"http://{'/'.join(path)}/{n}" for n, path in enumerate(paths)]
+    expected = mined_by_brute_force(paths, is_spam)
+    assert frozenset(["aa", "bb", "cc"]) in expected
+    assert by_tokens(mine_rules(labelled(spark, zip(urls, is_spam)))) == expected
+
+
+def test_too_many_combinations_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_COMBINATIONS", 4)
+    with pytest.raises(ValueError, match="raise the minimum support"):
+        mine_rules(labelled(spark, [(f"http://a/b/c/{n}", True) for n in range(20)]))
+
+
+@given(
+    st.lists(st.lists(st.integers(0, 6), min_size=1, max_size=3, unique=True)),
+    st.lists(st.lists(st.integers(0, 8), unique=True)),
+)
+def test_the_index_finds_exactly_the_combinations_in_each_set(combinations, sets):
+    expected = [[n for n, combination in enumerate(combinations) if {*combination} <= {*tokens}] for tokens in sets]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(combination_index, "CHECKS_AT_ONCE", 5)
+        sliced = pa.array([[1, 2], *sets], pa.list_(pa.int32()))[1:]
+        assert combination_index.CombinationIndex(combinations).lookup(sliced).to_pylist() == expected
+
+
+def test_each_row_is_judged_by_its_own_url_without_a_shuffle(spark):
+    rows = spark.range(1).selectExpr("7L AS page_id", "stack(3, 'x://a.com/', 'x://b.net/fr/', 'x://c/bet') AS url")
+    judged = judge_urls(rows, queries.LISTED_RULES, [MinedRule(("bet",), 12, 0.95)])
+    expected = [("com/", ALLOW), ("net/fr/", BLOCK), (None, BLOCK)]
+    assert [(row["rule"], row["verdict"]) for row in records(judged, "host")] == expected
+    assert shuffled_rows(judged) == []
+
+
 def test_a_flood_of_long_urls_with_the_same_tokens_is_mined_in_bounded_time(spark):
     tokens = "/".join(map("".join, itertools.product("abcdefgh", repeat=2)))
     pairs = [(f"http://{tokens}/{n}", True) for n in range(40)] + [(f"http://fine/{n}", False) for n in range(40)]
