@@ -1,13 +1,16 @@
 """Sampling a corpus so that its tokens meet target shares of several attributes at once.
 
 Spark counts the tokens of all documents by cell, which is a combination of one category per attribute. Iterative
-proportional fitting (Deming and Stephan, 1940) rakes that bounded table to the targets. Each document is then drawn
-with the probability of its cell.
+proportional fitting (Deming and Stephan, 1940) rakes that table to the targets, and each document is then drawn with
+the probability of its cell. Up to ``LOCAL_CELLS`` cells are raked in memory and broadcast. More, as when every web
+domain is a source, are raked by salted joins, with the same result.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.tables import local_table
+from holdfast.llm.joins import group_sizes, join_salted
+from holdfast.llm.staging import scratch_tables, stored
 
-MOST_CELLS = 2_000_000
+LOCAL_CELLS = 1_000_000
+SWEEPS, TOLERANCE = 2_000, 1e-10
+
+# Keep a weight finite where its target is out of reach or its category is empty.
+_HEAVIEST, _FEWEST_TOKENS = 1e100, 1e-100
 
 
 @dataclass(frozen=True)
@@ -25,45 +33,46 @@ class Margin:
     """The wanted token shares of one column. Null is a value like any other.
 
     With ``shares``, values that are not named divide what is left of 1 in their own proportions. Without, each value's
-    share is its size to the power ``exponent``: 1 keeps the corpus as it is, and 0 evens it out. Values beyond the
-    ``most_values`` largest are then weighted together, as one.
+    share is its size to the power ``exponent``: 1 keeps the corpus as it is, and 0 evens it out.
     """
 
     column: str
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    most_values: int = 100
 
     def __post_init__(self):
         if self.shares and (min(self.shares.values()) < 0 or math.fsum(self.shares.values()) > 1 + 1e-9):
             raise ValueError(f"the shares of {self.column} must not be negative or add up to more than 1")
 
-    def values(self, rows: DataFrame) -> list[str | None]:
-        """The values that are categories of their own."""
-        if self.shares is not None:
-            return list(self.shares)
-        sizes = rows.groupBy(F.col(self.column).cast("string").alias("value")).agg(F.sum("n_tokens").alias("size"))
-        return [row.value for row in sizes.orderBy(F.desc("size"), "value").take(self.most_values)]
-
-    def category(self, values: list[str | None]) -> Column:
-        """A value's place in the list, from 1, or 0 for all others."""
-        listed = F.array(*map(F.lit, values)).cast("array<string>")
-        of_null = values.index(None) + 1 if None in values else 0
-        return F.coalesce(F.array_position(listed, F.col(self.column).cast("string")), F.lit(of_null))
-
-    def targets(self, available: np.ndarray, budget: float) -> np.ndarray:
-        """Tokens per category. One that has too few gives all it has, and the others make up for it."""
+    def _named_share(self, value: Column) -> Column:
+        cases = (F.when(value.eqNullSafe(name), float(share)) for name, share in self.shares.items())
+        return F.coalesce(*cases, F.lit(None).cast("double"))
+
+    def category(self) -> Column:
+        """A row's ``value``, or null and ``is_remainder`` if there are shares and they do not name it."""
+        value = F.col(self.column).cast("string")
+        is_remainder = F.lit(False) if self.shares is None else self._named_share(value).isNull()
+        return F.struct(F.when(~is_remainder, value).alias("value"), is_remainder.alias("is_remainder"))
+
+    def with_targets(self, categories: DataFrame, budget: float) -> DataFrame:
+        """Add each category's ``target``. One with too few ``available`` gives all, and the others make up for it."""
+        available = F.col("available")
         if self.shares is None:
-            shares = available**self.exponent
+            share = available**self.exponent
         else:
-            shares = np.array([round(max(1 - math.fsum(self.shares.values()), 0), 9), *self.shares.values()], float)
-        is_used_up = available == 0
-        while (open_shares := shares * ~is_used_up).any():
-            wanted = open_shares / open_shares.sum() * (budget - available[is_used_up].sum())
-            if (wanted <= available).all():
-                return wanted + available * is_used_up
-            is_used_up |= wanted > available
-        return available * is_used_up
+            left = round(max(1 - math.fsum(self.shares.values()), 0.0), 9)
+            share = F.when(F.col("is_remainder"), left).otherwise(self._named_share(F.col("value")))
+        tokens_per_share = 0.0
+        while True:
+            is_open = available > tokens_per_share * share
+            given, open_share, first_limit = categories.agg(
+                F.sum(F.when(is_open, 0).otherwise(available)),
+                F.sum(F.when(is_open, share)),
+                F.min(F.when(is_open, F.try_divide(available, share))),
+            ).first()
+            before, tokens_per_share = tokens_per_share, (budget - given) / open_share if open_share else 0.0
+            if tokens_per_share <= before or tokens_per_share <= first_limit:
+                return categories.withColumn("target", F.least(available, max(before, tokens_per_share) * share))
 
 
 class Mixture(NamedTuple):
@@ -80,8 +89,8 @@ def rake(
     tokens: np.ndarray,
     categories: Sequence[np.ndarray],
     targets: Sequence[np.ndarray],
-    sweeps: int = 2_000,
-    tolerance: float = 1e-10,
+    sweeps: int = SWEEPS,
+    tolerance: float = TOLERANCE,
 ) -> np.ndarray:
     """The sampling probability of each cell: a product of one factor per margin, but no more than 1.
 
@@ -93,52 +102,91 @@ def rake(
         before = weights
         for category, target in zip(categories, targets):
             expected = np.bincount(category, tokens * np.minimum(weights, 1), len(target))
-            weights = np.minimum(weights * (target / np.maximum(expected, 1e-100))[category], 1e100)
+            weights = np.minimum(weights * (target / np.maximum(expected, _FEWEST_TOKENS))[category], _HEAVIEST)
         if np.allclose(weights, before, rtol=tolerance, atol=0):
             break
     return np.minimum(weights, 1)
 
 
-def mix(documents: DataFrame, margins: Sequence[Margin], token_share: float, seed: int = 0) -> Mixture:
+def _rake_in_memory(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int, tolerance: float) -> DataFrame:
+    """Only hashes and counts are fetched, so the number of cells bounds the bytes."""
+    table = cells.select("cell", "tokens", *targets).toArrow().sort_by("cell")
+    wanted = {key: rows.select(key, "target").toArrow().sort_by(key) for key, rows in targets.items()}
+    categories = [np.searchsorted(rows[key].to_numpy(), table[key].to_numpy()) for key, rows in wanted.items()]
+    totals = [rows["target"].to_numpy() for rows in wanted.values()]
+    probabilities = rake(table["tokens"].to_numpy(), categories, totals, sweeps, tolerance)
+    raked = pa.table({"cell": table["cell"].to_numpy(), "probability": probabilities})
+    return cells.sparkSession.createDataFrame(raked)
+
+
+def _rake_by_joins(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int, tolerance: float) -> DataFrame:
+    """The steps of ``rake`` as written tables. Those of one sweep go when the next has ended."""
+    weights = cells.selectExpr("cell", "tokens", *targets, "1D AS weight")
+    factor = f"target / greatest(expected, {_FEWEST_TOKENS}D) AS factor"
+    with ExitStack() as tables:
+        for _ in range(sweeps):
+            with tables.pop_all():
+                store = tables.enter_context(scratch_tables(cells.sparkSession))
+                weights = weights.withColumn("before", F.col("weight"))
+                for key, wanted in targets.items():
+                    expected = group_sizes(weights, key, "sum(tokens * least(weight, 1)) AS expected")
+                    factors = store(expected.join(wanted, key).selectExpr(key, "size", factor))
+                    scaled = join_salted(weights, factors, key, spread_by="cell")
+                    scaled = scaled.withColumn("weight", F.expr(f"least(weight * factor, {_HEAVIEST}D)"))
+                    weights = store(scaled.select(weights.columns))
+            if weights.where(F.expr("abs(weight - before)") > tolerance * F.col("before")).isEmpty():
+                break
+        return stored(weights.selectExpr("cell", "least(weight, 1) AS probability"))
+
+
+def _report(column: str, key: str, targets: DataFrame, cells: DataFrame) -> DataFrame:
+    figures = targets.join(cells.groupBy(key).agg(F.expr("sum(tokens * probability) AS expected")), key)
+    return figures.drop(key).select(F.lit(column).alias("column_name"), "*")
+
+
+def mix(
+    documents: DataFrame,
+    margins: Sequence[Margin],
+    token_share: float,
+    seed: int = 0,
+    sweeps: int = SWEEPS,
+    tolerance: float = TOLERANCE,
+) -> Mixture:
     """Draw about ``token_share`` of the ``n_tokens`` of a corpus, with the wanted shares in expectation.
 
-    The table is read several times, so it should be a stored one. It is never shuffled. Draws are hashes of ``doc_id``,
-    so retried tasks and repeated rows get the same ones; repeated rows count as often as they occur. A null or negative
-    count is 0, and a category without any token is not drawn from.
+    A column may have any number of values. Raking ends after ``sweeps``, or when no weight changes by more than the
+    share ``tolerance``. The table is read twice. Draws are hashes of ``doc_id``, so retried tasks and repeated rows get
+    the same ones; repeated rows count as often as they occur. A null or negative count is 0, and a category without any
+    token is not drawn from.
     """
-    if not 0 < token_share <= 1:
-        raise ValueError("the token share must be above 0 and at most 1")
-    spark, columns = documents.sparkSession, [margin.column for margin in margins]
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", *columns, F.expr("greatest(n_tokens, 0) AS n_tokens"))
-    values = [margin.values(rows) for margin in margins]
-    shape, cell = [len(listed) + 1 for listed in values], F.lit(0)
-    if math.prod(shape) > MOST_CELLS:
-        raise ValueError(f"the margins have more than {MOST_CELLS} combinations of categories")
-    for margin, listed, size in zip(margins, values, shape):
-        cell = cell * size + margin.category(listed)
-    rows = rows.withColumn("_cell", cell)
-
-    counts = rows.groupBy("_cell").agg(F.expr("double(sum(n_tokens)) AS tokens")).toArrow().sort_by("_cell")
-    tokens, categories = counts["tokens"].to_numpy(), np.unravel_index(counts["_cell"].to_numpy(), shape)
-
-    def by_category(per_cell: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(category, per_cell, size).astype(float) for category, size in zip(categories, shape)]
-
-    targets = [margin.targets(sums, token_share * tokens.sum()) for margin, sums in zip(margins, by_category(tokens))]
-    probabilities = rake(tokens, categories, targets)
-    figures = zip(columns, values, by_category(tokens), targets, by_category(tokens * probabilities))
-    report = [
-        (column, value, place == 0, *(float(tokens[place]) for tokens in sums))
-        for column, listed, *sums in figures
-        for place, value in enumerate([None, *listed])
-    ]
-    by_cell = spark.createDataFrame(pa.table({"_cell": counts["_cell"].to_numpy(), "probability": probabilities}))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixture"), F.lit(seed), "doc_id"), 11) / 2.0**53
+    if not margins or not 0 < token_share <= 1:
+        raise ValueError("a mixture needs a margin, and a token share above 0 and at most 1")
+    columns, keys = [margin.column for margin in margins], {f"key{n}": margin for n, margin in enumerate(margins)}
+    rows = documents.where("doc_id IS NOT NULL").select(
+        F.struct("doc_id", *columns, F.expr("greatest(n_tokens, 0) AS n_tokens")).alias("document"),
+        *(margin.category().alias(f"{key}_category") for key, margin in keys.items()),
+    )
+    rows = rows.withColumns({key: F.xxhash64(f"{key}_category") for key in keys}).withColumn("cell", F.xxhash64(*keys))
+    sizes = F.expr("count(*) AS size"), F.expr("double(sum(document.n_tokens)) AS tokens")
+    cells = stored(rows.groupBy(rows.drop("document").columns).agg(*sizes))
+    cell_count, tokens = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
+
+    targets = {}
+    for key, margin in keys.items():
+        categories = cells.groupBy(key, f"{key}_category").agg(F.expr("sum(tokens) AS available"))
+        categories = categories.select(key, f"{key}_category.*", "available")
+        targets[key] = margin.with_targets(categories, token_share * tokens)
+    if cell_count <= LOCAL_CELLS:
+        raked = _rake_in_memory(cells, targets, sweeps, tolerance)
+        rows = rows.join(F.broadcast(raked), "cell")
+    else:
+        targets = {key: stored(wanted) for key, wanted in targets.items()}
+        raked = _rake_by_joins(cells, targets, sweeps, tolerance)
+        rows = join_salted(rows, stored(cells.select("cell", "size").join(raked, "cell")), "cell", "document.doc_id")
+
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixture"), F.lit(seed), "document.doc_id"), 11) / 2.0**53
+    reports = (_report(margin.column, key, targets[key], cells.join(raked, "cell")) for key, margin in keys.items())
     return Mixture(
-        rows.join(F.broadcast(by_cell), "_cell").drop("_cell").withColumn("selected", draw < F.col("probability")),
-        local_table(
-            spark,
-            report,
-            "column_name string, value string, is_remainder boolean, available double, target double, expected double",
-        ),
+        rows.select("document.*", "probability", (draw < F.col("probability")).alias("selected")),
+        reduce(DataFrame.union, reports),
     )

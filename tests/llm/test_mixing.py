@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
-from holdfast.llm import queries
+from holdfast.llm import mixing, queries
 from holdfast.llm.mixing import Margin, mix, rake
 from holdfast.llm.topics import with_length_and_topic
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, no_documents, with_clashing_columns
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 
 @pytest.fixture(scope="module")
@@ -53,10 +53,32 @@ def test_a_category_that_runs_out_gives_all_it_has(corpus):
     assert mixed.selectExpr("sum(n_tokens * probability) / sum(n_tokens)").first()[0] == pytest.approx(0.5)
 
 
-def test_values_beyond_the_largest_are_weighted_together_and_none_is_lost(corpus):
-    mixed = mix(corpus, [Margin("source", exponent=0, most_values=1)], token_share=0.2).documents
-    assert token_shares(mixed, "source", "probability")["hot"] == pytest.approx(0.5)
-    assert mixed.where("probability > 0").count() == 30_000
+def test_each_of_thousands_of_values_gets_its_own_target(spark):
+    columns = ("id AS doc_id", "if(id < 3000, -1, id % 3000) AS size", "9 + id % 50 AS n_tokens")
+    rows = spark.range(9_000).selectExpr(*columns)
+    mixed = mix(rows, [Margin("size", exponent=0)], token_share=0.1).documents
+    assert token_shares(mixed, "size", "probability") == pytest.approx(dict.fromkeys(range(-1, 3_000), 1 / 3_001))
+    assert mixed.where("probability > 0").count() == 9_000
+
+
+def test_the_whole_budget_keeps_every_document(corpus):
+    mixed = mix(corpus, [Margin("lang", exponent=0.7), Margin("source", exponent=0.5)], token_share=1).documents
+    assert mixed.where("selected").count() == 30_000
+
+
+def test_raking_by_joins_gives_the_same_sample(corpus, tiny_limits, monkeypatch):
+    margins = [Margin("lang", {"aa": 0.3}), Margin("source", exponent=0)]
+    in_memory = mix(corpus, margins, token_share=0.76, sweeps=3)
+    assert not in_memory.documents.where("probability = 1").isEmpty()
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    for by_joins, expected in zip(mix(corpus, margins, token_share=0.76, sweeps=3), in_memory):
+        assert_same_rows(by_joins, expected)
+
+
+def test_raking_by_joins_stops_when_it_has_converged(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    mixed = mix(corpus, [Margin("source", {"hot": 0.2})], token_share=0.3).documents
+    assert token_shares(mixed, "source", "probability")["hot"] == pytest.approx(0.2)
 
 
 def test_impossible_shares_are_refused():
