@@ -36,8 +36,9 @@ def train_models(
     exclude: Sequence[str] = (),
     settings: BoostingSettings = STANDARD_SETTINGS,
     run_id: int = 1,
+    horizons: Sequence[str] = schema.HORIZONS,
 ) -> DataFrame:
-    """Fit both horizons on the train rows, and return one row per horizon on how they do on the test rows.
+    """Fit the horizons on the train rows, and return one row per horizon on how they do on the test rows.
 
     The inputs are those of the feature metadata, in its order, less ``exclude``. By default the metadata is that
     inside ``players_path``. Beside the models, the folder gets the holdout scores, the evaluation report, the ROC
@@ -47,7 +48,7 @@ def train_models(
     listed = read_metadata(spark, metadata_path or files.child(players_path, METADATA)).first().feature_names
     inputs = [name for name in listed if name not in exclude]
     _log.info("training %d trees per horizon on %d inputs", settings.trees, len(inputs))
-    models = ChurnModels.fit(rows_for(players, schema.TRAIN), inputs, settings=settings).save(model_folder)
+    models = ChurnModels.fit(rows_for(players, schema.TRAIN), inputs, horizons, settings).save(model_folder)
 
     run = f"{int(run_id)}L AS run_id"
     holdout = models.holdout_scores(rows_for(players, schema.TEST)).selectExpr(run, "*")

@@ -1,7 +1,7 @@
 """Training the churn models, scoring with them, and examining them.
 
 The two training queries always train. A query that needs saved models loads those that this application last
-trained on the same files, and trains them first if there are none.
+trained on the same files, and if there are none first trains the horizons that it uses.
 """
 
 from collections.abc import Sequence
@@ -15,38 +15,54 @@ from holdfast.models.churn_models import ChurnModels
 from holdfast.operators.splits import rows_for
 from holdfast.plans import end_to_end, experiments, feature_tables, scoring, snapshots, training
 from holdfast.queries.catalog import REPORTING_TIME, SNAPSHOT_DATE, table, table_path, with_actions_as_text
-from holdfast.schema import TEST, TRAIN
+from holdfast.schema import HORIZONS, TEST, TRAIN
 from holdfast.sources import files
 from holdfast.sources.tables import spread
 from holdfast.sources.workspace import scratch_folder, shared_folder
 
 
-def _latest_training(spark: SparkSession, data_folder: str, exclude: Sequence[str], settings: BoostingSettings) -> str:
-    """The path of the note that says where the latest models of these files, inputs and settings are."""
-    recipe = files.fingerprint(spark, table_path(data_folder, "players"), tuple(exclude), settings)
+def _latest_training(
+    spark: SparkSession, data_folder: str, exclude: Sequence[str], settings: BoostingSettings, horizons: Sequence[str]
+) -> str:
+    """The path of the note that says where the latest models of these files, inputs, settings and horizons are."""
+    recipe = files.fingerprint(spark, table_path(data_folder, "players"), tuple(exclude), settings, tuple(horizons))
     return files.child(shared_folder(spark), f"models-{recipe}.json")
 
 
-def _train(spark: SparkSession, data_folder: str, exclude: Sequence[str], settings: BoostingSettings) -> DataFrame:
-    note, folder = _latest_training(spark, data_folder, exclude, settings), scratch_folder(spark, "models")
+def _train(
+    spark: SparkSession,
+    data_folder: str,
+    exclude: Sequence[str],
+    settings: BoostingSettings,
+    horizons: Sequence[str] = HORIZONS,
+) -> DataFrame:
+    note, folder = _latest_training(spark, data_folder, exclude, settings, horizons), scratch_folder(spark, "models")
+    players = table_path(data_folder, "players")
     metadata = feature_tables.publish_metadata(table(spark, data_folder, "players"), folder)
-    summary = training.train_models(spark, table_path(data_folder, "players"), folder, metadata, exclude, settings)
+    summary = training.train_models(spark, players, folder, metadata, exclude, settings, horizons=horizons)
     files.write_note(spark, note, {"folder": folder})
     return summary
 
 
 def saved_models(
-    spark: SparkSession, data_folder: str, settings: BoostingSettings = STANDARD_SETTINGS, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    data_folder: str,
+    settings: BoostingSettings = STANDARD_SETTINGS,
+    exclude: Sequence[str] = (),
+    horizons: Sequence[str] = HORIZONS,
 ) -> str:
-    """The folder of models trained on the snapshot without the excluded inputs."""
-    note = _latest_training(spark, data_folder, exclude, settings)
-    if not files.read_note(spark, note):
-        _train(spark, data_folder, exclude, settings)
+    """A folder with models for at least these horizons, trained on the snapshot without the excluded inputs."""
+    for trained in dict.fromkeys([tuple(HORIZONS), tuple(horizons)]):
+        note = _latest_training(spark, data_folder, exclude, settings, trained)
+        if latest := files.read_note(spark, note):
+            return latest["folder"]
+    _train(spark, data_folder, exclude, settings, horizons)
     return files.read_note(spark, note)["folder"]
 
 
 def _leak_free_7day_model(spark: SparkSession, data_folder: str, settings: BoostingSettings) -> ChurnModels:
-    return ChurnModels.load(spark, saved_models(spark, data_folder, settings, LEAKING_INPUTS), ["7day"])
+    horizons = ["7day"]
+    return ChurnModels.load(spark, saved_models(spark, data_folder, settings, LEAKING_INPUTS, horizons), horizons)
 
 
 def _players(spark: SparkSession, data_folder: str, use: str) -> DataFrame:
