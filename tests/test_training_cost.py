@@ -46,3 +46,11 @@ def test_the_loss_curve_trains_only_the_model_that_it_shows(spark, data, fitted_
     assert all(ChurnModels.health(spark, modelling.saved_models(spark, data, TINY, LEAKING_INPUTS)).values())
     assert_same_rows(alone, modelling.boosting_loss_curve(spark, data, TINY), tolerance=1e-12)
     assert sorted(fitted_horizons) == ["30day", "7day", "7day"]
+
+
+def test_explanations_train_only_the_model_that_they_explain(spark, data, fitted_horizons):
+    explained = modelling.explain_player_risk(spark, data, TINY).select("player_id", "score").distinct()
+    modelling.boosting_loss_curve(spark, data, TINY)
+    assert fitted_horizons == ["7day"]
+    scores = modelling.train_without_leakage(spark, data, TINY).where("horizon = '7day'")
+    assert_same_rows(explained, scores.select("player_id", "score"), tolerance=1e-12)
