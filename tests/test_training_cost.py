@@ -1,12 +1,18 @@
 """Training and examining a model does no work twice, and none that the result has no use for."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from holdfast.functions.feature_formulas import LEAKING_INPUTS
-from holdfast.models.boosting import BoostingSettings, TrainingSet
+from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, LEAKING_INPUTS
+from holdfast.models import diagnostics
+from holdfast.models.boosting import FEATURES, BoostingSettings, TrainingSet
 from holdfast.models.churn_models import ChurnModels
+from holdfast.models.inference import churn_probability
+from holdfast.operators.splits import rows_for
 from holdfast.queries import modelling
-from tests.support import assert_same_rows, player, write_tables
+from holdfast.queries.catalog import table
+from holdfast.sources.workspace import checkpoint
+from tests.support import assert_same_rows, pairwise_auc, player, records, write_tables
 
 TINY = BoostingSettings(trees=2, max_depth=2)
 
@@ -54,3 +60,29 @@ def test_explanations_train_only_the_model_that_they_explain(spark, data, fitted
     assert fitted_horizons == ["7day"]
     scores = modelling.train_without_leakage(spark, data, TINY).where("horizon = '7day'")
     assert_same_rows(explained, scores.select("player_id", "score"), tolerance=1e-12)
+
+
+def test_scrambling_keeps_one_row_per_player_and_equals_scoring_every_variant(spark, data, monkeypatch):
+    players, stored = table(spark, data, "players"), []
+    models = ChurnModels.fit(rows_for(players, "train"), LEAK_FREE_INPUTS, ["7day"], TINY)
+    test = rows_for(players, "test")
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(diagnostics, "checkpoint", recorded)
+    areas = {row["feature"]: row["permuted_auc"] for row in records(diagnostics.permutation_importance(models, test))}
+    assert [rows.count() for rows in stored] == [test.count()]
+
+    paired = diagnostics.with_donors(models.input_arrays(test, ["player_id", "churned_7day"]), "player_id", FEATURES)
+    variants = paired.select("*", F.posexplode(F.lit(list(LEAK_FREE_INPUTS))).alias("swapped", "feature")).selectExpr(
+        "feature", "churned_7day", f"transform({FEATURES}, (own, i) -> if(i = swapped, donated[i], own)) AS mixed"
+    )
+    scored = variants.withColumn("score", churn_probability(models.trees("7day"), "mixed")).toArrow().to_pandas()
+    expected = {
+        feature: pairwise_auc(rows["churned_7day"].tolist(), rows["score"].tolist())
+        for feature, rows in scored.groupby("feature")
+    }
+    assert areas == pytest.approx(expected, abs=1e-12)
+    assert len(set(areas.values())) > 1
