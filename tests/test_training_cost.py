@@ -1,16 +1,17 @@
-"""Training and examining a model does no work twice, and none that the result has no use for."""
+"""Training and examining a model does no needless work, and starts no more fits than memory holds."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, LEAKING_INPUTS
-from holdfast.models import diagnostics
+from holdfast.models import boosting, diagnostics, selection
 from holdfast.models.boosting import FEATURES, BoostingSettings, TrainingSet
 from holdfast.models.churn_models import ChurnModels
 from holdfast.models.inference import churn_probability
 from holdfast.operators.splits import rows_for
 from holdfast.queries import modelling
 from holdfast.queries.catalog import table
+from holdfast.session import cache_capacity
 from holdfast.sources.workspace import checkpoint
 from tests.support import assert_same_rows, pairwise_auc, player, records, write_tables
 
@@ -46,6 +47,23 @@ def fitted_horizons(monkeypatch) -> list[str]:
     return horizons
 
 
+@pytest.fixture
+def running_fits(monkeypatch) -> list[int]:
+    """For each fit, how many were under way once it had begun."""
+    counts, running, fit = [], [], TrainingSet.fit
+
+    def counted(self, horizon, settings):
+        running.append(horizon)
+        counts.append(len(running))
+        try:
+            return fit(self, horizon, settings)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(TrainingSet, "fit", counted)
+    return counts
+
+
 def test_the_loss_curve_trains_only_the_model_that_it_shows(spark, data, fitted_horizons):
     alone = modelling.boosting_loss_curve(spark, data, TINY).toArrow()
     assert fitted_horizons == ["7day"]
@@ -86,3 +104,17 @@ def test_scrambling_keeps_one_row_per_player_and_equals_scoring_every_variant(sp
     }
     assert areas == pytest.approx(expected, abs=1e-12)
     assert len(set(areas.values())) > 1
+
+
+def test_fewer_fits_run_together_as_they_grow(spark):
+    assert 0 < cache_capacity(spark) < spark._jvm.Runtime.getRuntime().maxMemory()
+    sizes = [cache_capacity(spark) // bytes_per_row for bytes_per_row in (2_200, 1_000, 500, 10)]
+    assert [boosting.fits_at_once(spark, rows, LEAK_FREE_INPUTS) for rows in sizes] == [5, 2, 1, 1]
+
+
+def test_folds_take_turns_when_memory_is_short(spark, data, running_fits, monkeypatch):
+    train = rows_for(table(spark, data, "players"), "train")
+    together = selection.out_of_fold_scores(train, folds=2, settings=TINY)
+    monkeypatch.setattr(boosting, "cache_capacity", lambda _: 100_000)
+    assert_same_rows(selection.out_of_fold_scores(train, folds=2, settings=TINY), together, tolerance=1e-12)
+    assert running_fits[2:] == [1, 1]
