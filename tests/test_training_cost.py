@@ -118,3 +118,11 @@ def test_folds_take_turns_when_memory_is_short(spark, data, running_fits, monkey
     monkeypatch.setattr(boosting, "cache_capacity", lambda _: 100_000)
     assert_same_rows(selection.out_of_fold_scores(train, folds=2, settings=TINY), together, tolerance=1e-12)
     assert running_fits[2:] == [1, 1]
+
+
+def test_candidates_take_turns_when_memory_is_short(spark, data, running_fits, monkeypatch):
+    train, candidates = rows_for(table(spark, data, "players"), "train"), selection.candidate_grid(TINY)[:2]
+    together = selection.validation_areas(train, candidates)
+    monkeypatch.setattr(boosting, "cache_capacity", lambda _: 100_000)
+    assert selection.validation_areas(train, candidates) == together
+    assert running_fits[2:] == [1, 1]
