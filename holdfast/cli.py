@@ -104,6 +104,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "run_id": ("--run-id", {"type": int, "help": "number that marks this run in its reports"}),
     "folds": ("--folds", {"type": int, "help": "number of folds"}),
     "horizon": ("--horizon", {"help": "7day or 30day"}),
+    "horizons": ("--horizons", {"nargs": "+", "help": "7day, 30day or both, which is the default"}),
     "top": ("--top", {"type": int, "help": "number of features to list"}),
     "query": ("--name", {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"}),
 }
