@@ -1,6 +1,7 @@
 """Training and examining a model does no needless work, and starts no more fits than memory holds."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_formulas import LEAK_FREE_INPUTS, LEAKING_INPUTS
@@ -80,6 +81,21 @@ def test_explanations_train_only_the_model_that_they_explain(spark, data, fitted
     assert_same_rows(explained, scores.select("player_id", "score"), tolerance=1e-12)
 
 
+def test_explanations_are_scored_on_every_core_however_narrow_the_rows(spark, data, monkeypatch):
+    players, tasks, probabilities = table(spark, data, "players"), [], ChurnModels.probabilities
+    train = rows_for(players, "train")
+    models = ChurnModels.fit(train, LEAK_FREE_INPUTS, ["7day"], TINY)
+
+    def recorded(self, rows, keep):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return probabilities(self, rows, keep)
+
+    monkeypatch.setattr(ChurnModels, "probabilities", recorded)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    assert diagnostics.explain_scores(models, train, players).count() == 10 * players.count()
+    assert tasks == [6]
+
+
 def test_scrambling_keeps_one_row_per_player_and_equals_scoring_every_variant(spark, data, monkeypatch):
     players, stored = table(spark, data, "players"), []
     models = ChurnModels.fit(rows_for(players, "train"), LEAK_FREE_INPUTS, ["7day"], TINY)
