@@ -142,3 +142,11 @@ def test_candidates_take_turns_when_memory_is_short(spark, data, running_fits, m
     monkeypatch.setattr(boosting, "cache_capacity", lambda _: 100_000)
     assert selection.validation_areas(train, candidates) == together
     assert running_fits[2:] == [1, 1]
+
+
+def test_horizons_take_turns_when_memory_is_short(spark, data, running_fits, monkeypatch):
+    together = modelling.train_without_leakage(spark, data, TINY)
+    monkeypatch.setattr(boosting, "cache_capacity", lambda _: 200_000)
+    assert_same_rows(modelling.train_without_leakage(spark, data, TINY), together, tolerance=1e-12)
+    assert max(running_fits[:2]) == 2
+    assert running_fits[2:] == [1, 1]
