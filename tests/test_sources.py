@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from holdfast import schema
 from holdfast.operators import upserts
 from holdfast.operators.upserts import KeyedTable
-from holdfast.sources import files, workspace
+from holdfast.sources import files, players, workspace
 from holdfast.sources.tables import publish, read_table, write_table
-from tests.support import INF, NAN, column, frame, records
+from tests.support import INF, NAN, column, frame, player, records
 
 # Made-up text that is hard on CSV: every pair of these pieces, alone and inside a word.
 PIECES = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\x00", "\ufeff", "\u2028", "🦈", "", "null", "\\N"]
@@ -142,3 +143,19 @@ def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path
     table.clean_up()
     assert [name[13:] for name in files.list_names(spark, str(tmp_path))] == ["snapshot", "merged", "changes"]
     assert column(table.read(), "value", "id") == ["new"] * 6 + ["old"] * 14
+
+
+def test_a_column_is_read_only_until_it_proves_to_be_text(spark, monkeypatch):
+    monkeypatch.setattr(players, "publish", lambda rows, _: rows)
+    notes = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 10000 < 9, 'a' || id, raise_error('too far')) AS note")
+    assert players._parsed_once(notes).dtypes == [("note", "string")]
+
+
+def test_a_single_late_value_decides_the_type_of_an_extra_column(spark, tmp_path):
+    usual = {"whole": "1", "fraction": "1", "free.text": "1.5", "blank": "1", "unfilled": None}
+    last = {"whole": None, "fraction": "1.5", "free.text": "n/a", "blank": "", "unfilled": None}
+    rows = [player(n) | (usual if n < 299 else last) for n in range(300)]
+    columns = ", ".join([schema.SNAPSHOT.toDDL(), *(f"`{name}` string" for name in usual)])
+    write_table(frame(spark, rows, columns), str(tmp_path / "players.csv"))
+    kinds = dict(players.read_labelled(spark, str(tmp_path / "players.csv")).dtypes)
+    assert [kinds[name] for name in usual] == ["bigint", "double", "string", "string", "bigint"]
