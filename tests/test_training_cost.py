@@ -1,5 +1,8 @@
 """Training and examining a model does no needless work, and starts no more fits than memory holds."""
 
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -122,6 +125,26 @@ def test_scrambling_keeps_one_row_per_player_and_equals_scoring_every_variant(sp
     assert len(set(areas.values())) > 1
 
 
+def test_small_batches_go_down_the_trees_together(spark, with_settings):
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    # A model made up for the test, whose odds are the number of rows that it is given at once.
+    counting = SimpleNamespace(log_odds_by_tree=lambda batch: [np.full(len(batch), np.log(len(batch)))])
+    rows = spark.range(70_500, numPartitions=1).selectExpr("array(double(id)) AS inputs")
+    scored = rows.select(churn_probability(counting, "inputs").alias("score"))
+    sizes = scored.groupBy(F.expr("int(round(score / (1 - score)))")).count()
+    assert dict(sizes.collect()) == {30_000: 60_000, 10_500: 10_500}
+
+
+def test_rows_of_joined_batches_keep_their_own_scores(spark, data, with_settings):
+    players = table(spark, data, "players")
+    models = ChurnModels.fit(rows_for(players, "train"), LEAK_FREE_INPUTS, settings=TINY)
+    alone = models.probabilities(players, ["player_id"]).toArrow()
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "777"})
+    repeated = players.coalesce(1).selectExpr("*", "explode(sequence(1, 80))")
+    counted = models.probabilities(repeated, ["player_id"]).groupBy(*alone.column_names).count()
+    assert_same_rows(alone, counted.where("count = 80").drop("count"), tolerance=0)
+
+
 def test_fewer_fits_run_together_as_they_grow(spark):
     assert 0 < cache_capacity(spark) < spark._jvm.Runtime.getRuntime().maxMemory()
     sizes = [cache_capacity(spark) // bytes_per_row for bytes_per_row in (2_200, 1_000, 500, 10)]
